@@ -1,70 +1,70 @@
 """Estimating the motor traffic of every road link.
 
-Each count point's latest flow is attached to its nearest link. A regression in logarithms learns from
-those links what the class of road, the link's place in the network and the traffic counted around it
-say about its flow, and is then applied to all links.
+Each count point's latest flow is attached to its nearest link, and two regressions in logarithms learn
+from those links. The first gives the usual level of each class of road. The second explains a link's
+excess over that level by the excess counted around it and by its place in the network. A link without
+readable geometry gets the level of its class.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import lines
-from kerbline.functions.sql import Sql, double
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import materialize
+from kerbline.operators.shapes import IS_LINE
 from kerbline.plans.learning.fitting import fit_least_squares
 from kerbline.plans.network.topology import MAJOR_ROAD_TYPES
 from kerbline.plans.spatial.monitoring import nearest_links
 
 ROAD_CLASSES = ("Motorway", "A Road", "B Road", "Classified Unnumbered", "Unclassified", "Not Classified")
+CLASS_FEATURES = tuple(f"road_type <=> '{road_class}'" for road_class in ROAD_CLASSES)
 
 # A link's surroundings are its cell of this width and the eight around it.
 CELL_M = 1000
 
-# Surroundings with few counts are drawn towards the region's mean, as if they held this many more.
-PRIOR_COUNTS = 2
+# Surroundings with few counts are drawn towards no excess, as if they held this many ordinary links more.
+PRIOR_LINKS = 2
+
+PLACE_FEATURES = (
+    # A monitored link is taken out of its own surroundings, or the model would learn to copy the answer.
+    f"(area_excess - coalesce(excess, 0)) / (area_links - int(excess IS NOT NULL) + {PRIOR_LINKS})",
+    "log1p(metres)",
+    "log1p(adjoining)",
+    "adjoining_major > 0",
+    "has_loose_end",
+)
 
 
 def estimate_link_flows(counts: DataFrame, links: DataFrame, radius_m: float) -> DataFrame:
-    """Per distinct link its `count_points`, their `observed_flow`, the `modelled_flow` and the best of both.
+    """Per link its `count_points`, their `observed_flow`, the `modelled_flow`, and the better of the two.
 
-    The observed flow is a geometric mean. All flows are null if no count lies near any link.
+    `links` are distinct shapes. The observed flow is a geometric mean. All flows are null if no count lies
+    near any link.
     """
-    links = materialize(links.select("road_id", "road_name", "road_type", "parts", "envelope")).rows
-    points = nearest_links(counts.where("all_motor_vehicles > 0"), links, radius_m).dropna(subset="road_id")
+    links = materialize(links.select("road_id", "road_name", "road_type", "kind", "parts", "envelope")).rows
+    points = nearest_links(counts.where("all_motor_vehicles > 0"), links.where(IS_LINE), radius_m)
     observed = materialize(
-        points.groupBy("road_id").agg(F.expr("count(*) AS count_points"), F.expr("avg(ln(all_motor_vehicles)) AS level")),
-        mean="coalesce(avg(level), 0D)",
+        points.dropna(subset="road_id")
+        .groupBy("road_id")
+        .agg(F.count("*").alias("count_points"), F.avg(F.log("all_motor_vehicles")).alias("level"))
     )
     placed = materialize(join_lookup(_with_junctions(links), observed, ["road_id"], "left")).rows
-    described = _with_surroundings(placed)
-    fitted = fit_least_squares(described.where("level IS NOT NULL"), _features(observed.metrics["mean"]), "level")
-    modelled = F.when(F.lit(observed.count > 0), F.exp(fitted))
+    class_level = fit_least_squares(placed.dropna(subset="level"), CLASS_FEATURES, "level")
+    described = _with_surroundings(placed.withColumn("excess", F.col("level") - class_level))
+    excess = fit_least_squares(described.dropna(subset="level"), PLACE_FEATURES, "excess")
+    modelled = F.when(F.lit(observed.count > 0), F.exp(class_level + F.zeroifnull(excess)))
     return described.select(
         "road_id",
         "road_type",
-        F.coalesce("count_points", F.lit(0)).alias("count_points"),
+        F.zeroifnull("count_points").alias("count_points"),
         F.exp("level").alias("observed_flow"),
         modelled.alias("modelled_flow"),
     ).withColumn("estimated_flow", F.coalesce("observed_flow", "modelled_flow"))
 
 
-def _features(region_mean: float) -> list[Sql]:
-    # A monitored link is taken out of its own surroundings, or the model would learn to copy the answer.
-    others_level = f"area_level - coalesce(level, 0) + {double(PRIOR_COUNTS * region_mean)}"
-    others = f"area_links - int(level IS NOT NULL) + {PRIOR_COUNTS}"
-    return [
-        *(f"road_type <=> '{road_class}'" for road_class in ROAD_CLASSES),
-        f"({others_level}) / ({others})",
-        "log1p(metres)",
-        "log1p(adjoining)",
-        "adjoining_major > 0",
-        "has_loose_end",
-    ]
-
-
 def _with_junctions(links: DataFrame) -> DataFrame:
-    """Each link's length and cell, and what it meets at its two ends."""
+    """Each link's length and cell, and what it meets at its two ends; all null without geometry."""
     ends = links.selectExpr(
         "road_id",
         "road_type",
@@ -73,26 +73,28 @@ def _with_junctions(links: DataFrame) -> DataFrame:
         f"int(coalesce(road_type IN {MAJOR_ROAD_TYPES}, false)) AS major",
         "inline(array(parts[0][0], element_at(flatten(parts), -1)))",
     )
-    junctions = ends.groupBy("x", "y").agg(F.expr("count(*) AS ends"), F.expr("sum(major) AS major_ends"))
+    junctions = (
+        ends.dropna(subset="x").groupBy("x", "y").agg(F.count("*").alias("ends"), F.sum("major").alias("majors"))
+    )
     return (
-        join_lookup(ends, materialize(junctions), ["x", "y"])
+        join_lookup(ends, materialize(junctions), ["x", "y"], "left")
         .groupBy("road_id", "road_type", "metres", "cell_x", "cell_y")
         .agg(
             F.expr("sum(ends - 1) AS adjoining"),
-            F.expr("sum(major_ends - major) AS adjoining_major"),
+            F.expr("sum(majors - major) AS adjoining_major"),
             F.expr("min(ends) = 1 AS has_loose_end"),
         )
     )
 
 
 def _with_surroundings(links: DataFrame) -> DataFrame:
-    """Add the number of monitored links around each link, itself included, and the sum of their levels."""
+    """Add the number of monitored links around each link, itself included, and the sum of their excess."""
     areas = (
-        links.where("level IS NOT NULL")
+        links.dropna(subset="level")
         .withColumn("cell_x", F.expr("explode(sequence(cell_x - 1, cell_x + 1))"))
         .withColumn("cell_y", F.expr("explode(sequence(cell_y - 1, cell_y + 1))"))
         .groupBy("cell_x", "cell_y")
-        .agg(F.count("*").alias("area_links"), F.sum("level").alias("area_level"))
+        .agg(F.count("*").alias("area_links"), F.sum("excess").alias("area_excess"))
     )
     joined = join_lookup(links, materialize(areas), ["cell_x", "cell_y"], "left")
-    return joined.fillna(0, ["area_links", "area_level"])
+    return joined.fillna(0, ["area_links", "area_excess"])

@@ -1,8 +1,8 @@
-"""Models fitted to the staged counts of a data folder. Each logs how well it does on held-out data."""
+"""Models fitted to the staged counts of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans.ingest.roads import road_lines
+from kerbline.plans.ingest.roads import road_shapes
 from kerbline.plans.learning.forecast import forecast_flows
 from kerbline.plans.learning.imputation import impute_cycles
 from kerbline.plans.learning.link_flows import estimate_link_flows
@@ -35,5 +35,5 @@ def cycle_count_imputation(spark: SparkSession, data_dir: str, held_out_year: in
 
 def unmonitored_road_flow_estimate(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
     """Daily motor traffic on every road link: counted where a point is near, modelled elsewhere."""
-    links = road_lines(read_table(spark, data_dir, "road_link").distinct())
+    links = road_shapes(read_table(spark, data_dir, "road_link").distinct())
     return estimate_link_flows(read_counts(spark, data_dir), links, radius_m)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.latest import latest_rows
-from kerbline.operators.materialize import Materialized, materialize
+from kerbline.operators.materialize import materialize
 from kerbline.plans.warehouse.staging import COUNT_KEY
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def latest_mixes(counts: DataFrame) -> DataFrame:
 
 def cluster_mixes(counts: DataFrame, clusters: int) -> DataFrame:
     """Each point's `cluster` and the `distance` from its mix to that cluster's mean mix."""
-    assigned = _assign(materialize(latest_mixes(counts)), clusters)
+    assigned = _assign(latest_mixes(counts), clusters)
     mean_mix = F.struct(*(F.avg(column).alias(column) for column in MIX_COLUMNS))
     profiles = materialize(
         assigned.groupBy("cluster").agg(F.count("*").alias("points"), mean_mix.alias("mean")),
@@ -50,9 +50,11 @@ def cluster_mixes(counts: DataFrame, clusters: int) -> DataFrame:
     return join_lookup(assigned, profiles, ["cluster"]).selectExpr(*COUNT_KEY, "cluster", f"sqrt({squares}) AS distance")
 
 
-def _assign(mixes: Materialized, clusters: int) -> DataFrame:
-    if mixes.count == 0:
-        return mixes.rows.withColumn("cluster", F.lit(0))
-    vectors = mixes.rows.withColumn("features", array_to_vector(F.array(*MIX_COLUMNS)))
+def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
+    mix = f"array({', '.join(MIX_COLUMNS)})"
+    stored = materialize(mixes, varied=f"min({mix}) < max({mix})")
+    if not stored.metrics["varied"]:
+        return stored.rows.withColumn("cluster", F.lit(0))
+    vectors = stored.rows.withColumn("features", array_to_vector(F.expr(mix)))
     models = [KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors) for seed in SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
