@@ -3,7 +3,7 @@
 Spark's own cast is too generous for a feed: it takes 'NaN', 'Infinity' and '12d' for numbers.
 """
 
-from kerbline.functions.sql import Sql
+from kerbline.functions.sql import Sql, let
 
 # A decimal number with optional sign and exponent. Possessive, so that matching never backtracks.
 DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -26,12 +26,13 @@ def to_bigint(text: Sql) -> Sql:
     Fractions go through a decimal to keep all 19 digits. The checks on the double come first because
     rescaling a decimal takes time in proportion to its exponent.
     """
-    magnitude = f"abs(CAST({text} AS DOUBLE))"
+    rounded = f"""CASE
+        WHEN magnitude < 0.25D THEN 0L
+        WHEN magnitude < 1e19D THEN try_cast(try_cast({text} AS DECIMAL(20, 0)) AS BIGINT)
+    END"""
     return rf"""CASE
         WHEN {text} RLIKE r'^\d{{1,18}}\z' THEN CAST({text} AS BIGINT)
-        WHEN NOT {is_decimal(text)} THEN NULL
-        WHEN {magnitude} < 0.25D THEN 0L
-        WHEN {magnitude} < 1e19D THEN try_cast(try_cast({text} AS DECIMAL(20, 0)) AS BIGINT)
+        WHEN {is_decimal(text)} THEN {let("magnitude", f"abs(CAST({text} AS DOUBLE))", rounded)}
     END"""
 
 

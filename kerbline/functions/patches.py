@@ -1,6 +1,6 @@
 """The exact test behind the spatial joins: a shape against the pieces of polygons around it.
 
-A *patch* is `struct<edges, east, odd>`: the edges of one polygon that meet a rectangular window, the
+A *patch* is `struct<edges, east, odd>`: the `packed` edges of one polygon that meet a window, the
 window's east side, and whether an odd number of the other edges cross the line through that side north
 of the window. To locate a point, follow a ray east to that side and then north to infinity: it crosses
 the patch's own edges, and `odd` accounts for all others (Nehab and Hoppe, "Random-access rendering of
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +29,18 @@ _PROBE_OFFSET = 1e-4
 _OUTSIDE, _BORDER, _INSIDE = -1, 0, 1
 
 
+def packed(edges: Column | str) -> Column:
+    """An array of segments as raw doubles. Every joined row carries its edges, and bytes copy fastest."""
+
+    @F.arrow_udf("binary")
+    def pack_edges(lists: pa.Array) -> pa.Array:
+        segments, sizes = unnest(lists)
+        rows = fields(segments, "x1", "y1", "x2", "y2").T
+        return pa.array([rows[end - size : end].tobytes() for size, end in zip(sizes, sizes.cumsum(), strict=True)])
+
+    return pack_edges(edges)
+
+
 def relate(parts: Column | str, is_area: Column, patches: Column | str) -> Column:
     """For each of the patches, whose windows must hold the shape, how the shape lies in that polygon.
 
@@ -73,8 +86,9 @@ class _Patches(NamedTuple):
 
 
 def _patches(structs: pa.Array) -> _Patches:
-    edges, sizes = unnest(structs.field("edges"))
-    ends = fields(edges, "x1", "y1", "x2", "y2")
+    edges = structs.field("edges")
+    ends = np.frombuffer(b"".join(edges.to_numpy(zero_copy_only=False))).reshape(-1, 4).T.copy()
+    sizes = pc.binary_length(edges).to_numpy() // (4 * ends.itemsize)
     return _Patches(_Segments(ends, sizes), *fields(structs, "east"), *fields(structs, "odd"))
 
 
@@ -104,25 +118,31 @@ def _relations(shapes: _Segments, is_area: np.ndarray, patches: _Patches) -> lis
 
 def _narrowed(patches: _Patches, shapes: _Segments) -> _Patches:
     """The patches for just the shapes' envelopes. `odd` is set so that old and new agree on a corner."""
-    starts, patch = shapes.sizes.cumsum() - shapes.sizes, owners(patches.edges.sizes)
+    edges, starts = patches.edges, shapes.sizes.cumsum() - shapes.sizes
     low, high = shapes.corners()
     low, high = np.minimum.reduceat(low, starts, axis=1), np.maximum.reduceat(high, starts, axis=1)
-    edge_low, edge_high = patches.edges.corners()
-    near = (edge_high >= low[:, patch] - TOLERANCE) & (edge_low <= high[:, patch] + TOLERANCE)
-    local = _Patches(patches.edges.keep(near.all(axis=0)), high[0], np.zeros_like(patches.odd))
-    each = np.arange(len(starts))
-    return local._replace(odd=_encloses(patches, each, low) ^ _encloses(local, each, low))
+    corner, far_corner = low.repeat(edges.sizes, axis=1), high.repeat(edges.sizes, axis=1)
+    edge_low, edge_high = edges.corners()
+    near = ((edge_high >= corner - TOLERANCE) & (edge_low <= far_corner + TOLERANCE)).all(axis=0)
+    differs = _crosses(corner, patches.east.repeat(edges.sizes), edges.ends)
+    differs[near] ^= _crosses(corner[:, near], far_corner[0, near], edges.ends[:, near])
+    flipped = edges.tally(owners(edges.sizes)[differs]) % 2 == 1
+    return _Patches(edges.keep(near), high[0], patches.odd ^ flipped)
+
+
+def _crosses(points: np.ndarray, east: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Whether the ray from each point, bent north at `east`, crosses the matching edge just once."""
+    (x, y), (x1, y1, x2, y2) = points, edges
+    above1, above2 = y1 > y, y2 > y
+    straight_on = (above1 != above2) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+    return straight_on ^ (above1 & (x1 > east)) ^ (above2 & (x2 > east))
 
 
 def _encloses(patches: _Patches, patch: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Whether the bent ray from each point crosses the border of its patch an odd number of times."""
     odd = patches.odd[patch]
     for point, edge in pair_up(patch, patches.edges.sizes):
-        (x, y), (x1, y1, x2, y2) = points[:, point], patches.edges.ends[:, edge]
-        east = patches.east[patch[point]]
-        straight_on = ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
-        beyond_the_bend = ((x1 > east) & (y1 > y)) != ((x2 > east) & (y2 > y))
-        np.logical_xor.at(odd, point[straight_on != beyond_the_bend], True)
+        crossed = _crosses(points[:, point], patches.east[patch[point]], patches.edges.ends[:, edge])
+        np.logical_xor.at(odd, point[crossed], True)
     return odd
 
 

@@ -29,8 +29,3 @@ def with_computed(rows: DataFrame, **expressions: Sql) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same columns."""
     return reduce(lambda so_far, frame: so_far.unionByName(frame), frames)
-
-
-def first_non_empty(choices: Iterable[DataFrame]) -> DataFrame | None:
-    """The first DataFrame that has a row. Later ones are not run."""
-    return next((choice for choice in choices if not choice.isEmpty()), None)

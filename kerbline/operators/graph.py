@@ -20,6 +20,7 @@ from kerbline.operators import graph_blocks
 from kerbline.operators.columns import union_all
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import Materialized, materialize
+from kerbline.sources.tables import cores
 
 EDGES_PER_BLOCK_SETTING = "spark.kerbline.edgesPerBlock"
 DEFAULT_EDGES_PER_BLOCK = 500_000
@@ -36,7 +37,7 @@ def z_order(column: Sql, row: Sql) -> Sql:
 
 def with_component(edges: DataFrame) -> DataFrame:
     """Add `component`, the lowest node name that each edge is connected to."""
-    return _with_component(materialize(edges), _cores(edges))
+    return _with_component(materialize(edges), cores(edges))
 
 
 def _with_component(edges: Materialized, fewest_blocks: int) -> DataFrame:
@@ -68,7 +69,7 @@ def with_dead_end(edges: DataFrame, key: str) -> DataFrame:
     """
     edges = materialize(edges)
     pending = edges.rows.selectExpr(f"{key} AS edge", "src", "dst")
-    blocks, dead = _block_count(edges, _cores(pending)), []
+    blocks, dead = _block_count(edges, cores(pending)), []
     while True:
         blocked = _numbered_blocks(pending, blocks)
         verdicts = _by_block(blocked, _seam_nodes(blocked)).applyInArrow(
@@ -89,7 +90,7 @@ def with_distance(edges: DataFrame) -> DataFrame:
     of their seam nodes until none improves, and only blocks that were offered a shorter one search again.
     """
     edges = materialize(edges)
-    blocked = _numbered_blocks(edges.rows, _block_count(edges, _cores(edges.rows)))
+    blocked = _numbered_blocks(edges.rows, _block_count(edges, cores(edges.rows)))
     network = blocked.select("block", "src", "dst", "cost", "is_source")
     seams, searching = _seam_nodes(blocked).withColumn("distance", F.lit(math.inf)), network
     while True:
@@ -107,10 +108,6 @@ def with_distance(edges: DataFrame) -> DataFrame:
         searching = network.where(f"block IN ({', '.join(map(str, shared.metrics['improved']))})")
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _blocks_for(rows: DataFrame, count: int) -> int:
     limit = int(rows.sparkSession.conf.get(EDGES_PER_BLOCK_SETTING, str(DEFAULT_EDGES_PER_BLOCK)))
     return max(1, math.ceil(count / limit))

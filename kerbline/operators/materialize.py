@@ -1,6 +1,6 @@
 """Reliable checkpoints that also tell how large they are."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -22,6 +22,10 @@ class Materialized:
     size_bytes: int
     metrics: dict[str, Any]
 
+    def select(self, *columns: str) -> "Materialized":
+        """Some of the columns, for which the measured size is an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
 
 def materialize(rows: DataFrame, **metrics: Sql) -> Materialized:
     """Compute the rows once into the shared checkpoint folder, measuring them on the way.

@@ -17,21 +17,27 @@ from kerbline.functions.sql import Sql, double, let, struct
 from kerbline.operators.columns import union_all
 from kerbline.operators.graph import with_component, z_order
 from kerbline.operators.joins import join_lookup, join_on
-from kerbline.operators.materialize import materialize
+from kerbline.operators.materialize import Materialized, materialize
+from kerbline.operators.shapes import explode_segments
 
 POSITION = ("easting", "northing")
 _CELL = ("_cell_x", "_cell_y")
 
-# The nearest line is first sought within this fraction of the radius. Where lines are dense that settles
-# a point with few comparisons; where it does not, the full radius meets few lines.
-FIRST_SEARCH_FRACTION = 1 / 8
+# Where a cell holds more positions than this, their nearest lines are first sought within a radius that
+# many times smaller. Amid dense lines that settles them without comparing each with all.
+CROWD = 32
+NARROWING = 8
 
 _DISTANCE = lines.distance_to_segment("easting", "northing", "_segment")
 
 
 def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """The distinct rows, without `parts`, of the lines that pass within the radius of some point."""
-    return _join_nearby(shapes, points, radius_m, "left_semi").drop("_segment").distinct()
+    """The distinct rows, without `parts`, of the lines that pass within the radius of some point.
+
+    A segment stops at the first point it finds, so crowds make this cheaper rather than dearer.
+    """
+    positions = points.select(*POSITION).dropna().distinct().withColumn("_reach", F.lit(radius_m))
+    return _join_nearby(shapes, positions, radius_m, "left_semi").drop("_segment").distinct()
 
 
 def with_nearest_line(
@@ -39,52 +45,68 @@ def with_nearest_line(
 ) -> DataFrame:
     """Add the least `distance_m` to any line and that line's labels; all null beyond the radius.
 
-    Lines at most `tie_m` further away than the nearest tie with it, and the lowest labels win.
+    Lines at most `tie_m` further away than the nearest tie with it, and the lowest labels win. One join
+    finds the least distances and a second the lines at them; pairs are reduced as they arise, never stored.
     """
     points = materialize(points).rows
     shapes = materialize(shapes.select(*labels, "parts")).rows
-    unsettled, found = points, []
-    for reach_m in (radius_m * FIRST_SEARCH_FRACTION, radius_m):
-        pairs = _join_nearby(shapes, unsettled, reach_m + tie_m, "inner")
-        pairs = materialize(pairs.selectExpr(*POSITION, *labels, f"{_DISTANCE} AS _distance")).rows
-        least = pairs.groupBy(*POSITION).agg(F.min("_distance").alias("distance_m"))
-        settled = materialize(least.where(F.col("distance_m") <= reach_m))
-        found.append(join_lookup(pairs, settled, POSITION, "inner", f"_distance <= distance_m + {double(tie_m)}"))
-        unsettled = join_lookup(unsettled, settled, POSITION, "left_anti")
-    winners = union_all(found).groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
-    return join_lookup(points, materialize(winners.select(*POSITION, "winner.*")), POSITION, "left")
-
-
-def _join_nearby(shapes: DataFrame, points: DataFrame, radius_m: float, how: str) -> DataFrame:
-    """Join each `_segment` of the lines to the positions within the radius; a pair may come repeatedly.
-
-    Segments are marked at most two radii apart, so a position that is near one is within two radii of a
-    mark. With cells of that width, the mark is in the position's cell or one of the eight around it.
+
+    def nearest(positions: DataFrame, reach_m: float) -> Materialized:
+        found = []
+        if (crowded := _crowded(positions, 2 * reach_m)) is not None:
+            closer = nearest(crowded, reach_m / NARROWING)
+            positions, found = join_lookup(positions, closer, POSITION, "left_anti"), [closer.rows]
+        pairs = _join_nearby(shapes.select("parts"), positions.withColumn("_reach", F.lit(reach_m)), reach_m, "inner")
+        least = pairs.groupBy(*POSITION).agg(F.expr(f"min({_DISTANCE}) AS distance_m"))
+        tied = _join_nearby(shapes, least.withColumn("_reach", F.col("distance_m") + tie_m), reach_m, "inner")
+        winners = tied.groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
+        return materialize(union_all([*found, winners.select(*POSITION, "winner.*")]))
+
+    return join_lookup(points, nearest(points.select(*POSITION).dropna().distinct(), radius_m), POSITION, "left")
+
+
+def _with_cell(points: DataFrame, cell_m: float) -> DataFrame:
+    return points.selectExpr(
+        "*", f"floor(easting / {double(cell_m)}) AS _cell_x", f"floor(northing / {double(cell_m)}) AS _cell_y"
+    )
+
+
+def _crowded(positions: DataFrame, cell_m: float) -> DataFrame | None:
+    """The positions in cells that hold a CROWD, if any. Cells of a few metres are too small for one."""
+    placed = _with_cell(positions, cell_m)
+    cells = materialize(placed.groupBy(*_CELL).count().where(F.col("count") > CROWD))
+    return join_lookup(placed, cells, _CELL, "left_semi").drop(*_CELL) if cells.count else None
+
+
+def _join_nearby(shapes: DataFrame, positions: DataFrame, radius_m: float, how: str) -> DataFrame:
+    """Join each `_segment` to the positions within their `_reach` of it; a pair may come repeatedly.
+
+    Segments are marked so that none of their points is further than the radius from a mark. A position is
+    entered in every cell that could hold such a mark, which is nine if its reach equals the radius.
     """
-    cell_m = double(2 * radius_m)
-    around = "explode(sequence(floor({0} / {1}) - 1, floor({0} / {1}) + 1))"
-    positions = materialize(
-        points.select(*POSITION)
-        .dropna()
-        .distinct()
-        .selectExpr("*", f"{around.format('easting', cell_m)} AS _cell_x")
-        .selectExpr("*", f"{around.format('northing', cell_m)} AS _cell_y"),
+    cell_m, margin = double(2 * radius_m), f"(_reach + {double(radius_m)})"
+    columns, rows = (
+        f"explode(sequence(floor(({axis} - {margin}) / {cell_m}), floor(({axis} + {margin}) / {cell_m})))"
+        for axis in POSITION
+    )
+    entries = materialize(
+        positions.selectExpr("*", f"{columns} AS _cell_x").selectExpr("*", f"{rows} AS _cell_y"),
         span="array(min(easting), min(northing), max(easting), max(northing))",
     )
     # Only the stretch among the positions is marked, so that a stray vertex far away costs nothing.
-    reachable = Box(*(side or 0 for side in positions.metrics["span"])).grown(2 * radius_m).sql
+    reachable = Box(*(side or 0 for side in entries.metrics["span"])).grown(2 * radius_m).sql
     enters, leaves = boxes.passage(reachable, "_segment")
     mark = "_enters + (_leaves - _enters) * (_mark - 0.5D) / _marks"
     marks = (
-        shapes.selectExpr("*", f"explode({lines.segments('parts')}) AS _segment")
+        explode_segments(shapes)
         .where(boxes.meets_segment(reachable, "_segment"))
         .selectExpr("*", f"{enters} AS _enters", f"{leaves} AS _leaves")
         .selectExpr("*", f"1 + floor((_leaves - _enters) * {lines.segment_length('_segment')} / {cell_m}) AS _marks")
         .selectExpr("*", "explode(sequence(1L, _marks)) AS _mark")
         .selectExpr("*", *(f"floor({lines.along('_segment', a, mark)} / {cell_m}) AS _cell_{a}" for a in "xy"))
-        .drop("parts", "_enters", "_leaves", "_marks", "_mark")
+        .drop("_enters", "_leaves", "_marks", "_mark")
     )
-    return join_lookup(marks, positions, _CELL, how, f"{_DISTANCE} <= {double(radius_m)}").drop(*_CELL)
+    return join_lookup(marks, entries, _CELL, how, f"{_DISTANCE} <= _reach").drop(*_CELL)
 
 
 def with_cluster(points: DataFrame, within: str, radius_m: int) -> DataFrame:
@@ -96,9 +118,7 @@ def with_cluster(points: DataFrame, within: str, radius_m: int) -> DataFrame:
     """
     side = math.floor(radius_m / math.sqrt(2)) + 1
     cell_key = (within, *_CELL)
-    placed = materialize(
-        points.selectExpr("*", f"floor(easting / {side}) AS _cell_x", f"floor(northing / {side}) AS _cell_y")
-    ).rows
+    placed = materialize(_with_cell(points, side)).rows
     occupied = placed.groupBy(*cell_key).agg(F.collect_set(F.struct(*POSITION)).alias("positions"))
     node = f"concat_ws(' ', {within}, {z_order('_cell_x', '_cell_y')}, _cell_x, _cell_y)"
     cells = materialize(

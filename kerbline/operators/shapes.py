@@ -9,7 +9,7 @@ from kerbline.functions import boxes, lines, wkt
 from kerbline.functions.boxes import Box
 from kerbline.functions.patches import TOLERANCE
 from kerbline.functions.projection import GRID_SRID, WGS84_SRID, grid_to_wgs84, wgs84_to_grid
-from kerbline.functions.sql import double
+from kerbline.functions.sql import Sql, double, struct
 from kerbline.operators.columns import with_computed
 
 IS_LINE = f"kind IN {wkt.LINE_KINDS}"
@@ -74,13 +74,21 @@ def envelopes_meeting(shapes: DataFrame, box: Box) -> DataFrame:
     return shapes.where(boxes.overlap("envelope", box.sql))
 
 
-def polygons_meeting(polygons: DataFrame, box: Box) -> DataFrame:
-    """The polygons that share a point with the box: their border meets it, or they hold all of it."""
+def polygon_meets(box: Box) -> Sql:
+    """Whether a polygon shares a point with the box: its border meets the box, or it holds all of it."""
     edge_meets = boxes.meets_segment(box.grown(TOLERANCE).sql, "edge")
     border_meets = f"exists({lines.segments('parts')}, edge -> {edge_meets})"
     holds_corner = lines.encloses("parts", double(box.xmin), double(box.ymin))
-    meets = f"{boxes.contains(box.sql, 'envelope')} OR {border_meets} OR {holds_corner}"
-    return envelopes_meeting(polygons, box).where(meets)
+    may_meet, is_inside = boxes.overlap(box.sql, "envelope"), boxes.contains(box.sql, "envelope")
+    return f"({may_meet} AND ({is_inside} OR {border_meets} OR {holds_corner}))"
+
+
+def explode_segments(shapes: DataFrame) -> DataFrame:
+    """One row per `_segment` of the lines or rings, instead of `parts`. Free of lambdas, so it is compiled."""
+    segment = struct(x1="_part[_end - 1].x", y1="_part[_end - 1].y", x2="_part[_end].x", y2="_part[_end].y")
+    each_part = shapes.selectExpr("*", "explode(parts) AS _part")
+    each_end = each_part.selectExpr("*", "explode(sequence(1, size(_part) - 1)) AS _end")
+    return with_computed(each_end, _segment=segment).drop("parts", "_part", "_end")
 
 
 def with_single_line(shapes: DataFrame) -> DataFrame:

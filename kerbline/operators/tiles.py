@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions import boxes, lines
-from kerbline.functions.patches import TOLERANCE
-from kerbline.functions.sql import Sql, double, struct
+from kerbline.functions import boxes
+from kerbline.functions.patches import TOLERANCE, packed
+from kerbline.functions.sql import Sql, double
+from kerbline.operators.shapes import explode_segments
+from kerbline.sources.tables import cores
 
 CELL = ("_level", "_cell_x", "_cell_y")
 
@@ -56,15 +58,17 @@ class TileGrid:
         filled = with_parity.selectExpr(
             "*", "explode(sequence(border, IF(odd, next_border - 1, border))) AS _cell_y"
         )
-        patch = struct(edges="IF(_cell_y = border, edges, array())", east=self._east, odd="odd")
-        return filled.selectExpr(*labels, *CELL, f"{patch} AS patch")
+        edges = packed(F.expr("IF(_cell_y = border, edges, array())")).alias("edges")
+        return filled.select(*labels, *CELL, F.struct(edges, F.expr(self._east).alias("east"), "odd").alias("patch"))
 
     def _border_tiles(self, polygons: DataFrame, labels: Sequence[str], top_level: Sql) -> DataFrame:
         """The `edges` of each window, and how many `exits` through its east side are first seen there."""
         (first_x, last_x), (first_y, last_y) = self._cells_of_edge("x"), self._cells_of_edge("y")
+        # Shuffling whole polygons now spares shuffling their many tiles twice.
+        whole = polygons.selectExpr(*labels, f"{top_level} AS top", "parts").repartition(cores(polygons), *labels)
         placed = (
-            polygons.selectExpr(*labels, f"{top_level} AS top", f"inline({lines.segments('parts')})")
-            .selectExpr("*", "explode(sequence(0L, top)) AS _level")
+            explode_segments(whole)
+            .selectExpr(*labels, "_segment.*", "explode(sequence(0L, top)) AS _level")
             .selectExpr("*", f"explode(sequence({first_x}, {last_x})) AS _cell_x")
             .selectExpr("*", f"explode(sequence({first_y}, {last_y})) AS _cell_y")
         )

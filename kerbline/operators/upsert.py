@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
-from kerbline.operators.joins import fits_broadcast, join_lookup, join_on
+from kerbline.operators.joins import fits_broadcast, join_lookup
 from kerbline.operators.materialize import Materialized, materialize
 from kerbline.sources.store import Table, Target
 
@@ -77,11 +77,9 @@ class KeyedTable:
         stored = incoming.rows.limit(0)
         if self.exists():
             stored = self._table.read().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-        merged = self._bucketed(self._merged(stored, incoming))
-        draft = self._table.draft(merged.hint("rebalance", _BUCKET), partitions=touched)
+        draft = self._table.draft(self._merged(stored, incoming), partitions=touched)
         if summary:
-            keys = incoming.rows.select(*self._keys).distinct()
-            replaced = join_on(stored, keys, self._keys, "left_semi")
+            replaced = join_lookup(stored, incoming.select(*self._keys), self._keys, "left_semi")
             summary.refresh(self._table.read(draft), affected=replaced.unionByName(incoming.rows))
         self._table.publish(draft)
 
@@ -89,9 +87,10 @@ class KeyedTable:
         return rows.selectExpr("*", f"{self._bucket} AS {_BUCKET}")
 
     def _merged(self, stored: DataFrame, incoming: Materialized) -> DataFrame:
-        """With a small batch, the stored rows that it does not mention are passed through unsorted."""
-        if not fits_broadcast(incoming):
-            return self._resolve(stored.unionByName(incoming.rows))
-        keys = F.broadcast(incoming.rows.select(*self._keys))
-        contested = join_on(stored, keys, self._keys, "left_semi").unionByName(incoming.rows)
-        return join_on(stored, keys, self._keys, "left_anti").unionByName(self._resolve(contested))
+        """With a small batch, the stored rows that it does not mention are copied without a shuffle."""
+        contested, untouched = stored, stored.limit(0)
+        if fits_broadcast(incoming):
+            keys = incoming.select(*self._keys)
+            contested, untouched = (join_lookup(stored, keys, self._keys, how) for how in ("left_semi", "left_anti"))
+        resolved = self._bucketed(self._resolve(contested.unionByName(incoming.rows)))
+        return resolved.hint("rebalance", _BUCKET).unionByName(self._bucketed(untouched))

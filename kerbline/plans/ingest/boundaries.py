@@ -1,20 +1,23 @@
 """Choosing the borough polygons from the delivered boundary layers."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.boxes import Box
 from kerbline.functions.text import title_case
-from kerbline.operators.columns import first_non_empty
-from kerbline.operators.shapes import polygons_meeting, readable_polygons
+from kerbline.operators.columns import union_all
+from kerbline.operators.materialize import materialize
+from kerbline.operators.shapes import polygon_meets, readable_polygons
 from kerbline.region import REGION_BOX
 from kerbline.sources.tables import read_table, spread, table_path
 
 # The layers that may hold the boroughs, in the order in which they are tried.
 COUNTY_LAYER = "boundary_line_ceremonial_counties"
 DISTRICT_LAYERS = ("district_borough_unitary", "district_borough_unitary_region")
+BOROUGH_LAYERS = (COUNTY_LAYER, *DISTRICT_LAYERS)
+
 WARD_LAYER = "ward"
 
 BOROUGH_LABELS = ("boundary_id", "borough")
@@ -31,44 +34,34 @@ def select_boroughs(layers: Mapping[str, DataFrame], listed: DataFrame, box: Box
     Counties count if they meet the box, districts if their name is a `borough` of `listed` in any case.
     A layer that was not delivered is passed over, and layers are never mixed.
     """
-    chosen = first_non_empty(_choices(layers, listed, box))
-    if chosen is None:
-        raise NoBoroughsError(
-            f"no polygon of {COUNTY_LAYER} meets {box}, and none of {DISTRICT_LAYERS} has a listed name"
-        )
-    return chosen.select("boundary_id", "layer", "borough", "parts", "envelope")
-
-
-def _choices(layers: Mapping[str, DataFrame], listed: DataFrame, box: Box) -> Iterator[DataFrame]:
-    if COUNTY_LAYER in layers:
-        yield polygons_meeting(_polygons(_named(layers, COUNTY_LAYER)), box)
     names = listed.select(title_case("borough").alias("borough"))
-    for layer in DISTRICT_LAYERS:
-        if layer in layers:
-            yield _polygons(_named(layers, layer).join(names, "borough", "left_semi"))
+    if delivered := [_candidates(layers[layer], layer, names) for layer in BOROUGH_LAYERS if layer in layers]:
+        polygons = readable_polygons(spread(union_all(delivered)))
+        usable = materialize(
+            polygons.where(f"layer != '{COUNTY_LAYER}' OR {polygon_meets(box)}").drop("geometry", "srid", "kind"),
+            first=f"min_by(layer, array_position(array{BOROUGH_LAYERS}, layer))",
+        )
+        if usable.count > 0:
+            return usable.rows.where(F.col("layer") == usable.metrics["first"])
+    raise NoBoroughsError(f"no polygon of {COUNTY_LAYER} meets {box}, and none of {DISTRICT_LAYERS} has a listed name")
 
 
-def _named(layers: Mapping[str, DataFrame], layer: str) -> DataFrame:
-    """A layer with its `borough` names, taken from the first column if none is called name."""
-    rows = layers[layer]
+def _candidates(rows: DataFrame, layer: str, names: DataFrame) -> DataFrame:
+    """A layer's rows that may be boroughs, named by the first column if none is called name."""
     column = next((column for column in rows.columns if column.lower() == "name"), rows.columns[0])
-    as_text = rows.withColumn("borough", F.col(column).cast("string"))
-    return as_text.withColumns({"borough": title_case("borough"), "layer": F.lit(layer)})
-
-
-def _polygons(boundaries: DataFrame) -> DataFrame:
-    # Partitioned by polygon, the rows need no further shuffle when they are cut into tiles.
-    return readable_polygons(spread(boundaries, "boundary_id"))
+    named = rows.selectExpr("boundary_id", f"'{layer}' AS layer", f"string(`{column}`) AS borough", "geometry", "srid")
+    titled = named.withColumn("borough", title_case("borough"))
+    return titled if layer == COUNTY_LAYER else titled.join(names, "borough", "left_semi")
 
 
 def read_boroughs(spark: SparkSession, data_dir: str, box: Box = REGION_BOX) -> DataFrame:
     """The borough polygons of a data folder. Boundaries are read with the columns they were delivered in."""
     boundaries = spark.read.parquet(table_path(data_dir, "boundaries"))
-    layers = {name: boundaries.where(F.col("layer") == name) for name in (COUNTY_LAYER, *DISTRICT_LAYERS)}
+    layers = {name: boundaries.where(F.col("layer") == name) for name in BOROUGH_LAYERS}
     return select_boroughs(layers, read_table(spark, data_dir, "borough_areas"), box)
 
 
 def read_wards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable neighbourhood polygons of a data folder, with their name as `ward`."""
     wards = read_table(spark, data_dir, "boundaries").where(F.col("layer") == WARD_LAYER)
-    return _polygons(wards.withColumnRenamed("name", "ward"))
+    return readable_polygons(spread(wards.withColumnRenamed("name", "ward")))

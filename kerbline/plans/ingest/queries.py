@@ -10,7 +10,7 @@ from kerbline.functions import boxes, wkt
 from kerbline.functions.boxes import Box
 from kerbline.operators.materialize import materialize
 from kerbline.operators.polygon_joins import join_within
-from kerbline.operators.shapes import polygons_meeting, readable_polygons
+from kerbline.operators.shapes import polygon_meets, readable_polygons
 from kerbline.plans.ingest import roads
 from kerbline.plans.ingest.boundaries import BOROUGH_LABELS, read_boroughs
 from kerbline.plans.ingest.traffic import load_traffic_counts
@@ -92,7 +92,7 @@ def road_vertices_to_wgs84(spark: SparkSession, data_dir: str, target: str | Non
 def boundaries_meeting_box(spark: SparkSession, data_dir: str, box: Box = REGION_BOX) -> DataFrame:
     """The boundaries of all layers whose area, not just their envelope, meets the region's box."""
     polygons = readable_polygons(spread(read_table(spark, data_dir, "boundaries")))
-    return polygons_meeting(polygons, box).selectExpr(
+    return polygons.where(polygon_meets(box)).selectExpr(
         "boundary_id", "layer", "name", f"{boxes.contains(box.sql, 'envelope')} AS wholly_inside"
     )
 

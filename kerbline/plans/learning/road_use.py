@@ -56,5 +56,7 @@ def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
     if not stored.metrics["varied"]:
         return stored.rows.withColumn("cluster", F.lit(0))
     vectors = stored.rows.withColumn("features", array_to_vector(F.expr(mix)))
-    models = [KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors) for seed in SEEDS]
+    # The block solver fails when there are fewer distinct mixes than clusters.
+    kmeans = KMeans(k=clusters, solver="row", predictionCol="cluster")
+    models = [kmeans.setSeed(seed).fit(vectors) for seed in SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

@@ -71,7 +71,7 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not version.folders:
-            return self._spark.createDataFrame([], schema)
+            return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
@@ -87,14 +87,19 @@ class Table:
         self.publish(version)
         return self.read(version)
 
-    def draft(self, rows: DataFrame, partitions: Iterable[int] | None = None, label: str = "") -> Version:
+    def draft(
+        self, rows: DataFrame, partitions: Iterable[int] | None = None, label: str = "", rows_per_file: int = 0
+    ) -> Version:
         """Write a new version that readers do not see yet.
 
         The rows replace the whole table or, if `partitions` is given, only those partitions; they must
-        then all belong to them. A listed partition without rows disappears.
+        then all belong to them. A listed partition without rows disappears. With `rows_per_file`, a task
+        starts another file whenever it has written that many.
         """
         name = self._next_name()
         writer = self._clustered(rows).write
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         if self.partition_by is None:
             writer.parquet(f"{self.path}/{name}")
             folders = [name]

@@ -15,14 +15,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share rows that come from only a few files among all cores, ahead of costly parsing.
 
     A Parquet row group is read by a single task, so a compact delivery would be parsed by one core.
     Input with at least one file per core is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if file_count(rows) < cores else rows
+    return rows.repartition(cores(rows)) if file_count(rows) < cores(rows) else rows
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster that a DataFrame belongs to runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def file_count(rows: DataFrame) -> int:

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.schemas import TABLES, ddl
 from kerbline.sources.store import Target
@@ -19,11 +18,11 @@ def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def replay(data_dir: str, name: str, target: Target, batches: int) -> DataFrame:
     """A stored input table as a stream of about so many batches, to run a streaming job over history.
 
-    The rows are dealt into landing files once per target, so a restarted job finds the same files.
+    The rows are cut into landing files once per target, so a restarted job finds the same files.
     """
-    landing = target.table(f"landed_{name}", partition_by="delivery")
+    landing = target.table(f"landed_{name}")
     if landing.current() is None:
         rows = read_table(target.spark, data_dir, name)
-        landing.replace(rows.withColumn("delivery", F.monotonically_increasing_id() % batches))
-    files_per_batch = max(1, math.ceil(file_count(landing.read()) / batches))
+        landing.publish(landing.draft(rows, rows_per_file=math.ceil(rows.count() / batches)))
+    files_per_batch = max(1, round(file_count(landing.read()) / batches))
     return read_landing(target.spark, f"{landing.path}/{landing.current().name}", name, files_per_batch)

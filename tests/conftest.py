@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -34,11 +37,9 @@ def small_data(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
 def data_dir(request, data_root):
-    """A whole data set, once as generated and once with extra nulls and repeats if that copy is there."""
-    if request.param == "odd" and not (data_root / "odd").exists():
-        pytest.skip("no copy of the tables with extra nulls and repeats")
+    """A whole data set to compare results on. TEST_DATA_SETS can name several, separated by commas."""
     return str(data_root / request.param)
 
 
