@@ -1,3 +1 @@
 """Road network and traffic count analytics by borough, on Apache Spark."""
-
-__version__ = "0.1.0"

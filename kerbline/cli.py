@@ -34,7 +34,7 @@ def _add_query(commands, name: str, query: Callable) -> None:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_READERS.get(parameter.annotation, str),
-            default=parameter.default,
+            default=datetime.now(UTC) if parameter.name == "loaded_at" else parameter.default,
             help="default: %(default)s",
         )
     command.add_argument("--output", help="a new folder for the whole result, instead of showing its first rows")

@@ -9,7 +9,7 @@ from kerbline.functions.sql import Sql
 from kerbline.operators.materialize import Materialized
 
 BROADCAST_BYTES_SETTING = "spark.kerbline.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 ROWS_PER_SALT_SETTING = "spark.kerbline.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 1_000_000

@@ -2,26 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_rows(
-    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ("loaded_at",), **aggregates: Column
-) -> DataFrame:
+def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str = "loaded_at") -> DataFrame:
     """One row per key, null being a key like any other: the greatest by `newest_by`.
 
     A load stamps all its rows with one time, so ties are common. They go to the greatest row, comparing
     the columns from left to right with null lowest, which makes the result independent of row order.
     Trailing columns cannot change what the others hold, so drop those that are not needed beforehand.
 
-    A column named in `aggregates` takes that aggregate over the key's rows instead of the winner's value.
-    Each task reduces its own rows before the shuffle, so a key with very many rows does no harm.
+    Spark applies the limit of one row per key in every task before the shuffle too, so a key with very
+    many rows reaches its window with at most one row per task.
     """
     columns = rows.columns
-    compared = [name for name in dict.fromkeys([*newest_by, *columns]) if name not in (*keys, *aggregates)]
-    grouped = rows.groupBy(*keys).agg(
-        F.expr(f"max(struct({', '.join(compared)})) AS _winner"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    compared = [name for name in dict.fromkeys([newest_by, *columns]) if name not in keys]
+    return (
+        rows.selectExpr(*keys, f"struct({', '.join(compared)}) AS _row")
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_row"))))
+        .where("_rank = 1")
+        .selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))
     )
-    return grouped.selectExpr(*(f"_winner.{name}" if name in compared else name for name in columns))

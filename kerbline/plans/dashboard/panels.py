@@ -59,11 +59,9 @@ def top_boroughs(mart: DataFrame, places: int) -> DataFrame:
     return mart.select("year", position, "borough", "total_motor_vehicles").where(F.col("position") <= places)
 
 
-def ranking_page(
-    mart: DataFrame, year: int, sort_by: str = "total_motor_vehicles", descending: bool = True, page: int = 1
-) -> DataFrame:
-    """One page of one year's borough table, in order. Nulls come last in both directions."""
-    order = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
+def ranking_page(mart: DataFrame, year: int, sort_by: str, direction: str, page: int) -> DataFrame:
+    """One page of one year's borough table, sorted 'asc' or 'desc'. Nulls come last in both directions."""
+    order = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}[direction](sort_by)
     ranked = mart.where(F.col("year") == year).orderBy(order, "borough").select("borough", *RANKING_MEASURES)
     return ranked.offset((page - 1) * PAGE_SIZE).limit(PAGE_SIZE)
 

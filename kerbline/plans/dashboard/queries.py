@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.plans.dashboard import panels
 from kerbline.plans.warehouse.marts import read_traffic_totals
 from kerbline.plans.warehouse.staging import read_counts, read_roads
-from kerbline.region import DEFAULT_BOROUGH
+from kerbline.region import CURRENT_YEAR, DEFAULT_BOROUGH
 from kerbline.sources.tables import read_table
 
 
@@ -29,6 +29,18 @@ def dashboard_ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.all_rankings(read_traffic_totals(spark, data_dir))
 
 
+def dashboard_ranking_page(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = CURRENT_YEAR,
+    sort_by: str = "total_motor_vehicles",
+    direction: str = "desc",
+    page: int = 1,
+) -> DataFrame:
+    """One page of one year's borough table, for a dashboard that asks page by page."""
+    return panels.ranking_page(read_traffic_totals(spark, data_dir), year, sort_by, direction, page)
+
+
 def dashboard_borough_filter(spark: SparkSession, data_dir: str, borough: str = DEFAULT_BOROUGH) -> DataFrame:
     """The cards and vehicle mix of the selected borough in every year."""
     return panels.borough_overview(read_traffic_totals(spark, data_dir), borough)

@@ -11,6 +11,7 @@ from kerbline.operators.upsert import KeyedTable, Summary
 from kerbline.plans.warehouse import marts
 from kerbline.plans.warehouse.models import TRAFFIC_MART
 from kerbline.plans.warehouse.staging import COUNT_KEY, ROAD_KEY, located_counts, mapped_roads, stage_counts
+from kerbline.schemas import RAW_ROADS
 from kerbline.sources.store import Target
 
 # Counts are loaded a year at a time, so a load rewrites one bucket. Road ids have no such order.
@@ -19,7 +20,7 @@ ROAD_BUCKET = "pmod(xxhash64(road_id), 8)"
 
 
 def latest_counts_table(target: Target, name: str) -> KeyedTable:
-    """The latest row per count point and year among all batches of `located_counts` merged so far."""
+    """The latest row per count point and year among all batches merged so far."""
     return KeyedTable(target, name, COUNT_KEY, partial(latest_rows, keys=COUNT_KEY), YEAR_BUCKET)
 
 
@@ -33,20 +34,27 @@ def merge_roads(target: Target, raw_batch: DataFrame) -> DataFrame:
 
     Batches may come in any order and more than once. Returns the table after the merge.
     """
-    resolve = partial(latest_rows, keys=ROAD_KEY, first_loaded_at=F.min("first_loaded_at"))
-    table = KeyedTable(target, "current_roads", ROAD_KEY, resolve, ROAD_BUCKET)
+    table = KeyedTable(target, "current_roads", ROAD_KEY, _latest_with_first_load, ROAD_BUCKET)
     accepted = mapped_roads(raw_batch).dropna(subset=ROAD_KEY)
     table.merge(accepted.withColumn("first_loaded_at", F.col("loaded_at")))
     return table.read()
 
 
+def _latest_with_first_load(roads: DataFrame) -> DataFrame:
+    values = [name for name in RAW_ROADS if name not in (*ROAD_KEY, "loaded_at")]
+    reduced = roads.groupBy(*ROAD_KEY).agg(
+        F.max(F.struct("loaded_at", *values)).alias("latest"), F.min("first_loaded_at").alias("first_loaded_at")
+    )
+    return reduced.select("*", "latest.*").select(*roads.columns)
+
+
 def upsert_counts(target: Target, raw_batch: DataFrame) -> DataFrame:
     """Stage raw counts and merge those with a whole key into the table of current counts.
 
     A stored row is replaced, as a whole, only by one from a later load. Returns the table after the
     merge, with the `outcome` for each row: 'inserted', 'updated' or 'kept'.
     """
-    table = KeyedTable(target, "current_counts", COUNT_KEY, partial(latest_rows, keys=COUNT_KEY), YEAR_BUCKET)
+    table = latest_counts_table(target, "current_counts")
     staged = stage_counts(raw_batch.dropna(subset=COUNT_KEY))
     before = (table.read() if table.exists() else staged.limit(0)).selectExpr(*COUNT_KEY, "loaded_at AS stored_at")
     with_stored_time = staged.join(before, list(COUNT_KEY), "left")

@@ -32,7 +32,7 @@ def latest_mixes(counts: DataFrame) -> DataFrame:
     total = " + ".join(MIX_COLUMNS)
     usable = counts.select(*COUNT_KEY, *MIX_COLUMNS).dropna()
     usable = usable.where(f"least({', '.join(MIX_COLUMNS)}) >= 0 AND {total} > 0")
-    latest = latest_rows(usable, ["count_point_id"], newest_by=["year"])
+    latest = latest_rows(usable, ["count_point_id"], newest_by="year")
     return latest.selectExpr(*COUNT_KEY, *(f"{column} / ({total}) AS {column}" for column in MIX_COLUMNS))
 
 
@@ -47,7 +47,8 @@ def cluster_mixes(counts: DataFrame, clusters: int) -> DataFrame:
     for profile in profiles.metrics["report"]:
         log.info("cluster %d has %d points and the mean mix %s", *profile)
     squares = " + ".join(f"pow({column} - mean.{column}, 2)" for column in MIX_COLUMNS)
-    return join_lookup(assigned, profiles, ["cluster"]).selectExpr(*COUNT_KEY, "cluster", f"sqrt({squares}) AS distance")
+    with_mean = join_lookup(assigned, profiles, ["cluster"])
+    return with_mean.selectExpr(*COUNT_KEY, "cluster", f"sqrt({squares}) AS distance")
 
 
 def _assign(mixes: DataFrame, clusters: int) -> DataFrame:

@@ -66,9 +66,10 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     )
     # That row is handed on to every expected field, which gives a row also to one that never came.
     listed = seen.selectExpr("*", f"explode(IF(field IS NULL, array{EXPECTED_FIELDS}, array(field))) AS name")
+    tallies = ("present", "null_values", "not_numeric")
     profile = listed.groupBy("year", "name").agg(
         F.expr("max(IF(field IS NULL, present, 0)) AS records"),
-        *(F.expr(f"sum(IF(field IS NULL, 0, {tally})) AS {tally}") for tally in ("present", "null_values", "not_numeric")),
+        *(F.expr(f"sum(IF(field IS NULL, 0, {tally})) AS {tally}") for tally in tallies),
     )
     return profile.withColumn("records", F.max("records").over(Window.partitionBy("year"))).selectExpr(
         "year",

@@ -30,7 +30,8 @@ def smoothed_cells(counts: DataFrame, cell_m: int) -> DataFrame:
         .where("count_points IS NOT NULL")
     )
     years = cells.groupBy("year").agg(F.expr("sum(flow) / sum(points) AS year_mean"))
-    return areas.join(years, "year").withColumn("intensity", F.try_divide("area_mean_flow", "year_mean")).drop("year_mean")
+    intensity = F.try_divide("area_mean_flow", "year_mean")
+    return areas.join(years, "year").withColumn("intensity", intensity).drop("year_mean")
 
 
 def busy_clusters(counts: DataFrame, busy_flow: int, radius_m: int) -> DataFrame:

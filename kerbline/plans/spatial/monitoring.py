@@ -17,7 +17,7 @@ TIE_M = 0.001
 def nearest_links(counts: DataFrame, links: DataFrame, radius_m: float) -> DataFrame:
     """Each point's latest count that has a position, with the nearest link if one is within the radius."""
     placed = counts.select(*COUNT_KEY, "all_motor_vehicles", *POSITION).dropna(subset=[*COUNT_KEY, *POSITION])
-    points = latest_rows(placed, ["count_point_id"], newest_by=["year"])
+    points = latest_rows(placed, ["count_point_id"], newest_by="year")
     return with_nearest_line(points, links, ["road_id", "road_name", "road_type"], radius_m, TIE_M)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import coercion
+from kerbline.operators.columns import with_computed
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import Materialized
 from kerbline.schemas import FEED_RECORD
@@ -31,8 +32,8 @@ def with_content(pages: DataFrame, record_type: str = _RECORD_TYPE) -> DataFrame
     parsed = pages.withColumn(
         "_parsed", F.from_json(wrapped, f"page {page_type}, whole boolean, corrupt string", options)
     )
-    content = "IF(_parsed.whole AND _parsed.corrupt IS NULL, _parsed.page, NULL) AS content"
-    return parsed.selectExpr("*", content).drop("_parsed")
+    content = "IF(_parsed.whole AND _parsed.corrupt IS NULL, _parsed.page, NULL)"
+    return with_computed(parsed, content=content).drop("_parsed")
 
 
 def with_verdict(pages: DataFrame) -> DataFrame:

@@ -60,4 +60,5 @@ def borough_assignment(layer: DataFrame, boroughs: DataFrame, target: Target) ->
     assigned = join_within(links, boroughs, BOROUGH_LABELS).select("road_id", *BOROUGH_LABELS, "road_type", "length_m")
     path = f"{target.path}/assigned_links"
     writer = assigned.writeStream.format("parquet").option("path", path)
-    return StreamJob("borough_assignment", target, writer, lambda: target.spark.read.schema(assigned.schema).parquet(path))
+    reader = target.spark.read.schema(assigned.schema)
+    return StreamJob("borough_assignment", target, writer, lambda: reader.parquet(path))

@@ -116,8 +116,9 @@ def test_links_near_a_count_are_covered(spark, data_dir):
     segments, links = all_segments(data_dir)
     positions = {position(count) for count in staged_counts(data_dir, "easting", "northing") if count["year"] == 2025}
     covered = {link["id"] for at in positions for link in links[brute.distances(at, segments) <= 250]}
+    classes = grouped(brute.distinct_lines(data_dir), lambda link: link["road_classification"])
     expected = []
-    for road_class, members in grouped(brute.distinct_lines(data_dir), lambda link: link["road_classification"]).items():
+    for road_class, members in classes.items():
         near = [link for link in members if link["id"] in covered]
         all_km, near_km = (sum(link["shape"].length for link in group) / 1000 for group in (members, near))
         expected.append((road_class, len(members), len(near), all_km, near_km, 100 * near_km / all_km))

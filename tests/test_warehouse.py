@@ -40,7 +40,11 @@ def test_the_traffic_mart_splits_spellings_and_keeps_nulls(spark):
     mart = marts.traffic_summary(staged, frame(spark, "borough_centroids", CENTROIDS))
     assert_same_rows(
         mart.select("borough", "total_pedal_cycles", "avg_motor_vehicles_per_point", "cycle_share_pct", "latitude"),
-        [("ÉBRANCOURT", 4, 0.3, 80.0, 51.0), ("ébrancourt", None, 7.0, None, 51.0), (" Ébrancourt", 1, -1.0, None, None)],
+        [
+            ("ÉBRANCOURT", 4, 0.3, 80.0, 51.0),
+            ("ébrancourt", None, 7.0, None, 51.0),
+            (" Ébrancourt", 1, -1.0, None, None),
+        ],
     )
 
 
@@ -57,7 +61,7 @@ def test_density_divides_the_rounded_length_and_only_it_drops_unknown(spark):
 
 def test_a_single_page_is_a_slice_of_all_rankings(spark, data_root):
     mart = marts.read_traffic_totals(spark, str(data_root / "sf0.01"))
-    page = panels.ranking_page(mart, 2020, "cycle_share_pct", descending=False, page=2)
+    page = panels.ranking_page(mart, 2020, "cycle_share_pct", "asc", page=2)
     wanted = "year = 2020 AND sort_by = 'cycle_share_pct' AND direction = 'asc' AND page = 2"
     assert page.count() == panels.PAGE_SIZE
     assert tuples(page) == tuples(panels.all_rankings(mart).where(wanted).orderBy("position").select(page.columns))
