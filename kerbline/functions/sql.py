@@ -5,6 +5,8 @@ operator. Use the result in `selectExpr`, `where` or `F.expr`. An argument may b
 result, so pass a column, a lambda variable or a name bound by `let`, never a costly expression.
 """
 
+from collections.abc import Iterable
+
 Sql = str
 
 
@@ -21,3 +23,9 @@ def struct(**fields: Sql) -> Sql:
 def double(value: float) -> Sql:
     """A double literal; a bare 1.5 would be a decimal."""
     return f"({float(value)!r}D)"
+
+
+def strings(values: Iterable[str]) -> Sql:
+    """String literals in brackets, to follow IN or `array`."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return "(" + ", ".join(f"'{value}'" for value in escaped) + ")"

@@ -11,7 +11,7 @@ Names that sort nearby nodes together, such as those starting with `z_order`, gi
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,7 @@ def with_component(edges: DataFrame) -> DataFrame:
 
 
 def _with_component(edges: Materialized, fewest_blocks: int) -> DataFrame:
-    blocks = _block_count(edges, fewest_blocks)
+    blocks = _block_count(edges.rows, edges.count, fewest_blocks)
     schema = StructType(list(edges.rows.schema)).add("component", "string")
     labelled = _partitioned(edges.rows, blocks).mapInArrow(graph_blocks.label_components, schema)
     if blocks == 1:
@@ -69,7 +69,7 @@ def with_dead_end(edges: DataFrame, key: str) -> DataFrame:
     """
     edges = materialize(edges)
     pending = edges.rows.selectExpr(f"{key} AS edge", "src", "dst")
-    blocks, dead = _block_count(edges, cores(pending)), []
+    blocks, dead = _block_count(pending, edges.count, cores(pending)), []
     while True:
         blocked = _numbered_blocks(pending, blocks)
         verdicts = _by_block(blocked, _seam_nodes(blocked)).applyInArrow(
@@ -80,7 +80,7 @@ def with_dead_end(edges: DataFrame, key: str) -> DataFrame:
         if blocks == 1 or judged.metrics["dead"] == 0:
             return edges.rows.join(union_all(dead), key, "left").fillna({"dead_end": False})
         pending = judged.rows.where("NOT dead").drop("dead")
-        blocks = _blocks_for(pending, judged.count - judged.metrics["dead"])
+        blocks = _block_count(pending, judged.count - judged.metrics["dead"])
 
 
 def with_distance(edges: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def with_distance(edges: DataFrame) -> DataFrame:
     of their seam nodes until none improves, and only blocks that were offered a shorter one search again.
     """
     edges = materialize(edges)
-    blocked = _numbered_blocks(edges.rows, _block_count(edges, cores(edges.rows)))
+    blocked = _numbered_blocks(edges.rows, _block_count(edges.rows, edges.count, cores(edges.rows)))
     network = blocked.select("block", "src", "dst", "cost", "is_source")
     seams, searching = _seam_nodes(blocked).withColumn("distance", F.lit(math.inf)), network
     while True:
@@ -108,13 +108,10 @@ def with_distance(edges: DataFrame) -> DataFrame:
         searching = network.where(f"block IN ({', '.join(map(str, shared.metrics['improved']))})")
 
 
-def _blocks_for(rows: DataFrame, count: int) -> int:
-    limit = int(rows.sparkSession.conf.get(EDGES_PER_BLOCK_SETTING, str(DEFAULT_EDGES_PER_BLOCK)))
-    return max(1, math.ceil(count / limit))
-
-
-def _block_count(edges: Materialized, fewest: int) -> int:
-    return max(fewest, _blocks_for(edges.rows, edges.count))
+def _block_count(edges: DataFrame, count: int, fewest: int = 1) -> int:
+    """Into how many blocks that many edges must go for each to fit a task."""
+    limit = int(edges.sparkSession.conf.get(EDGES_PER_BLOCK_SETTING, str(DEFAULT_EDGES_PER_BLOCK)))
+    return max(fewest, math.ceil(count / limit))
 
 
 def _partitioned(edges: DataFrame, blocks: int) -> DataFrame:
@@ -130,7 +127,7 @@ def _nodes(edges: DataFrame, column: str) -> DataFrame:
     return edges.selectExpr(column, "explode(array(src, dst)) AS node").distinct()
 
 
-def _same_node() -> Window:
+def _same_node() -> WindowSpec:
     """A window over the rows of one node, of which there is at most one per block."""
     return Window.partitionBy("node")
 
@@ -138,8 +135,9 @@ def _same_node() -> Window:
 def _seam_nodes(blocked: DataFrame) -> DataFrame:
     """`block` and `node` wherever a node also occurs in another block."""
     counted = _nodes(blocked, "block").withColumn("blocks", F.count("*").over(_same_node()))
+    # The alias keeps Spark from taking this `block` for that of the edges when the two are cogrouped.
     return counted.where("blocks > 1").selectExpr("block AS block", "node")
 
 
-def _by_block(edges: DataFrame, seams: DataFrame):
+def _by_block(edges: DataFrame, seams: DataFrame) -> PandasCogroupedOps:
     return edges.groupBy("block").cogroup(seams.groupBy("block"))

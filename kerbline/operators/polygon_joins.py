@@ -21,7 +21,7 @@ from kerbline.operators.materialize import Materialized, materialize
 from kerbline.operators.shapes import IS_AREA
 from kerbline.operators.tiles import CELL, TileGrid
 
-LINE_GRID = TileGrid(cell_m=1024, reach_m=512)
+LINE_GRID = TileGrid(cell_m=512, reach_m=512)
 POINT_GRID = TileGrid(cell_m=512, reach_m=0)
 
 

@@ -23,8 +23,8 @@ from kerbline.operators.shapes import explode_segments
 POSITION = ("easting", "northing")
 _CELL = ("_cell_x", "_cell_y")
 
-# Where a cell holds more positions than this, their nearest lines are first sought within a radius that
-# many times smaller. Amid dense lines that settles them without comparing each with all.
+# Where a cell holds more than CROWD positions, their nearest lines are first sought within a radius that is
+# NARROWING times smaller. Amid dense lines that settles them without comparing each with all.
 CROWD = 32
 NARROWING = 8
 
@@ -125,10 +125,10 @@ def with_cluster(points: DataFrame, within: str, radius_m: int) -> DataFrame:
         occupied.selectExpr(
             *cell_key,
             f"{node} AS node",
-            f"{_rim('northing', 'easting')} AS west",
-            f"{_rim('northing', '-easting')} AS east",
-            f"{_rim('easting', 'northing')} AS south",
-            f"{_rim('easting', '-northing')} AS north",
+            f"{_rim('p.northing', 'p.easting')} AS west",
+            f"{_rim('p.northing', '-p.easting')} AS east",
+            f"{_rim('p.easting', 'p.northing')} AS south",
+            f"{_rim('p.easting', '-p.northing')} AS north",
         )
     ).rows
     loops = cells.selectExpr("node AS src", "node AS dst", *cell_key)
@@ -137,10 +137,9 @@ def with_cluster(points: DataFrame, within: str, radius_m: int) -> DataFrame:
     return join_lookup(placed, materialize(clusters), cell_key).drop(*_CELL)
 
 
-def _rim(lane: str, depth: str) -> Sql:
-    """Of a cell's `positions`, the one with the least depth in each lane."""
-    sign, axis = ("-", depth[1:]) if depth.startswith("-") else ("", depth)
-    ranked = f"sort_array(transform(positions, p -> {struct(lane=f'p.{lane}', depth=f'{sign}p.{axis}', at='p')}))"
+def _rim(lane: Sql, depth: Sql) -> Sql:
+    """Of a cell's `positions` p, the one with the least depth in each lane."""
+    ranked = f"sort_array(transform(positions, p -> {struct(lane=lane, depth=depth, at='p')}))"
     return let("ranked", ranked, "filter(ranked, (p, i) -> NOT p.lane <=> get(ranked, i - 1).lane).at")
 
 

@@ -9,11 +9,11 @@ from kerbline.functions import boxes, lines, wkt
 from kerbline.functions.boxes import Box
 from kerbline.functions.patches import TOLERANCE
 from kerbline.functions.projection import GRID_SRID, WGS84_SRID, grid_to_wgs84, wgs84_to_grid
-from kerbline.functions.sql import Sql, double, struct
+from kerbline.functions.sql import Sql, double, strings, struct
 from kerbline.operators.columns import with_computed
 
-IS_LINE = f"kind IN {wkt.LINE_KINDS}"
-IS_AREA = f"kind IN {wkt.POLYGON_KINDS}"
+IS_LINE = f"kind IN {strings(wkt.LINE_KINDS)}"
+IS_AREA = f"kind IN {strings(wkt.POLYGON_KINDS)}"
 
 
 def _with_written_vertices(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def with_wgs84_shape(layer: DataFrame, kinds: Sequence[str] = wkt.ALL_KINDS) ->
 
 def _with_shape(layer: DataFrame, kinds: Sequence[str], parts: Column) -> DataFrame:
     """`parts` chooses from `_metres` and `_degrees`, of which a readable row has exactly one."""
-    closed = f"(_kind NOT IN {wkt.POLYGON_KINDS} OR {wkt.rings_closed('_written')})"
+    closed = f"(_kind NOT IN {strings(wkt.POLYGON_KINDS)} OR {wkt.rings_closed('_written')})"
     in_metres = f"coalesce(srid, {GRID_SRID}) = {GRID_SRID} AND {closed} AND {wkt.in_range('_written')}"
     in_degrees = f"srid = {WGS84_SRID} AND {closed} AND {wkt.in_degrees('_written')}"
     by_unit = _with_written_vertices(layer, kinds).selectExpr(

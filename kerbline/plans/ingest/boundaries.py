@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.boxes import Box
+from kerbline.functions.sql import strings
 from kerbline.functions.text import title_case
 from kerbline.operators.columns import union_all
 from kerbline.operators.materialize import materialize
@@ -39,7 +40,7 @@ def select_boroughs(layers: Mapping[str, DataFrame], listed: DataFrame, box: Box
         polygons = readable_polygons(spread(union_all(delivered)))
         usable = materialize(
             polygons.where(f"layer != '{COUNTY_LAYER}' OR {polygon_meets(box)}").drop("geometry", "srid", "kind"),
-            first=f"min_by(layer, array_position(array{BOROUGH_LAYERS}, layer))",
+            first=f"min_by(layer, array_position(array{strings(BOROUGH_LAYERS)}, layer))",
         )
         if usable.count > 0:
             return usable.rows.where(F.col("layer") == usable.metrics["first"])

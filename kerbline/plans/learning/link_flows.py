@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import lines
+from kerbline.functions.sql import strings
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import materialize
 from kerbline.operators.shapes import IS_LINE
@@ -70,7 +71,7 @@ def _with_junctions(links: DataFrame) -> DataFrame:
         "road_type",
         f"{lines.total_length('parts')} AS metres",
         *(f"floor((envelope.{axis}min + envelope.{axis}max) / 2 / {CELL_M}) AS cell_{axis}" for axis in "xy"),
-        f"int(coalesce(road_type IN {MAJOR_ROAD_TYPES}, false)) AS major",
+        f"int(coalesce(road_type IN {strings(MAJOR_ROAD_TYPES)}, false)) AS major",
         "inline(array(parts[0][0], element_at(flatten(parts), -1)))",
     )
     junctions = (

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.sql import strings
 from kerbline.operators.materialize import materialize
 from kerbline.plans.learning.fitting import fit_probability
 from kerbline.plans.warehouse.staging import COUNT_KEY
@@ -26,7 +27,7 @@ def classify_road_types(counts: DataFrame, held_out_year: int) -> DataFrame:
     The model learns from the years before the held-out one.
     """
     counts = materialize(counts.dropna(subset=COUNT_KEY).select(*COUNT_KEY, "road_type", *VEHICLE_COLUMNS)).rows
-    training = counts.where(f"year < {held_out_year} AND road_type IN {LABELS}")
+    training = counts.where(f"year < {held_out_year} AND road_type IN {strings(LABELS)}")
     scored = counts.where(f"year = {held_out_year} OR road_type IS NULL").withColumn(
         "major_probability", fit_probability(training, FEATURES, label="road_type = 'Major'")
     )

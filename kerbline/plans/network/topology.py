@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import wkt
-from kerbline.functions.sql import Sql
+from kerbline.functions.sql import Sql, strings
 from kerbline.functions.text import street_key
 from kerbline.operators import graph
 from kerbline.operators.columns import with_computed
@@ -82,7 +82,7 @@ def major_road_distances(links: DataFrame) -> DataFrame:
         "src",
         "dst",
         "greatest(length_m, 0D) AS cost",
-        f"coalesce(road_type IN {MAJOR_ROAD_TYPES}, false) AS is_source",
+        f"coalesce(road_type IN {strings(MAJOR_ROAD_TYPES)}, false) AS is_source",
     )
     return graph.with_distance(edges).selectExpr("road_id", "borough", "distance AS distance_m")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.coercion import is_decimal
+from kerbline.functions.sql import strings
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import materialize
 from kerbline.plans.ingest.traffic import FATES, stops_of, with_fate
@@ -62,10 +63,10 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     seen = entries.groupBy("year", F.col("key").alias("field")).agg(
         F.expr("count(*) AS present"),
         F.expr("count_if(value IS NULL) AS null_values"),
-        F.expr(f"count_if(key IN {NUMERIC_FIELDS} AND NOT {is_decimal('value')}) AS not_numeric"),
+        F.expr(f"count_if(key IN {strings(NUMERIC_FIELDS)} AND NOT {is_decimal('value')}) AS not_numeric"),
     )
     # That row is handed on to every expected field, which gives a row also to one that never came.
-    listed = seen.selectExpr("*", f"explode(IF(field IS NULL, array{EXPECTED_FIELDS}, array(field))) AS name")
+    listed = seen.selectExpr("*", f"explode(IF(field IS NULL, array{strings(EXPECTED_FIELDS)}, array(field))) AS name")
     tallies = ("present", "null_values", "not_numeric")
     profile = listed.groupBy("year", "name").agg(
         F.expr("max(IF(field IS NULL, present, 0)) AS records"),
@@ -74,9 +75,9 @@ def profile_fields(pages: DataFrame) -> DataFrame:
     return profile.withColumn("records", F.max("records").over(Window.partitionBy("year"))).selectExpr(
         "year",
         "name AS field",
-        f"name IN {EXPECTED_FIELDS} AS expected",
+        f"name IN {strings(EXPECTED_FIELDS)} AS expected",
         "present",
         "records - present AS absent",
         "null_values",
-        f"IF(name IN {NUMERIC_FIELDS}, not_numeric, NULL) AS not_numeric",
+        f"IF(name IN {strings(NUMERIC_FIELDS)}, not_numeric, NULL) AS not_numeric",
     )

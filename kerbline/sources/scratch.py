@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose tasks all run on this machine, falls back to a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kerbline-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
