@@ -69,28 +69,28 @@ class KeyedTable:
     def merge(self, batch: DataFrame, summary: Summary | None = None) -> None:
         """Merge a batch, reading only it and the stored buckets that it touches.
 
-        A summary is refreshed for the groups that the batch's keys enter or leave. It is published
-        first: until the rows are too, a rerun still sees which groups those keys are leaving.
+        The batch is read more than once, so it must give the same rows each time. A summary is refreshed
+        for the groups that the batch's keys enter or leave. It is published first: until the rows are
+        too, a rerun still sees which groups those keys are leaving.
         """
-        incoming = materialize(batch, buckets=f"collect_set({self._bucket})")
-        touched = incoming.metrics["buckets"]
-        stored = incoming.rows.limit(0)
+        keys = materialize(batch.select(*self._keys).distinct(), buckets=f"collect_set({self._bucket})")
+        touched = keys.metrics["buckets"]
+        stored = batch.limit(0)
         if self.exists():
             stored = self._table.read().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-        draft = self._table.draft(self._merged(stored, incoming), partitions=touched)
+        draft = self._table.draft(self._merged(stored, batch, keys), partitions=touched)
         if summary:
-            replaced = join_lookup(stored, incoming.select(*self._keys), self._keys, "left_semi")
-            summary.refresh(self._table.read(draft), affected=replaced.unionByName(incoming.rows))
+            replaced = join_lookup(stored, keys, self._keys, "left_semi")
+            summary.refresh(self._table.read(draft), affected=replaced.unionByName(batch))
         self._table.publish(draft)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self._bucket} AS {_BUCKET}")
 
-    def _merged(self, stored: DataFrame, incoming: Materialized) -> DataFrame:
-        """With a small batch, the stored rows that it does not mention are copied without a shuffle."""
+    def _merged(self, stored: DataFrame, batch: DataFrame, keys: Materialized) -> DataFrame:
+        """If the batch has few enough keys, the other stored rows are copied without a shuffle."""
         contested, untouched = stored, stored.limit(0)
-        if fits_broadcast(incoming):
-            keys = incoming.select(*self._keys)
+        if fits_broadcast(keys):
             contested, untouched = (join_lookup(stored, keys, self._keys, how) for how in ("left_semi", "left_anti"))
-        resolved = self._bucketed(self._resolve(contested.unionByName(incoming.rows)))
+        resolved = self._bucketed(self._resolve(contested.unionByName(batch)))
         return resolved.hint("rebalance", _BUCKET).unionByName(self._bucketed(untouched))

@@ -147,7 +147,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = (path or new_folder(spark)).rstrip("/")
+        self.path = str(path or new_folder(spark)).rstrip("/")
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
         """The table of that name in this folder."""

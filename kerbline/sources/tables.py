@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.schemas import TABLES, ddl
+from kerbline.sources.store import Target
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,7 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema; a column that the files lack is null."""
+    """An input table with its declared schema; a column that the files lack is null.
+
+    If an ingest has stored a table of that name in the folder, that one is read instead.
+    """
+    loaded = Target(spark, data_dir).table(name)
+    if version := loaded.current():
+        return loaded.read(version)
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -48,6 +48,13 @@ def test_options_are_the_parameters_of_the_query(spark, tmp_path, target):
     assert cli.build_parser().parse_args(["ingest_roads", data_dir, "--box", "1,2,3,4"]).box == Box(1, 2, 3, 4)
 
 
+def test_reports_read_what_an_ingest_stored_in_the_data_folder(spark, tmp_path):
+    pages = [page(1, 1, [record(all_motor_vehicles="42")], last_page=1)]
+    data_dir = write_tables(tmp_path, traffic_pages=pages)
+    QUERIES["ingest_traffic_counts"](spark, data_dir, target=data_dir)
+    assert_same_rows(QUERIES["dashboard_kpis"](spark, data_dir).select("year", "motor_vehicles"), [(2025, 42)])
+
+
 def test_the_exit_status_tells_whether_data_tests_failed(spark, small_data, one_empty_borough):
     assert cli.main(["data_test_report", small_data]) == 1
     assert cli.main(["data_test_report", one_empty_borough]) == 0
