@@ -9,6 +9,7 @@ Edges are undirected, with non-null text node names in `src` and `dst`. Any name
 Names that sort nearby nodes together, such as those starting with `z_order`, give it in few passes.
 """
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, PandasCogroupedOps, Window, WindowSpec
@@ -26,6 +27,7 @@ EDGES_PER_BLOCK_SETTING = "spark.kerbline.edgesPerBlock"
 DEFAULT_EDGES_PER_BLOCK = 500_000
 
 _Z_ORDER_BITS = 24
+_PASSES_IN_SMALL_BLOCKS = 8
 
 
 def z_order(column: Sql, row: Sql) -> Sql:
@@ -86,14 +88,28 @@ def with_dead_end(edges: DataFrame, key: str) -> DataFrame:
 def with_distance(edges: DataFrame) -> DataFrame:
     """Add `distance`: the least summed `cost` from either end of an edge to an end of an `is_source` edge.
 
-    Costs must be 0 or more; the distance is null where there is no route. Blocks exchange the distances
-    of their seam nodes until none improves, and only blocks that were offered a shorter one search again.
+    Costs must be 0 or more; the distance is null where there is no route.
     """
     edges = materialize(edges)
-    blocked = _numbered_blocks(edges.rows, _block_count(edges.rows, edges.count, cores(edges.rows)))
+    blocks = _block_count(edges.rows, edges.count, cores(edges.rows))
+    blocked = _numbered_blocks(edges.rows, blocks)
+    seams = materialize(_seam_nodes(blocked)).rows
     network = blocked.select("block", "src", "dst", "cost", "is_source")
-    seams, searching = _seam_nodes(blocked).withColumn("distance", F.lit(math.inf)), network
-    while True:
+    distances = _seam_distances(network, seams, blocks_per_task=blocks // _block_count(network, edges.count))
+    schema = StructType(list(blocked.schema)).add("distance", "double")
+    final = _by_block(blocked, seams.join(distances, "node")).applyInArrow(graph_blocks.edge_distances, schema)
+    return final.drop("block")
+
+
+def _seam_distances(network: DataFrame, seams: DataFrame, blocks_per_task: int) -> DataFrame:
+    """Each seam `node` with its final `distance`.
+
+    Blocks exchange these distances until none improves, and only those offered a shorter one search again.
+    That takes a pass for every seam that a route crosses. If routes wind, blocks that were cut smaller than
+    they need be, to keep all cores busy, are therefore joined again.
+    """
+    seams, searching = seams.withColumn("distance", F.lit(math.inf)), network
+    for passes in itertools.count(1):
         reached = _by_block(searching, seams).applyInArrow(
             graph_blocks.seam_distances, "block int, node string, distance double"
         )
@@ -103,9 +119,13 @@ def with_distance(edges: DataFrame) -> DataFrame:
         )
         seams = shared.rows.selectExpr("block", "node", "least AS distance")
         if not shared.metrics["improved"]:
-            schema = StructType(list(blocked.schema)).add("distance", "double")
-            return _by_block(blocked, seams).applyInArrow(graph_blocks.edge_distances, schema).drop("block")
+            break
         searching = network.where(f"block IN ({', '.join(map(str, shared.metrics['improved']))})")
+        if passes == _PASSES_IN_SMALL_BLOCKS and blocks_per_task > 1:
+            joined = F.expr(f"int(block DIV {blocks_per_task})")
+            searching = network = network.withColumn("block", joined)
+            seams = seams.withColumn("block", joined).distinct()
+    return seams.drop("block").distinct()
 
 
 def _block_count(edges: DataFrame, count: int, fewest: int = 1) -> int:

@@ -49,7 +49,7 @@ def test_options_are_the_parameters_of_the_query(spark, tmp_path, target):
 
 
 def test_reports_read_what_an_ingest_stored_in_the_data_folder(spark, tmp_path):
-    pages = [page(1, 1, [record(all_motor_vehicles="42")], last_page=1)]
+    pages = [page(1, 1, [record(local_authority_name="Easton", all_motor_vehicles="42")], last_page=1)]
     data_dir = write_tables(tmp_path, traffic_pages=pages)
     QUERIES["ingest_traffic_counts"](spark, data_dir, target=data_dir)
     assert_same_rows(QUERIES["dashboard_kpis"](spark, data_dir).select("year", "motor_vehicles"), [(2025, 42)])

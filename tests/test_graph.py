@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
@@ -45,6 +46,16 @@ def test_distances_are_the_cheapest_routes(spark, either_scale):
     assert_same_rows(result, [(*edge, cost) for edge, cost in zip(EDGES, costs, strict=True)])
 
 
+def test_a_route_that_winds_through_all_blocks_takes_few_passes(spark):
+    nodes = [f"n{number:04}" for number in range(2000)]
+    random.Random(1).shuffle(nodes)
+    chain = [(str(step), a, b, 1.0, step == 0) for step, (a, b) in enumerate(pairwise(nodes))]
+    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as checkpoints:
+        result = graph.with_distance(spark.createDataFrame(chain, SCHEMA)).select("edge", "distance")
+    assert checkpoints.call_count < 20
+    assert_same_rows(result, [(str(step), max(step - 1.0, 0.0)) for step in range(len(chain))])
+
+
 @pytest.mark.parametrize("corner", [0, 1024, -8])
 def test_z_order_keeps_aligned_squares_together(spark, corner):
     cells = spark.createDataFrame([(corner + x, corner + y) for x in range(8) for y in range(8)], "x long, y long")
