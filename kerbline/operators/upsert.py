@@ -54,9 +54,10 @@ class KeyedTable:
         self._resolve = resolve
         self._bucket = bucket
 
-    def create(self, like: DataFrame) -> None:
-        """Publish an empty table with the columns of the batches to come, unless there is one already."""
-        self._table.create(self._bucketed(like).schema)
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with rows that are already one per key, or with none; do nothing if it exists."""
+        if not self.exists():
+            self._table.replace(self._bucketed(rows).hint("rebalance", _BUCKET))
 
     def exists(self) -> bool:
         """Whether the table has been created or merged into."""

@@ -48,15 +48,24 @@ def _latest_with_first_load(roads: DataFrame) -> DataFrame:
     return reduced.select("*", "latest.*").select(*roads.columns)
 
 
-def upsert_counts(target: Target, raw_batch: DataFrame) -> DataFrame:
-    """Stage raw counts and merge those with a whole key into the table of current counts.
+def _keyed_counts(raw: DataFrame) -> DataFrame:
+    return stage_counts(raw.dropna(subset=COUNT_KEY))
+
+
+def current_counts_table(target: Target, raw: DataFrame) -> KeyedTable:
+    """The stored table of staged counts that have a whole key; the first run fills it from the raw table."""
+    table = latest_counts_table(target, "current_counts")
+    table.create(_keyed_counts(raw))
+    return table
+
+
+def upsert_counts(table: KeyedTable, raw_batch: DataFrame) -> DataFrame:
+    """Stage a load of raw counts and merge it into the `current_counts_table`.
 
     A stored row is replaced, as a whole, only by one from a later load. Returns the table after the
     merge, with the `outcome` for each row: 'inserted', 'updated' or 'kept'.
     """
-    table = latest_counts_table(target, "current_counts")
-    staged = stage_counts(raw_batch.dropna(subset=COUNT_KEY))
-    before = (table.read() if table.exists() else staged.limit(0)).selectExpr(*COUNT_KEY, "loaded_at AS stored_at")
+    staged, before = _keyed_counts(raw_batch), table.read().selectExpr(*COUNT_KEY, "loaded_at AS stored_at")
     with_stored_time = staged.join(before, list(COUNT_KEY), "left")
     table.merge(with_stored_time.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at"))
     outcome = "CASE WHEN stored_at IS NULL THEN 'inserted' WHEN loaded_at > stored_at THEN 'updated' ELSE 'kept' END"

@@ -51,9 +51,9 @@ def traffic_counts_upsert(
 ) -> DataFrame:
     """Store the current counts of the raw table, merge a new load of the feed, and say what each row did."""
     tables = Target(spark, target)
-    current.upsert_counts(tables, read_table(spark, data_dir, "traffic_counts_clean"))
+    table = current.current_counts_table(tables, read_table(spark, data_dir, "traffic_counts_clean"))
     load = ingest_traffic_counts(spark, data_dir, tables.path, year, region, loaded_at)
-    return current.upsert_counts(tables, load).select(
+    return current.upsert_counts(table, load).select(
         "count_point_id", "year", "outcome", "borough", "all_motor_vehicles", "pedal_cycles", "loaded_at"
     )
 

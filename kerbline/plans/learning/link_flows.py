@@ -6,6 +6,8 @@ excess over that level by the excess counted around it and by its place in the n
 readable geometry gets the level of its class.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from kerbline.plans.learning.fitting import fit_least_squares
 from kerbline.plans.network.topology import MAJOR_ROAD_TYPES
 from kerbline.plans.spatial.monitoring import nearest_links
 
+log = logging.getLogger(__name__)
+
 ROAD_CLASSES = ("Motorway", "A Road", "B Road", "Classified Unnumbered", "Unclassified", "Not Classified")
 CLASS_FEATURES = tuple(f"road_type <=> '{road_class}'" for road_class in ROAD_CLASSES)
 
@@ -55,13 +59,19 @@ def estimate_link_flows(counts: DataFrame, links: DataFrame, radius_m: float) ->
     described = _with_surroundings(placed.withColumn("excess", F.col("level") - class_level))
     excess = fit_least_squares(described.dropna(subset="level"), PLACE_FEATURES, "excess")
     modelled = F.when(F.lit(observed.count > 0), F.exp(class_level + F.zeroifnull(excess)))
-    return described.select(
+    flows = described.select(
         "road_id",
         "road_type",
         F.zeroifnull("count_points").alias("count_points"),
         F.exp("level").alias("observed_flow"),
         modelled.alias("modelled_flow"),
-    ).withColumn("estimated_flow", F.coalesce("observed_flow", "modelled_flow"))
+    )
+    estimates = materialize(
+        flows.withColumn("estimated_flow", F.coalesce("observed_flow", "modelled_flow")),
+        error="percentile_approx(abs(modelled_flow / observed_flow - 1), 0.5)",
+    )
+    log.info("median relative error on the %d links fitted to: %s", observed.count, estimates.metrics["error"])
+    return estimates.rows
 
 
 def _with_junctions(links: DataFrame) -> DataFrame:

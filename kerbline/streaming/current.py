@@ -48,7 +48,7 @@ def _merging(
     summary: Summary | None,
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    nothing = target.spark.createDataFrame([], rows.schema)
+    nothing = target.spark.createDataFrame([], rows.schema).limit(0)
     table.create(nothing)
     if summary:
         summary.table.create(summary.summarise(nothing).schema)

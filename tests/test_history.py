@@ -28,15 +28,18 @@ def test_an_upsert_replaces_whole_rows_from_later_loads_only(spark, target):
         count(3, flow=99, loaded_at=day(2)),
         count(4, flow=99),
     ]
-    before = current.upsert_counts(target, frame(spark, "traffic_counts_clean", stored))
+    table = current.current_counts_table(target, frame(spark, "traffic_counts_clean", stored))
+    before = table.read()
+    with stop_before_publishing("current_counts"):
+        current.upsert_counts(table, frame(spark, "traffic_counts_clean", load))
     for outcomes in (["updated", "kept", "kept", "inserted", "kept"], ["kept"] * 5):
-        merged = current.upsert_counts(target, frame(spark, "traffic_counts_clean", load))
+        merged = current.upsert_counts(table, frame(spark, "traffic_counts_clean", load))
         rows = [("1", 2024, None), ("2", 2024, 10), ("3", 2024, 10), ("4", 2024, 99), ("1", 2023, 10)]
         assert_same_rows(
             merged.select("count_point_id", "year", "all_motor_vehicles", "outcome"),
             [(*row, outcome) for row, outcome in zip(rows, outcomes, strict=True)],
         )
-    untouched_files = set(before.inputFiles()) & set(target.table("current_counts").read().inputFiles())
+    untouched_files = set(before.inputFiles()) & set(table.read().inputFiles())
     assert len(untouched_files) == 1
 
 
