@@ -144,21 +144,35 @@ def density_by_class(roads: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def subtotals(counts: DataFrame) -> DataFrame:
-    """The figures for every combination of borough, year and road type, each also left open."""
-    flags = {"all_boroughs": "borough", "all_years": "year", "all_road_types": "road_type"}
+    """The figures for every combination of borough, year and road type, each also left open.
+
+    A plain cube would shuffle every count several times over to find the distinct points. But a point has
+    one count per year, so ids matter only when all years are taken together, and then years do not.
+    """
+    periods = counts.where("borough IS NOT NULL").selectExpr(
+        "*", "stack(2, false, year, NULL, true, NULL, count_point_id) AS (all_years, period, point)"
+    )
+    finest = periods.groupBy("all_years", "period", "point", "borough", "road_type").agg(
+        F.expr("count(*) AS observations"),
+        F.expr("count(count_point_id) AS identified"),
+        F.expr("count(all_motor_vehicles) AS flows"),
+        F.expr("sum(all_motor_vehicles) AS motor_vehicles"),
+        F.expr("sum(pedal_cycles) AS pedal_cycles"),
+    )
+    filters = ([], ["borough"], ["road_type"], ["borough", "road_type"])
+    groupings = [["all_years", "period", *chosen] for chosen in filters]
     measures = {
-        "observations": F.count("*"),
-        "count_points": F.count_distinct("count_point_id"),
-        "motor_vehicles": F.sum("all_motor_vehicles"),
-        "pedal_cycles": F.sum("pedal_cycles"),
-        "mean_motor_vehicles": F.avg("all_motor_vehicles"),
+        "observations": "sum(observations)",
+        "count_points": "count(DISTINCT point) + sum(IF(point IS NULL, identified, 0))",
+        "motor_vehicles": "sum(motor_vehicles)",
+        "pedal_cycles": "sum(pedal_cycles)",
+        "mean_motor_vehicles": "try_divide(sum(motor_vehicles), sum(flows))",
     }
-    return (
-        counts.where("borough IS NOT NULL")
-        .cube(*flags.values())
-        .agg(
-            *((F.grouping(column) == 1).alias(flag) for flag, column in flags.items()),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select(*flags, *flags.values(), *measures)
+    totals = finest.groupingSets(groupings, *groupings[-1]).agg(
+        F.expr("grouping(borough) = 1 AS all_boroughs"),
+        F.expr("grouping(road_type) = 1 AS all_road_types"),
+        *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
+    )
+    return totals.selectExpr(
+        "all_boroughs", "all_years", "all_road_types", "borough", "period AS year", "road_type", *measures
     )

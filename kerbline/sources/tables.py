@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.schemas import TABLES, ddl
 from kerbline.sources.store import Target
 
+# The usual size of a Parquet row group, and of the splits that Spark cuts large files into.
+SPLIT_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -23,12 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows that come from only a few files among all cores, ahead of costly parsing.
+    """Share rows that come from a few small files among all cores, ahead of costly parsing.
 
-    A Parquet row group is read by a single task, so a compact delivery would be parsed by one core.
-    Input with at least one file per core is returned as it is, without a shuffle.
+    A Parquet row group is read by a single task, so a compact delivery would be parsed by one core. Input
+    with a file or a full-size split for every core is returned as it is, without a shuffle.
     """
-    return rows.repartition(cores(rows)) if file_count(rows) < cores(rows) else rows
+    if file_count(rows) >= cores(rows) or _source_bytes(rows) >= cores(rows) * SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores(rows))
 
 
 def cores(rows: DataFrame) -> int:
@@ -39,3 +44,8 @@ def cores(rows: DataFrame) -> int:
 def file_count(rows: DataFrame) -> int:
     """How many files a DataFrame reads, without copying their names out of the JVM."""
     return len(rows._jdf.inputFiles())
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
