@@ -24,9 +24,6 @@ class Summary:
 
     def refresh(self, rows: DataFrame, affected: DataFrame) -> None:
         """Recompute the affected groups from the rows, inserting, updating and deleting as needed."""
-        if self.table.current() is None:
-            self.table.replace(self.summarise(rows))
-            return
         groups = materialize(affected.select(*self.groups).distinct())
         unchanged = join_lookup(self.table.read(), groups, self.groups, "left_anti")
         recomputed = self.summarise(join_lookup(rows, groups, self.groups, "left_semi"))
@@ -76,11 +73,12 @@ class KeyedTable:
         """
         keys = materialize(batch.select(*self._keys).distinct(), buckets=f"collect_set({self._bucket})")
         touched = keys.metrics["buckets"]
-        stored = batch.limit(0)
-        if self.exists():
-            stored = self._table.read().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
+        is_first = not self.exists()
+        stored = batch.limit(0) if is_first else self._table.read().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
         draft = self._table.draft(self._merged(stored, batch, keys), partitions=touched)
-        if summary:
+        if summary and is_first:
+            summary.table.replace(summary.summarise(self._table.read(draft)))
+        elif summary:
             replaced = join_lookup(stored, keys, self._keys, "left_semi")
             summary.refresh(self._table.read(draft), affected=replaced.unionByName(batch))
         self._table.publish(draft)

@@ -73,7 +73,10 @@ def upsert_counts(table: KeyedTable, raw_batch: DataFrame) -> DataFrame:
 
 
 def apply_to_traffic_mart(target: Target, raw_batch: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Update the stored traffic mart for the groups that raw counts enter or leave, and return it."""
+    """Update the stored traffic mart for the groups that raw counts enter or leave, and return it.
+
+    The mart covers exactly the batches applied to this target, so the first should be the whole raw table.
+    """
     mart = TRAFFIC_MART.table(target)
     summary = Summary(mart, marts.TRAFFIC_GROUP, partial(marts.traffic_summary, centroids=centroids))
     latest_counts_table(target, "mart_counts").merge(located_counts(raw_batch).drop("geometry"), summary)

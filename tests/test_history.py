@@ -3,6 +3,8 @@
 import pytest
 
 from kerbline.plans.history import backfill, current, versions
+from kerbline.plans.warehouse.models import TRAFFIC_MART
+from kerbline.plans.warehouse.staging import stage_counts
 from tests.support import assert_same_rows, count, day, frame, page, record, road, stop_before_publishing
 
 
@@ -61,6 +63,14 @@ def test_a_count_that_moves_leaves_its_old_group_even_after_a_stop(spark, target
     )
 
 
+def test_the_first_batch_replaces_a_mart_that_was_built_otherwise(spark, target):
+    centroids = frame(spark, "borough_centroids", [])
+    stale = stage_counts(frame(spark, "traffic_counts_clean", [count(borough="Stale")]))
+    TRAFFIC_MART.table(target).replace(TRAFFIC_MART.summarise(stale, centroids))
+    mart = current.apply_to_traffic_mart(target, frame(spark, "traffic_counts_clean", [count(borough="A")]), centroids)
+    assert_same_rows(mart.select("borough"), [("A",)])
+
+
 def test_a_backfill_resumes_and_a_reload_touches_one_year(spark, target):
     pages = frame(spark, "traffic_pages", [page(year, 1, [record()], year=year, last_page=1) for year in (2023, 2024)])
     table = backfill.yearly_table(target)
