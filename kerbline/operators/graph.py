@@ -38,13 +38,13 @@ def z_order(column: Sql, row: Sql) -> Sql:
 
 
 def with_component(edges: DataFrame) -> DataFrame:
-    """Add `component`, the lowest node name that each edge is connected to."""
+    """Add `component`, the lowest node name that each edge is connected to. Names may be numbers here."""
     return _with_component(materialize(edges), cores(edges))
 
 
 def _with_component(edges: Materialized, fewest_blocks: int) -> DataFrame:
     blocks = _block_count(edges.rows, edges.count, fewest_blocks)
-    schema = StructType(list(edges.rows.schema)).add("component", "string")
+    schema = StructType(list(edges.rows.schema)).add("component", edges.rows.schema["src"].dataType)
     labelled = _partitioned(edges.rows, blocks).mapInArrow(graph_blocks.label_components, schema)
     if blocks == 1:
         return labelled
