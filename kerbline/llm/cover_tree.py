@@ -11,7 +11,8 @@ NO_SCORE = np.iinfo(np.int64).min
 
 _BASE = 1.3
 _MOST_CHILDREN = 32
-_LEAF_SIZE = 128
+_LARGEST_LEAF = 128
+_LEAST_POINTS_PER_CHILD = 16
 _POINTS_SCORED_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
@@ -21,43 +22,62 @@ class CoverTree:
 
     A node's children are centred on its own centre and then on the points farthest from all centres so
     far, until they cover it with a radius smaller by a fixed factor; so centres are farther apart than
-    that radius. In many dimensions this may take a child per point, so a node with very many children
-    settles for a smaller step. Each node owns a range of `order` and knows its exact covering radius.
+    that radius. In many dimensions this may take a child per point; a large node then settles for a smaller
+    step, and a small one stays a leaf. Each node owns a range of `order` and knows its exact covering radius.
     """
 
     def __init__(self, points: np.ndarray):
         self.points, self.order = points.astype(np.float64), np.arange(len(points))
-        norms = np.linalg.norm(self.points, axis=1)
+        self.norms = np.linalg.norm(self.points, axis=1)
         nodes, extents, families = [(0, len(points), 0)], [], []
         for start, size, centre in nodes:
             members = self.order[start : start + size]
             distances = _distances(self.points[members], self.points[centre])
-            extents.append((distances.max(), norms[members].max()))
-            children = self._split(start, centre, distances) if size > _LEAF_SIZE and distances.any() else []
+            extents.append((distances.max(), self.norms[members].max()))
+            children = self._split(start, centre, distances) if distances.any() else []
             families.append((len(nodes), len(children)))
             nodes.extend(children)
         self.start, self.size, centres = np.array(nodes).T
-        self.centre, self.centre_norm = self.points[centres], norms[centres]
+        self.centre, self.centre_norm = self.points[centres], self.norms[centres]
         self.radius, self.greatest_norm = np.array(extents).T
-        self._first_child, self._children = np.array(families).T
+        self._first_child, self.child_count = np.array(families).T
 
-    def children(self, node: int) -> np.ndarray:
-        """The nodes directly below one; none for a leaf."""
-        return self._first_child[node] + np.arange(self._children[node])
+    def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
+        """The nodes directly below some nodes."""
+        return ranges(self._first_child[nodes], self.child_count[nodes])
 
     def members(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         """The points below some nodes."""
         return self.order[ranges(self.start[nodes], self.size[nodes])]
 
+    def upper_bounds(
+        self, nodes: np.ndarray, centres: np.ndarray, radius: float, greatest_norms: np.ndarray
+    ) -> np.ndarray:
+        """For some balls, a line each, the inner product that none of their points exceeds with any of a node.
+
+        One bound lets both points stray from their centres in the most favourable direction. The other,
+        tighter for vectors of equal length, follows from the least distance between the two balls.
+        """
+        products, radii = centres @ self.centre[nodes].T, self.radius[nodes]
+        norms, own_norms = np.linalg.norm(centres, axis=1, keepdims=True), self.centre_norm[nodes]
+        squares = greatest_norms[:, None] ** 2 + self.greatest_norm[nodes] ** 2
+        apart = np.sqrt(np.maximum(norms**2 + own_norms**2 - 2 * products, 0))
+        by_straying = products + radius * own_norms + radii * norms + radius * radii
+        by_distance = (squares - np.maximum(apart - radius - radii, 0) ** 2) / 2
+        return np.minimum(by_straying, by_distance) + _ROUNDING * squares
+
     def _split(self, start: int, centre: int, distances: np.ndarray) -> list[tuple[int, int, int]]:
         members = self.order[start : start + len(distances)]
         points, target = self.points[members], distances.max() / _BASE
         centres, nearest = [centre], np.zeros(len(members), np.int64)
-        while distances.max() > target and len(centres) < _MOST_CHILDREN:
+        most_children = min(_MOST_CHILDREN, len(members) // _LEAST_POINTS_PER_CHILD)
+        while distances.max() > target and len(centres) < most_children:
             centres.append(members[distances.argmax()])
             to_newest = _distances(points, self.points[centres[-1]])
             nearest[to_newest < distances] = len(centres) - 1
             distances = np.minimum(distances, to_newest)
+        if distances.max() > target and len(members) <= _LARGEST_LEAF:
+            return []
         members[:] = members[nearest.argsort(kind="stable")]
         sizes = np.bincount(nearest)
         return list(zip(start + sizes.cumsum() - sizes, sizes, centres, strict=True))
@@ -71,6 +91,10 @@ class DualSearch:
     """
 
     def __init__(self, queries: np.ndarray, data: np.ndarray, k: int):
+        # Copies cannot be told apart by any tree. One stands for equal queries, and the first k for equal data.
+        queries, original = np.unique(queries, axis=0, return_inverse=True)
+        eligible = _first_copies(data, k)
+        data = data[eligible]
         self._groups, self._tree = CoverTree(queries), CoverTree(data)
         # Doubles multiply much faster than integers, and exactly as long as all sums stay below 2^53.
         fits_double = self._groups.greatest_norm[0] * self._tree.greatest_norm[0] < 2**52
@@ -80,39 +104,34 @@ class DualSearch:
         pending = [(0, np.array([0]))]
         while pending:
             pending.extend(self._visit(*pending.pop()))
+        self.scores, self.rows = self.scores[original], eligible[self.rows[original]]
 
     def _visit(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune data nodes against a node of queries, then score or split the rest. The last result is next."""
-        queries, bounds = self._groups.members([group]), self._upper_bounds(group, nodes)
+        groups, tree = self._groups, self._tree
+        queries, radius = groups.members([group]), groups.radius[group]
+        [bounds] = tree.upper_bounds(nodes, groups.centre[[group]], radius, groups.greatest_norm[[group]])
         by_promise = np.argsort(-bounds)
         nodes = nodes[by_promise[bounds[by_promise] >= self.scores[queries, -1].min()]]
         if len(nodes) == 0:
             return []
-        few_points = self._tree.size[nodes].sum() <= _POINTS_SCORED_AT_ONCE
-        can_split = not few_points and (len(nodes) > 1 or len(self._tree.children(nodes[0])) > 0)
-        subgroups = self._groups.children(group)
-        if len(subgroups) and (not can_split or self._groups.radius[group] >= self._tree.radius[nodes].max()):
+        subgroups, radii = groups.children([group]), tree.radius[nodes]
+        if len(subgroups) and radius >= radii.max():
             return [(subgroup, nodes) for subgroup in subgroups]
-        if not can_split:
-            self._score(queries, self._tree.members(nodes))
-            return []
-        if len(nodes) == 1:
-            return [(group, self._tree.children(nodes[0]))]
-        return [(group, nodes[len(nodes) // 2 :]), (group, nodes[: len(nodes) // 2])]
-
-    def _upper_bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        """What no query of the group can exceed with any point of each node.
-
-        One bound lets both points stray from their centres in the most favourable direction. The other,
-        tighter for vectors of equal length, follows from the least distance between the two balls.
-        """
-        groups, tree = self._groups, self._tree
-        own_radius, radii = groups.radius[group], tree.radius[nodes]
-        strayed = own_radius * tree.centre_norm[nodes] + radii * groups.centre_norm[group] + own_radius * radii
-        gaps = np.maximum(_distances(tree.centre[nodes], groups.centre[group]) - own_radius - radii, 0)
-        squares = groups.greatest_norm[group] ** 2 + tree.greatest_norm[nodes] ** 2
-        bounds = np.minimum(tree.centre[nodes] @ groups.centre[group] + strayed, (squares - gaps**2) / 2)
-        return bounds + _ROUNDING * squares
+        many_points = tree.size[nodes].sum() > _POINTS_SCORED_AT_ONCE
+        if many_points and len(nodes) > 1:
+            return [(group, nodes[len(nodes) // 2 :]), (group, nodes[: len(nodes) // 2])]
+        opened = (tree.child_count[nodes] > 0) & (many_points | (radii > _BASE * radius))
+        if opened.any():
+            return [(group, np.append(nodes[~opened], tree.children(nodes[opened])))]
+        if len(subgroups):
+            return [(subgroup, nodes) for subgroup in subgroups]
+        # Below a leaf, each query is a node of its own, with no radius.
+        bounds = tree.upper_bounds(nodes, groups.points[queries], 0, groups.norms[queries])
+        hopeful = bounds >= self.scores[queries, -1:]
+        if hopeful.any():
+            self._score(queries[hopeful.any(axis=1)], tree.members(nodes[hopeful.any(axis=0)]))
+        return []
 
     def _score(self, queries: np.ndarray, rows: np.ndarray) -> None:
         k = self.scores.shape[1]
@@ -130,6 +149,12 @@ class DualSearch:
         self.scores[queries], self.rows[queries] = scores[best], found[best]
 
 
+def _first_copies(points: np.ndarray, most: int) -> np.ndarray:
+    """The rows, in order, that fewer than `most` equal rows come before."""
+    _, which, copies = np.unique(points, axis=0, return_inverse=True, return_counts=True)
+    return np.sort(which.argsort(kind="stable")[ranges(copies.cumsum() - copies, np.minimum(copies, most))])
+
+
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     offsets = points - centre
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))

@@ -67,7 +67,7 @@ def _search_block(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     if len(query_ids) == 0 or len(ids) == 0:
         return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    points = matrix(data["vector"], width=matrix(queries["vector"]).shape[1])
+    points = matrix(data["vector"], width=matrix(queries["vector"], width=1).shape[1])
     search = DualSearch(matrix(queries["vector"], width=points.shape[1]), points, k + 1)
     found = ids[search.rows]
     hits = np.nonzero((search.scores != NO_SCORE) & (found != query_ids[:, None]))
