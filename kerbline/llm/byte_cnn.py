@@ -69,7 +69,8 @@ def probabilities(weights: Weights, texts: Sequence[bytes]) -> np.ndarray:
     chunks = Chunks(texts)
     logits = np.empty(len(chunks.starts))
     for first in range(0, len(logits), _CHUNKS_AT_ONCE):
-        some = slice(first, first + _CHUNKS_AT_ONCE)
+        # Products of one fixed shape round alike, so equal texts get equal scores whatever their neighbours.
+        some = np.minimum(first + np.arange(_CHUNKS_AT_ONCE), len(logits) - 1)
         _, responses = _convolve(weights, chunks[some])
         _, logits[some] = _judge(weights, responses.max(axis=0) + weights["filter_bias"])
     return _sigmoid(np.add.reduceat(logits, chunks.firsts) / chunks.counts)
@@ -131,7 +132,7 @@ def _convolve(weights: Weights, symbols: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _judge(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"])
-    return hidden, hidden @ weights["output"] + weights["output_bias"]
+    return hidden, (hidden * weights["output"]).sum(axis=1) + weights["output_bias"]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
