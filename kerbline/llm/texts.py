@@ -19,7 +19,7 @@ TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 TEXT_DIGEST = f"substring(unhex(sha2({TEXT_BYTES}, 256)), 1, 16)"
 
 # Ids may be null or repeated, so findings are joined back to a document by its id and a hash of its text.
-TEXT_HASH = f"xxhash64({TEXT_BYTES})"
+TEXT_HASH = "xxhash64(text)"
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
