@@ -80,7 +80,8 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, output: str = "
     """Add the ids of each whole `text` as an array, replacing any column called `output`.
 
     Rows are encoded one by one. A null or empty text has no ids, no string is a special token, and bytes
-    that are not UTF-8 are read as the replacement character.
+    that are not UTF-8 are read as the replacement character. Which characters are letters or digits follows
+    the Unicode version of the installed `regex`.
     """
 
     @F.arrow_udf("array<int>")

@@ -51,7 +51,7 @@ def write_archives(
     """
     _create_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    keyed = in_small_batches(pages).selectExpr("bigint(page_id)", "binary(url)", "binary(coalesce(html, '')) AS payload")
+    keyed = in_small_batches(pages).selectExpr("bigint(page_id)", "url", "binary(coalesce(html, '')) AS payload")
     keyed = keyed.withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
     shared = (
         keyed.where(F.length("payload") >= revisit_from_bytes)
@@ -60,7 +60,7 @@ def write_archives(
         .where("pages > 1")
     )
     planned = join_lookup(keyed, materialize(shared.drop("pages")), ["digest"], "left").selectExpr(
-        "page_id", "make_valid_utf8(string(url)) AS url", "payload", "nullif(response, page_id) AS refers_to"
+        "page_id", "make_valid_utf8(url) AS url", "payload", "nullif(response, page_id) AS refers_to"
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
