@@ -136,6 +136,8 @@ def _block_count(edges: DataFrame, count: int, fewest: int = 1) -> int:
 
 def _partitioned(edges: DataFrame, blocks: int) -> DataFrame:
     """One block per partition. The hash lets even edges between the same two nodes be split."""
+    if blocks == 1:
+        return edges.repartition(1)
     return edges.repartitionByRange(blocks, F.greatest("src", "dst"), F.xxhash64(*edges.columns))
 
 
