@@ -4,6 +4,7 @@ Both solvers gather one small matrix per pass instead of iterating on gradients,
 expression stays in compiled code. Features are SQL expressions that must never be null.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 from kerbline.functions.sql import Sql, double
 from kerbline.operators.materialize import Materialized, materialize
 
+log = logging.getLogger(__name__)
+
 # Just enough to keep the fit defined when features are constant or repeat each other.
 RIDGE = 1e-4
-LOGISTIC_PASSES = 8
+
+# The logistic fit runs until no coefficient moves by more than the tolerance, which takes about ten passes.
+# MLlib also wants a limit; this one only ends a fit that has gone astray, and reaching it is reported.
+TOLERANCE = 1e-6
+RUNAWAY_PASSES = 1000
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Sql], label: Sql) -> Column:
@@ -38,7 +45,7 @@ def fit_probability(rows: DataFrame, features: Sequence[Sql], label: Sql) -> Col
         return F.lit(0.5 if share is None else share)
     weighted = training.rows.withColumn("weight", F.when(F.col("label") == 1, 1 - share).otherwise(share))
     logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=RIDGE, maxIter=LOGISTIC_PASSES
+        family="binomial", weightCol="weight", regParam=RIDGE, tol=TOLERANCE, maxIter=RUNAWAY_PASSES
     )
     return 1 / (1 + F.exp(-_fit(logistic, weighted, features)))
 
@@ -61,5 +68,7 @@ def _training_set(rows: DataFrame, features: Sequence[Sql], label: Sql) -> Mater
 
 def _fit(estimator: GeneralizedLinearRegression, training: DataFrame, features: Sequence[Sql]) -> Column:
     model = estimator.fit(training.withColumn("features", array_to_vector("features")))
+    if model.summary.numIterations >= estimator.getMaxIter():
+        log.warning("the fit did not converge in %d passes", model.summary.numIterations)
     terms = (f"{double(weight)} * double({name})" for weight, name in zip(model.coefficients, features, strict=True))
     return F.expr(" + ".join([double(model.intercept), *terms]))
