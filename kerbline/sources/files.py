@@ -34,6 +34,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        """Delete a file, or a folder with all that it holds."""
+        self._files.delete(self._at(name), True)
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         unfinished = self._at(f"{name}.unfinished")

@@ -1,14 +1,18 @@
 """Parquet tables whose contents are replaced all at once or not at all.
 
 Spark's overwrite mode deletes the old files first, so a failed job loses the table and a merge cannot
-read the table it writes. Here each write goes to a new folder, `table_version=<n>`, and counts only
-once a small marker file has been added to it. Readers take the newest marked version. Nothing is ever
-deleted; `Table.unused_folders` tells a retention job what may go. A table has one writer at a time.
+read the table it writes. Here each write goes to a new folder, `_versions/table_version=<n>`, and counts
+only once a small marker file has been added to it. Readers take the newest marked version; the underscore
+hides the versions from a plain Parquet read, which would add them all up. A table has one writer at a time.
+
+A run deletes the versions that it wrote itself once they are long superseded, so a stream does not pile
+them up. It deletes nothing else: `Table.unused_folders` tells a retention job what earlier runs left.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +23,9 @@ from kerbline.sources.scratch import new_folder
 _VERSION = "table_version"
 _MARKER = "_published.json"
 
+# The newest versions stay whole, for readers that opened them before they were superseded.
+KEPT_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,18 +48,20 @@ class Table:
         self, spark: SparkSession, path: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()
     ):
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.path = path.rstrip("/")
+        self._folder = Folder(spark, f"{self.path}/_versions")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self._own_folders: list[str] = []
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = f"{_VERSION}={number}/{_MARKER}"
-            if self._folder.exists(marker):
-                return Version(**json.loads(self._folder.read_text(marker)))
-        return None
+        return next(self._published(), None)
+
+    def folders(self) -> list[str]:
+        """Paths of the plain Parquet folders that hold the current rows, for other tools to read."""
+        version = self.current()
+        return self._paths(version.folders if version else [])
 
     def holds(self, label: str) -> bool:
         """Whether the current version was written with this label."""
@@ -65,21 +74,25 @@ class Table:
         return [_partition_value(folder) for folder in version.folders] if version else []
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect the result."""
+        """The rows of a version, by default the current one. The next writes do not affect the result."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not version.folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders))
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*self._paths(version.folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if self.current() is None:
-            self.publish(Version(self._next_name(), schema.jsonValue(), folders=[], label=""))
+            self.clear(schema)
+
+    def clear(self, schema: StructType | None = None) -> None:
+        """Publish a version without rows or label."""
+        self.publish(Version(self._next_name(), (schema or StructType()).jsonValue(), folders=[], label=""))
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None, label: str = "") -> DataFrame:
         """Write and publish in one step (see `draft`), and return the table as read back."""
@@ -100,29 +113,48 @@ class Table:
         writer = self._clustered(rows).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        if self.partition_by is None:
-            writer.parquet(f"{self.path}/{name}")
-            folders = [name]
-        else:
-            writer.partitionBy(self.partition_by).parquet(f"{self.path}/{name}")
-            folders = self._partition_folders(name)
-        if partitions is not None and (previous := self.current()):
-            replaced = {str(value) for value in partitions}
-            folders += [folder for folder in previous.folders if _partition_value(folder) not in replaced]
-        return Version(name, rows.schema.jsonValue(), folders, label)
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self._folder.path}/{name}")
+        folders = self._partition_folders(name) if self.partition_by else [name]
+        self._own_folders += dict.fromkeys([*folders, name])
+        version = Version(name, rows.schema.jsonValue(), folders, label)
+        return version if partitions is None else self.replacing_only(version, partitions)
+
+    def replacing_only(self, draft: Version, partitions: Iterable[int]) -> Version:
+        """A draft together with the current partitions other than the given ones."""
+        replaced, previous = {str(value) for value in partitions}, self.current()
+        kept = [folder for folder in previous.folders if _partition_value(folder) not in replaced] if previous else []
+        return Version(draft.name, draft.schema, draft.folders + kept, draft.label)
 
     def publish(self, version: Version) -> None:
-        """Make a draft the current version."""
+        """Make a draft the current version, and delete what this object wrote that no recent version uses."""
         self._folder.create_text(f"{version.name}/{_MARKER}", json.dumps(asdict(version)))
+        used = _used_by(islice(self._published(), KEPT_VERSIONS))
+        for folder in list(self._own_folders):
+            if folder not in used and _number(folder) < _number(version.name):
+                self._folder.remove(folder)
+                self._own_folders.remove(folder)
 
     def unused_folders(self) -> list[str]:
-        """Paths of the versions older than the current one that hold none of its rows."""
+        """Paths of the older versions, and of single partitions in them, that hold none of the current rows."""
         version = self.current()
         if version is None:
             return []
-        used = {folder.partition("/")[0] for folder in version.folders}
-        older = (f"{_VERSION}={n}" for n in sorted(self._numbers()) if n < int(_partition_value(version.name)))
-        return [f"{self.path}/{name}" for name in older if name not in used]
+        used = _used_by([version])
+        older = (f"{_VERSION}={number}" for number in sorted(self._numbers()) if number < _number(version.name))
+        parts = (part for name in older for part in (self._partition_folders(name) if name in used else [name]))
+        return self._paths(part for part in parts if part not in used)
+
+    def _published(self) -> Iterator[Version]:
+        """The published versions, newest first."""
+        for number in sorted(self._numbers(), reverse=True):
+            marker = f"{_VERSION}={number}/{_MARKER}"
+            if self._folder.exists(marker):
+                yield Version(**json.loads(self._folder.read_text(marker)))
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._folder.path}/{folder}" for folder in folders]
 
     def _next_name(self) -> str:
         return f"{_VERSION}={max(self._numbers(), default=0) + 1}"
@@ -131,8 +163,7 @@ class Table:
         return [int(_partition_value(name)) for name in self._folder.children() if name.startswith(_VERSION)]
 
     def _partition_folders(self, version: str) -> list[str]:
-        children = self._folder.children(version)
-        return [f"{version}/{child}" for child in children if child.startswith(f"{self.partition_by}=")]
+        return [f"{version}/{child}" for child in self._folder.children(version) if "=" in child]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring equal cluster keys together in sorted files; rebalancing splits a key that is too large."""
@@ -148,10 +179,24 @@ class Target:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or new_folder(spark)).rstrip("/")
+        self._tables: dict[tuple, Table] = {}
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
-        """The table of that name in this folder."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, cluster_by)
+        """The table of that name in this folder. It is one object for the whole run, and knows what it wrote."""
+        key = name, partition_by, tuple(cluster_by)
+        if key not in self._tables:
+            self._tables[key] = Table(self.spark, f"{self.path}/{name}", partition_by, cluster_by)
+        return self._tables[key]
+
+
+def _used_by(versions: Iterable[Version]) -> set[str]:
+    """The folders of the versions and of their rows, and the version folders that those lie in."""
+    folders = {folder for version in versions for folder in (version.name, *version.folders)}
+    return folders | {folder.partition("/")[0] for folder in folders}
+
+
+def _number(folder: str) -> int:
+    return int(_partition_value(folder.partition("/")[0]))
 
 
 def _partition_value(folder: str) -> str:

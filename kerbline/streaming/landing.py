@@ -25,4 +25,4 @@ def replay(data_dir: str, name: str, target: Target, batches: int) -> DataFrame:
         rows = read_table(target.spark, data_dir, name)
         landing.publish(landing.draft(rows, rows_per_file=math.ceil(rows.count() / batches)))
     files_per_batch = max(1, round(file_count(landing.read()) / batches))
-    return read_landing(target.spark, f"{landing.path}/{landing.current().name}", name, files_per_batch)
+    return read_landing(target.spark, landing.folders()[0], name, files_per_batch)

@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,6 +50,13 @@ def target(spark, tmp_path):
     return Target(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def reported(caplog):
+    """Gives the values of every message that the library has logged with the given words in it."""
+    caplog.set_level(logging.INFO, "kerbline")
+    return lambda words: [entry.args for entry in caplog.records if words in entry.getMessage()]
+
+
 @pytest.fixture(params=["small", "large"])
 def either_scale(request, spark):
     """Run a test as it is, and with limits so low that its few rows take the paths meant for large data."""
