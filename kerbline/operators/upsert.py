@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.sql import Sql
 from kerbline.operators.joins import fits_broadcast, join_lookup
-from kerbline.operators.materialize import Materialized, materialize
-from kerbline.sources.store import Table, Target
-
-_BUCKET = "bucket"
+from kerbline.operators.layers import LAYER, Layers
+from kerbline.operators.materialize import materialize
+from kerbline.sources.store import Table, Target, Version
 
 
 @dataclass(frozen=True)
@@ -31,65 +29,65 @@ class Summary:
 
 
 class KeyedTable:
-    """A table with one row per key, split into buckets of which a merge rewrites only those it touches.
+    """A table with one row per key. A merge writes only its batch; reading settles what supersedes what.
 
     `resolve` reduces any rows to one per key. If it ignores order and repetition, as keeping the latest
-    row does, then so does merging, and a merge that was stopped can simply be run again. `bucket` maps a
-    key to one of a bounded number of whole numbers, and must stay the same for the life of the table.
+    row does, then so does merging, and a merge that was stopped can simply be run again. Batches are
+    stored as `Layers`, whose compaction keeps the superseded rows fewer than the current ones.
     """
 
-    def __init__(
-        self,
-        target: Target,
-        name: str,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
-        bucket: Sql,
-    ):
-        self._table = target.table(name, partition_by=_BUCKET)
+    def __init__(self, target: Target, name: str, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]):
+        self._layers = Layers(target, name, resolve)
         self._keys = keys
         self._resolve = resolve
-        self._bucket = bucket
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with rows that are already one per key, or with none; do nothing if it exists."""
-        if not self.exists():
-            self._table.replace(self._bucketed(rows).hint("rebalance", _BUCKET))
 
     def exists(self) -> bool:
-        """Whether the table has been created or merged into."""
-        return self._table.current() is not None
+        """Whether the table has been filled or merged into."""
+        return self._layers.exists()
 
     def read(self) -> DataFrame:
-        """The current rows. Later merges do not affect the result."""
-        return self._table.read().drop(_BUCKET)
+        """The current rows. The next merge does not affect the result."""
+        return self._resolved(self._layers.table.current())
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """The current rows of a batch's keys."""
+        return self._resolve(self._stored_for(batch))
+
+    def fill(self, rows: DataFrame, summary: Summary | None = None) -> None:
+        """Start the table and its summary afresh with these rows."""
+        draft = self._layers.draft(rows, layer=0)
+        if summary:
+            summary.table.replace(summary.summarise(self._resolved(draft)))
+        self._layers.publish(draft)
 
     def merge(self, batch: DataFrame, summary: Summary | None = None) -> None:
-        """Merge a batch, reading only it and the stored buckets that it touches.
+        """Merge a batch, which is evaluated once. Without a summary, no stored row is read for that.
 
-        The batch is read more than once, so it must give the same rows each time. A summary is refreshed
-        for the groups that the batch's keys enter or leave. It is published first: until the rows are
-        too, a rerun still sees which groups those keys are leaving.
+        A summary is refreshed for the groups that the batch's keys enter or leave. It is published first:
+        until the rows are too, a rerun still sees which groups those keys are leaving.
         """
-        keys = materialize(batch.select(*self._keys).distinct(), buckets=f"collect_set({self._bucket})")
-        touched = keys.metrics["buckets"]
-        is_first = not self.exists()
-        stored = batch.limit(0) if is_first else self._table.read().where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-        draft = self._table.draft(self._merged(stored, batch, keys), partitions=touched)
-        if summary and is_first:
-            summary.table.replace(summary.summarise(self._table.read(draft)))
-        elif summary:
-            replaced = join_lookup(stored, keys, self._keys, "left_semi")
-            summary.refresh(self._table.read(draft), affected=replaced.unionByName(batch))
-        self._table.publish(draft)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self._bucket} AS {_BUCKET}")
-
-    def _merged(self, stored: DataFrame, batch: DataFrame, keys: Materialized) -> DataFrame:
-        """If the batch has few enough keys, the other stored rows are copied without a shuffle."""
-        contested, untouched = stored, stored.limit(0)
-        if fits_broadcast(keys):
-            contested, untouched = (join_lookup(stored, keys, self._keys, how) for how in ("left_semi", "left_anti"))
-        resolved = self._bucketed(self._resolve(contested.unionByName(batch)))
-        return resolved.hint("rebalance", _BUCKET).unionByName(self._bucketed(untouched))
+        top = len(self._layers.sizes())
+        if top == 0:
+            self.fill(batch, summary)
+            return
+        draft = self._layers.draft(batch, top)
+        if summary:
+            written = self._layers.table.read(draft).where(F.col(LAYER) == top).drop(LAYER)
+            summary.refresh(self._resolved(draft), affected=self._stored_for(written).unionByName(written))
+        self._layers.publish(draft)
+
+    def _stored_for(self, batch: DataFrame) -> DataFrame:
+        keys = materialize(batch.select(*self._keys).distinct())
+        return join_lookup(self._layers.read(), keys, self._keys, "left_semi")
+
+    def _resolved(self, version: Version | None) -> DataFrame:
+        """If the upper layers have few enough keys, the other rows of the base are read without a shuffle."""
+        rows = self._layers.table.read(version)
+        if len(version.folders) <= 1:
+            return rows.drop(LAYER)
+        base, upper = (rows.where(test).drop(LAYER) for test in (f"{LAYER} = 0", f"{LAYER} > 0"))
+        keys = materialize(upper.select(*self._keys).distinct())
+        if not fits_broadcast(keys):
+            return self._resolve(rows.drop(LAYER))
+        contested, untouched = (join_lookup(base, keys, self._keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._resolve(contested.unionByName(upper)))

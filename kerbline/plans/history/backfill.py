@@ -1,16 +1,19 @@
 """A raw counts table of all years of the feed, partitioned by the `feed_year` that each pull asked for."""
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.plans.ingest.traffic import as_raw_counts, stops_of, with_fate
 from kerbline.sources.feed import pull_records
 from kerbline.sources.store import Table, Target
 
+log = logging.getLogger(__name__)
+
 # More years per commit use the cluster better; fewer lose less work in a stop.
 YEARS_PER_COMMIT = 4
 
@@ -21,10 +24,18 @@ def yearly_table(target: Target) -> Table:
 
 
 def reload_years(pages: DataFrame, table: Table, years: Collection[int], region: str, loaded_at: datetime) -> None:
-    """Replace the partitions of the given years, and only those, with the region's located records."""
-    pages = pages.where(F.col("year").isin(*years))
+    """Replace the partitions of the given years, and only those, with the region's located records.
+
+    A year for which no complete pull holds a record of the region keeps what it has, with a warning.
+    """
+    pages, observation = pages.where(F.col("year").isin(*years)), Observation()
     records = with_fate(pull_records(pages, stops_of(pages)), region)
-    table.replace(as_raw_counts(records, loaded_at, "year AS feed_year"), partitions=years)
+    watched = records.observe(observation, F.expr("collect_set(IF(fate = 'other_region', NULL, year)) AS years"))
+    draft = table.draft(as_raw_counts(watched, loaded_at, "year AS feed_year"))
+    delivered = observation.get["years"] if years else []
+    if failed := sorted(set(years) - set(delivered)):
+        log.warning("the feed has no records of region %r for %s; kept what %s holds", region, failed, table.path)
+    table.publish(table.replacing_only(draft, delivered))
 
 
 def backfill(

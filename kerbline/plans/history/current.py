@@ -1,12 +1,15 @@
 """Stored tables of current counts and roads that are kept up to date by merging batches into them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import join_lookup
 from kerbline.operators.latest import latest_rows
+from kerbline.operators.materialize import materialize
 from kerbline.operators.upsert import KeyedTable, Summary
 from kerbline.plans.warehouse import marts
 from kerbline.plans.warehouse.models import TRAFFIC_MART
@@ -14,19 +17,15 @@ from kerbline.plans.warehouse.staging import COUNT_KEY, ROAD_KEY, located_counts
 from kerbline.schemas import RAW_ROADS
 from kerbline.sources.store import Target
 
-# Counts are loaded a year at a time, so a load rewrites one bucket. Road ids have no such order.
-YEAR_BUCKET = "pmod(coalesce(year, 0), 16)"
-ROAD_BUCKET = "pmod(xxhash64(road_id), 8)"
-
 
 def latest_counts_table(target: Target, name: str) -> KeyedTable:
     """The latest row per count point and year among all batches merged so far."""
-    return KeyedTable(target, name, COUNT_KEY, partial(latest_rows, keys=COUNT_KEY), YEAR_BUCKET)
+    return KeyedTable(target, name, COUNT_KEY, partial(latest_rows, keys=COUNT_KEY))
 
 
 def latest_roads_table(target: Target, name: str) -> KeyedTable:
     """The latest row per road among all batches merged so far."""
-    return KeyedTable(target, name, ROAD_KEY, partial(latest_rows, keys=ROAD_KEY), ROAD_BUCKET)
+    return KeyedTable(target, name, ROAD_KEY, partial(latest_rows, keys=ROAD_KEY))
 
 
 def merge_roads(target: Target, raw_batch: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def merge_roads(target: Target, raw_batch: DataFrame) -> DataFrame:
 
     Batches may come in any order and more than once. Returns the table after the merge.
     """
-    table = KeyedTable(target, "current_roads", ROAD_KEY, _latest_with_first_load, ROAD_BUCKET)
+    table = KeyedTable(target, "current_roads", ROAD_KEY, _latest_with_first_load)
     accepted = mapped_roads(raw_batch).dropna(subset=ROAD_KEY)
     table.merge(accepted.withColumn("first_loaded_at", F.col("loaded_at")))
     return table.read()
@@ -55,7 +54,8 @@ def _keyed_counts(raw: DataFrame) -> DataFrame:
 def current_counts_table(target: Target, raw: DataFrame) -> KeyedTable:
     """The stored table of staged counts that have a whole key; the first run fills it from the raw table."""
     table = latest_counts_table(target, "current_counts")
-    table.create(_keyed_counts(raw))
+    if not table.exists():
+        table.fill(_keyed_counts(raw))
     return table
 
 
@@ -65,24 +65,53 @@ def upsert_counts(table: KeyedTable, raw_batch: DataFrame) -> DataFrame:
     A stored row is replaced, as a whole, only by one from a later load. Returns the table after the
     merge, with the `outcome` for each row: 'inserted', 'updated' or 'kept'.
     """
-    staged, before = _keyed_counts(raw_batch), table.read().selectExpr(*COUNT_KEY, "loaded_at AS stored_at")
-    with_stored_time = staged.join(before, list(COUNT_KEY), "left")
-    table.merge(with_stored_time.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at"))
-    outcome = "CASE WHEN stored_at IS NULL THEN 'inserted' WHEN loaded_at > stored_at THEN 'updated' ELSE 'kept' END"
-    return table.read().join(before, list(COUNT_KEY), "left").withColumn("outcome", F.expr(outcome)).drop("stored_at")
+    staged = materialize(_keyed_counts(raw_batch)).rows
+    stored = table.look_up(staged).selectExpr(*COUNT_KEY, "loaded_at AS stored_at", "'updated' AS outcome")
+    newer = staged.join(stored, list(COUNT_KEY), "left").where("outcome IS NULL OR loaded_at > stored_at")
+    outcomes = materialize(newer.select(*COUNT_KEY, "outcome").fillna({"outcome": "inserted"}))
+    table.merge(join_lookup(staged, outcomes, COUNT_KEY, "left_semi"))
+    return join_lookup(table.read(), outcomes, COUNT_KEY, "left").fillna({"outcome": "kept"})
 
 
-def apply_to_traffic_mart(target: Target, raw_batch: DataFrame, centroids: DataFrame) -> DataFrame:
+def apply_to_traffic_mart(
+    target: Target, raw_batch: DataFrame, centroids: DataFrame, afresh: bool = False
+) -> DataFrame:
     """Update the stored traffic mart for the groups that raw counts enter or leave, and return it.
 
-    The mart covers exactly the batches applied to this target, so the first should be the whole raw table.
+    The mart covers exactly the batches applied to this target since the last one that started it `afresh`.
     """
-    mart = TRAFFIC_MART.table(target)
+    mart, counts = TRAFFIC_MART.table(target), latest_counts_table(target, "mart_counts")
     summary = Summary(mart, marts.TRAFFIC_GROUP, partial(marts.traffic_summary, centroids=centroids))
-    latest_counts_table(target, "mart_counts").merge(located_counts(raw_batch).drop("geometry"), summary)
+    (counts.fill if afresh else counts.merge)(located_counts(raw_batch).drop("geometry"), summary)
     return mart.read()
 
 
+def refresh_traffic_mart(
+    target: Target, raw: DataFrame, centroids: DataFrame, since: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Apply the raw counts loaded from `since` on to the stored mart; returns it without and with them.
+
+    A copy of both is kept, labelled with the loads that it covers. The earlier loads are staged only if
+    neither copy covers exactly them, so not when a run is repeated or goes on where the last one ended.
+    """
+    before, after = (target.table(f"traffic_mart_{side}_refresh") for side in ("before", "after"))
+    is_new = F.col("loaded_at") >= F.lit(since)
+    history = _loads(raw.where(~is_new))
+    if after.holds(history):
+        before.replace(after.read(), label=history)
+    elif not before.holds(history):
+        before.clear()
+        after.clear()
+        before.replace(apply_to_traffic_mart(target, raw.where(~is_new), centroids, afresh=True), label=history)
+    return before.read(), after.replace(apply_to_traffic_mart(target, raw.where(is_new), centroids), label=_loads(raw))
+
+
+def _loads(raw: DataFrame) -> str:
+    """A label that changes whenever a load is added or removed or gains rows. Only the load times are read."""
+    loads = raw.groupBy("loaded_at").count()
+    return "{} loads, checksum {}".format(*loads.selectExpr("count(*)", "bit_xor(xxhash64(loaded_at, count))").first())
+
+
 def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key its `old` and `new` row as structs, and whether it was added, removed, changed or the same."""
     row = F.struct(*(name for name in old.columns if name not in keys))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.plans.history import backfill, current, versions
-from kerbline.plans.ingest.queries import ingest_traffic_counts
+from kerbline.plans.ingest.traffic import load_traffic_counts
 from kerbline.plans.warehouse.marts import DENSITY_GROUP, TRAFFIC_GROUP
 from kerbline.region import CURRENT_YEAR, LOAD_TIME, REGION_NAME
 from kerbline.sources.store import Target
@@ -21,14 +21,15 @@ def traffic_backfill_years(
     target: str | None = None,
     region: str = REGION_NAME,
     loaded_at: datetime = LOAD_TIME,
+    reload_year: int | None = None,
 ) -> DataFrame:
-    """Load every landed year that is not stored yet, then reload the latest, which is still being revised.
+    """Load every landed year that is not stored yet, then reload one; by default the latest, still under revision.
 
     Returns totals per feed year and local authority, read back from the table.
     """
     pages, table = read_table(spark, data_dir, "traffic_pages"), backfill.yearly_table(Target(spark, target))
     landed = backfill.backfill(pages, table, region, loaded_at)
-    backfill.reload_years(pages, table, landed[-1:], region, loaded_at)
+    backfill.reload_years(pages, table, landed[-1:] if reload_year is None else [reload_year], region, loaded_at)
     return (
         table.read()
         .groupBy("feed_year", "local_authority_name")
@@ -52,8 +53,9 @@ def traffic_counts_upsert(
     """Store the current counts of the raw table, merge a new load of the feed, and say what each row did."""
     tables = Target(spark, target)
     table = current.current_counts_table(tables, read_table(spark, data_dir, "traffic_counts_clean"))
-    load = ingest_traffic_counts(spark, data_dir, tables.path, year, region, loaded_at)
-    return current.upsert_counts(table, load).select(
+    load = tables.table("upserted_load")
+    load_traffic_counts(read_table(spark, data_dir, "traffic_pages"), load, year, region, loaded_at)
+    return current.upsert_counts(table, load.read()).select(
         "count_point_id", "year", "outcome", "borough", "all_motor_vehicles", "pedal_cycles", "loaded_at"
     )
 
@@ -62,10 +64,8 @@ def traffic_mart_incremental_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = LAST_MART_BUILD
 ) -> DataFrame:
     """Store the traffic mart as of `since`, apply the later loads to it, and report each group's change."""
-    tables, centroids = Target(spark, target), read_table(spark, data_dir, "borough_centroids")
-    raw, is_new = read_table(spark, data_dir, "traffic_counts_clean"), F.col("loaded_at") >= F.lit(since)
-    old = current.apply_to_traffic_mart(tables, raw.where(~is_new), centroids)
-    new = current.apply_to_traffic_mart(tables, raw.where(is_new), centroids)
+    raw, centroids = (read_table(spark, data_dir, name) for name in ("traffic_counts_clean", "borough_centroids"))
+    old, new = current.refresh_traffic_mart(Target(spark, target), raw, centroids, since)
     return current.compare_versions(old, new, TRAFFIC_GROUP).selectExpr(
         *TRAFFIC_GROUP,
         "outcome",

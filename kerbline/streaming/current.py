@@ -48,8 +48,6 @@ def _merging(
     summary: Summary | None,
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    nothing = target.spark.createDataFrame([], rows.schema).limit(0)
-    table.create(nothing)
-    if summary:
-        summary.table.create(summary.summarise(nothing).schema)
+    if not table.exists():
+        table.fill(target.spark.createDataFrame([], rows.schema).limit(0), summary)
     return StreamJob(name, target, rows.writeStream.foreachBatch(lambda batch, _: table.merge(batch, summary)), read)

@@ -1,11 +1,21 @@
 """Merges and incremental refreshes, including runs that stop midway."""
 
+import math
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from kerbline.plans.history import backfill, current, versions
+from kerbline.operators.upsert import KeyedTable
+from kerbline.plans.dashboard.queries import dashboard_kpis
+from kerbline.plans.history import backfill, current, queries, versions
 from kerbline.plans.warehouse.models import TRAFFIC_MART
 from kerbline.plans.warehouse.staging import stage_counts
-from tests.support import assert_same_rows, count, day, frame, page, record, road, stop_before_publishing
+from tests.support import assert_same_rows, count, day, frame, page, record, road, stop_before_publishing, write_tables
+
+
+def rows_on_disk(target):
+    return sum(pq.read_metadata(path).num_rows for path in Path(target.path).rglob("*.parquet"))
 
 
 def test_road_batches_may_come_late_twice_or_after_a_stop(spark, target, either_scale):
@@ -41,8 +51,55 @@ def test_an_upsert_replaces_whole_rows_from_later_loads_only(spark, target):
             merged.select("count_point_id", "year", "all_motor_vehicles", "outcome"),
             [(*row, outcome) for row, outcome in zip(rows, outcomes, strict=True)],
         )
-    untouched_files = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert len(untouched_files) == 1
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+
+
+def test_a_merge_writes_only_its_batch(spark, target):
+    current.merge_roads(target, frame(spark, "roads_clean", [road(str(number)) for number in range(20_000)]))
+    moved = [road(str(number), "Moved", loaded_at=day(2)) for number in range(0, 20_000, 500)]
+    merged = current.merge_roads(target, frame(spark, "roads_clean", moved * 2))
+    assert rows_on_disk(target) == 20_040
+    assert_same_rows(merged.groupBy("borough").count(), [("Aldermoth", 19_960), ("Moved", 40)])
+
+
+def test_many_merges_are_compacted_and_take_bounded_space(spark, target):
+    current.merge_roads(target, frame(spark, "roads_clean", [road(str(number)) for number in range(40)]))
+    stored = []
+    for load in range(2, 14):
+        batch = [road(str(number), str(load), loaded_at=day(load)) for number in range(load % 4, 40, 4)]
+        merged = current.merge_roads(target, frame(spark, "roads_clean", batch))
+        assert len(target.table("current_roads").partitions()) <= 1 + math.log2(40 / 10)
+        stored.append(rows_on_disk(target))
+    # Every four loads replace all roads, and take no more room than the four before.
+    assert stored[-4:] == stored[-8:-4]
+    assert_same_rows(merged.groupBy("borough").count(), [(str(load), 10) for load in range(10, 14)])
+
+
+def test_an_upsert_into_the_data_folder_leaves_the_raw_history_visible(spark, tmp_path):
+    raw, pages = [count(1, 2023), count(1, 2024)], [page(1, 1, [record()], last_page=1)]
+    data_dir = write_tables(tmp_path, traffic_counts_clean=raw, traffic_pages=pages)
+    for outcome in ("inserted", "kept"):
+        merged = queries.traffic_counts_upsert(spark, data_dir, target=data_dir)
+        assert_same_rows(merged.select("year", "outcome"), [(2023, "kept"), (2024, "kept"), (2025, outcome)])
+    assert_same_rows(dashboard_kpis(spark, data_dir).select("year"), [(2023,), (2024,)])
+
+
+def test_an_incremental_refresh_can_be_repeated_continued_and_turned_back(spark, target, tmp_path, monkeypatch):
+    loads = [count(1, borough="A"), count(1, borough="B", loaded_at=day(2)), count(2, borough="B", loaded_at=day(3))]
+    fill, fills = KeyedTable.fill, []
+    monkeypatch.setattr(KeyedTable, "fill", lambda *arguments: fills.append(fill(*arguments)))
+
+    def refreshed(landed, since):
+        data_dir = write_tables(tmp_path / "data", traffic_counts_clean=loads[:landed])
+        changes = queries.traffic_mart_incremental_refresh(spark, data_dir, target.path, since)
+        return changes.select("borough", "outcome")
+
+    for _ in range(2):
+        assert_same_rows(refreshed(2, day(2)), [("A", "removed"), ("B", "added")])
+    assert_same_rows(refreshed(3, day(3)), [("B", "changed")])
+    assert len(fills) == 1
+    assert_same_rows(refreshed(3, day(2)), [("A", "removed"), ("B", "added")])
+    assert_same_rows(TRAFFIC_MART.table(target).read().select("borough", "count_points"), [("B", 2)])
 
 
 @pytest.mark.parametrize("stopped_at", ["mart_borough_traffic_summary", "mart_counts"])
@@ -82,6 +139,18 @@ def test_a_backfill_resumes_and_a_reload_touches_one_year(spark, target):
     assert_same_rows(table.read().select("feed_year", "loaded_at"), [(2023, day(3)), (2024, day(2))])
 
 
+def test_a_reload_without_records_keeps_the_stored_year(spark, target, tmp_path, reported):
+    def stored(pages, **options):
+        data_dir = write_tables(tmp_path / "data", traffic_pages=pages)
+        return queries.traffic_backfill_years(spark, data_dir, target.path, **options).select("feed_year", "records")
+
+    stored([page(year, 1, [record()], year=year, last_page=1) for year in (2024, 2025)])
+    later = [page(1, 1, [record(1), record(2)], year=2024, last_page=1), page(2, 1, status=503)]
+    assert_same_rows(stored(later), [(2024, 1), (2025, 1)])
+    assert [years for _, years, _ in reported("has no records")] == [[2025]]
+    assert_same_rows(stored(later, reload_year=2024), [(2024, 2), (2025, 1)])
+
+
 def test_a_return_to_earlier_values_is_a_new_version(spark):
     boroughs = ["A", "A", None, None, "A"]
     raw = frame(spark, "roads_clean", [road("r", name, loaded_at=day(n)) for n, name in enumerate(boroughs, 1)] * 2)
