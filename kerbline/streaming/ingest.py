@@ -1,59 +1,45 @@
 """The two ingests as streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.operators.joins import join_on
-from kerbline.operators.materialize import materialize
+from kerbline.operators.layers import Layers
+from kerbline.operators.materialize import Materialized, materialize
 from kerbline.operators.polygon_joins import join_within
 from kerbline.operators.shapes import with_grid_shape
 from kerbline.plans.ingest.boundaries import BOROUGH_LABELS
 from kerbline.plans.ingest.roads import road_attributes
 from kerbline.plans.ingest.traffic import typed_fields, with_fate
-from kerbline.schemas import FEED_RECORD, ddl
 from kerbline.sources import feed
-from kerbline.sources.store import Table, Target
-from kerbline.streaming.job import StreamJob
-
-_RELEASED_SCHEMA = f"pull_id bigint, page int, record_no int, {ddl(FEED_RECORD)}, batch bigint"
+from kerbline.sources.store import Target
+from kerbline.streaming.job import STATE_ON_DISK, StreamJob
 
 
 def feed_records(pages: DataFrame, region: str, target: Target) -> StreamJob:
     """Append the region's located records of each pull, in the batch that makes the pull complete.
 
     Pages wait in a table, not in per-pull state, because one pull can be larger than an executor's memory.
-    Each batch owns one partition of that table and of the output, so a replayed batch replaces its own work.
+    Once a pull is complete or has met a bad page, it is settled: its pages leave, and only its key stays to
+    turn late ones away. Each table notes the last batch that it took, so a replayed batch adds nothing.
     """
-    held = target.table("held_pages", partition_by="batch")
-    released = target.table("released_records", partition_by="batch")
-    released.create(target.spark.createDataFrame([], _RELEASED_SCHEMA).schema)
+    held, released, settled = (Layers(target, name) for name in ("held_pages", "released_records", "settled_pulls"))
+
+    def settle(waiting: DataFrame, number: int) -> Materialized:
+        stops = materialize(feed.pull_stops(waiting).where("stop_reason != 'missing_page'"))
+        records = with_fate(feed.pull_records(waiting, stops), region).where("fate = 'loaded'")
+        released.append(records.selectExpr("pull_id", "page", "record_no", *typed_fields()), number)
+        settled.append(stops.rows.select(*feed.PULL), number)
+        return stops
 
     def take(batch: DataFrame, number: int) -> None:
-        batch_number = F.lit(number).cast("bigint")
-        held.replace(feed.with_verdict(batch).withColumn("batch", batch_number), partitions=[number])
-        records = with_fate(_newly_complete_records(held, number), region).where("fate = 'loaded'")
-        typed = records.selectExpr("pull_id", "page", "record_no", *typed_fields())
-        released.replace(typed.withColumn("batch", batch_number), partitions=[number])
+        held.append(feed.with_verdict(join_on(batch, settled.read(), feed.PULL, "left_anti")), number)
+        held.remove(settle(held.read(), number), feed.PULL)
 
+    if not settled.exists():
+        settle(feed.with_verdict(target.spark.createDataFrame([], pages.schema).limit(0)), number=-1)
     return StreamJob("feed_records", target, pages.writeStream.foreachBatch(take), released.read)
 
 
-def _newly_complete_records(held: Table, batch: int) -> DataFrame:
-    """The records of the pulls that lacked a page until this batch.
-
-    Of the earlier pages only the verdicts are scanned, and the bodies only back to the first batch that
-    brought a page of such a pull.
-    """
-    pages = held.read()
-    touched = pages.where(F.col("batch") == batch).select(*feed.PULL).distinct()
-    verdicts = join_on(pages.select(*feed.PAGE, "stop_reason", "batch"), touched, feed.PULL, "left_semi")
-    verdicts = materialize(verdicts, first_batch="coalesce(min(batch), 0)")
-    before = feed.pull_stops(verdicts.rows.where(F.col("batch") < batch)).where("complete")
-    completed = feed.pull_stops(verdicts.rows).where("complete").join(before, list(feed.PULL), "left_anti")
-    recent = pages.where(F.col("batch") >= verdicts.metrics["first_batch"])
-    return feed.pull_records(recent.select(*feed.PAGE, "status", "body"), materialize(completed))
-
-
 def borough_assignment(layer: DataFrame, boroughs: DataFrame, target: Target) -> StreamJob:
     """Append each link, the first time it is delivered, with every borough that wholly contains it."""
     links = with_grid_shape(road_attributes(layer).dropDuplicates(["road_id"]))
@@ -61,4 +47,4 @@ def borough_assignment(layer: DataFrame, boroughs: DataFrame, target: Target) ->
     path = f"{target.path}/assigned_links"
     writer = assigned.writeStream.format("parquet").option("path", path)
     reader = target.spark.read.schema(assigned.schema)
-    return StreamJob("borough_assignment", target, writer, lambda: reader.parquet(path))
+    return StreamJob("borough_assignment", target, writer, lambda: reader.parquet(path), STATE_ON_DISK)

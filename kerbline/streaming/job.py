@@ -1,27 +1,47 @@
 """A streaming job together with the table that it keeps."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.sources.store import Target
 
+# For jobs that remember every key they have seen, which would outgrow the heap that Spark uses by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A configured sink, and a function that reads what it has stored so far."""
+    """A configured sink, and a function that reads what it has stored so far.
+
+    `settings` hold for this job alone, and only where the session does not set them itself.
+    """
 
     name: str
     target: Target
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the progress kept in the target, with a `DataStreamWriter.trigger`."""
-        progress = f"{self.target.path}/progress/{self.name}"
-        return self.writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        progress, session = f"{self.target.path}/progress/{self.name}", self.target.spark.conf
+        # A stream works on a copy of the session's settings, taken when it starts.
+        unset = [key for key in self.settings if session.get(key, None) is None]
+        try:
+            for key in unset:
+                session.set(key, self.settings[key])
+            return self.writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                session.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, stop, and return the table."""

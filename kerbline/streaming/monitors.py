@@ -1,11 +1,13 @@
 """Live counters on what arrives. They have a row per day or quarter hour, so each batch stores them all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import utc_date
 from kerbline.sources.store import Target
-from kerbline.streaming.job import StreamJob
+from kerbline.streaming.job import STATE_ON_DISK, StreamJob
 
 COUNT_FAULTS = {
     "null_ids": "count_point_id IS NULL",
@@ -38,7 +40,7 @@ def feed_health(pages: DataFrame, target: Target) -> StreamJob:
             F.expr("count_if(status != 200) AS failed_pages"),
         )
     )
-    return _publishing("feed_health", windows, target)
+    return replace(_publishing("feed_health", windows, target), settings=STATE_ON_DISK)
 
 
 def _publishing(name: str, aggregate: DataFrame, target: Target) -> StreamJob:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.streaming import current, ingest, monitors
+from kerbline.streaming.job import STATE_ON_DISK
 from kerbline.streaming.landing import read_landing, replay
 from tests.support import (
     arrow_table,
@@ -28,7 +29,7 @@ class Landing:
     """A folder in which each delivery is one file, and so one batch."""
 
     def __init__(self, spark, folder, name):
-        self.spark, self.folder, self.name = spark, folder / "landing", name
+        self.spark, self.folder, self.name = spark, folder / name, name
         self.folder.mkdir()
 
     def deliver(self, *rows):
@@ -70,6 +71,52 @@ def test_records_are_released_once_when_their_pull_is_complete(spark, tmp_path,
     assert_same_rows(released(), [(1, 1, 1, 11), (1, 2, 2, 12), (3, 1, 1, 31)])
 
 
+@pytest.mark.parametrize(("stopped_at", "after"), [("settled_pulls", 0), ("held_pages", 1)])
+def test_settled_pulls_leave_the_held_pages_and_turn_late_ones_away(spark, tmp_path, target, stopped_at, after):
+    landing = Landing(spark, tmp_path, "traffic_pages")
+
+    def catch_up():
+        released = ingest.feed_records(landing.stream(), "capital", target).catch_up()
+        assert_same_rows(target.table("held_pages").read().select("pull_id", "page"), waiting)
+        return released.select("count_point_id")
+
+    first, failed = page(1, 1, [record(11)]), page(2, 1, status=503)
+    landing.deliver(first, failed, page(3, 2, [record(32)]))
+    waiting = [(1, 1), (3, 2)]
+    assert_same_rows(catch_up(), [])
+
+    last, waiting = page(1, 2, [record(12)], last_page=2), [(3, 2)]
+    landing.deliver(last)
+    with stop_before_publishing(stopped_at, after):
+        catch_up()
+    landing.deliver(first, last, failed)
+    assert_same_rows(catch_up(), [(11,), (12,)])
+
+
+def test_a_long_stream_keeps_few_folders(spark, tmp_path, target):
+    landing = Landing(spark, tmp_path, "traffic_pages")
+    for pull in range(9):
+        landing.deliver(page(pull, 1, [record(pull)], last_page=1))
+    released = ingest.feed_records(landing.stream(), "capital", target).catch_up()
+    assert_same_rows(released.select("count_point_id"), zip(range(9)))
+    for name in ("held_pages", "released_records", "settled_pulls"):
+        assert len(target.table(name).folders()) <= 2
+        assert len(target.table(name).unused_folders()) <= 6
+
+
+def test_streams_that_remember_every_key_keep_them_off_the_heap(spark, tmp_path, target):
+    boroughs = shapes(spark, [f"POLYGON ({square(0, 0, 9)})"]).selectExpr("1L AS boundary_id", "'A' AS borough", "*")
+    pages, links = Landing(spark, tmp_path, "traffic_pages"), Landing(spark, tmp_path, "road_link")
+    for _ in range(2):
+        pages.deliver(page(1, 1))
+        links.deliver({"id": "a"})
+        jobs = monitors.feed_health(pages.stream(), target), ingest.borough_assignment(links.stream(), boroughs, target)
+        for query in [job.start(availableNow=True) for job in jobs]:
+            query.awaitTermination()
+            assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
 def test_a_late_older_count_changes_nothing(spark, tmp_path, target):
     landing = Landing(spark, tmp_path, "traffic_counts_clean")
     landing.deliver(count(1, flow=20, loaded_at=day(2)), count(None, None, flow=1))
