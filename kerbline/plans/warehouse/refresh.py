@@ -22,10 +22,12 @@ def refresh(
     """Run both ingests side by side and, if both succeed, the models; returns all relations by name.
 
     A failed task is tried once more. Every table is labelled with the parameters of the run that wrote
-    it, so the same call after a stop does only what is unfinished.
+    it and with the last run that finished before. So the same call after a stop does only what is
+    unfinished, while after a finished run it loads everything anew.
     """
-    spark = target.spark
-    label = f"{loaded_at.isoformat()} {year} {region} {box.label} {edition}"
+    spark, finished_runs = target.spark, target.table("finished_refreshes")
+    last_finished = version.name if (version := finished_runs.current()) else "none"
+    label = f"{loaded_at.isoformat()} {year} {region} {box.label} {edition} after {last_finished}"
     raw = {name: target.table(name) for name in ("traffic_counts_clean", "roads_clean")}
 
     def ingest_counts() -> None:
@@ -45,4 +47,6 @@ def refresh(
     raise_failures(failures)
     # Marts are labelled with the raw versions they were built from, so a reloaded table rebuilds them.
     sources = " ".join(f"{name}/{table.current().name}" for name, table in raw.items())
-    return {name: read(name) for name in raw} | models.build(read, target, sources, ATTEMPTS)
+    built = models.build(read, target, sources, ATTEMPTS)
+    finished_runs.clear()
+    return {name: read(name) for name in raw} | built
