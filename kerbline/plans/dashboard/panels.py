@@ -30,9 +30,9 @@ DENSITY_CLASSES = {"motorway": "Motorway", "a_road": "A Road", "b_road": "B Road
 PAGE_SIZE = 10
 
 
-def select_borough(rows: DataFrame, borough: str) -> DataFrame:
-    """The rows of one borough, spelt exactly so."""
-    return rows.where(F.col("borough") == borough)
+def select_borough(rows: DataFrame, borough: str | None) -> DataFrame:
+    """The rows of one borough, spelt exactly so; all rows if none is selected."""
+    return rows if borough is None else rows.where(F.col("borough") == borough)
 
 
 def cards(mart: DataFrame) -> DataFrame:
@@ -60,10 +60,16 @@ def top_boroughs(mart: DataFrame, places: int) -> DataFrame:
 
 
 def ranking_page(mart: DataFrame, year: int, sort_by: str, direction: str, page: int) -> DataFrame:
-    """One page of one year's borough table, sorted 'asc' or 'desc'. Nulls come last in both directions."""
-    order = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}[direction](sort_by)
-    ranked = mart.where(F.col("year") == year).orderBy(order, "borough").select("borough", *RANKING_MEASURES)
-    return ranked.offset((page - 1) * PAGE_SIZE).limit(PAGE_SIZE)
+    """One page, from 1, of a year's borough table sorted 'asc' or 'desc', with each row's `position`.
+
+    Nulls come last in both directions, and a page after the last is empty.
+    """
+    orders = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
+    if sort_by not in RANKING_MEASURES or direction not in orders or page < 1:
+        raise ValueError(f"expected a page from 1, a direction among {tuple(orders)} and one of {RANKING_MEASURES}")
+    position = _position(orders[direction](sort_by), "year").alias("position")
+    ranked = mart.where(F.col("year") == year).select(position, "borough", *RANKING_MEASURES)
+    return ranked.where(F.col("position").between((page - 1) * PAGE_SIZE + 1, page * PAGE_SIZE))
 
 
 def all_rankings(mart: DataFrame) -> DataFrame:

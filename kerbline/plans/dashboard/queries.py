@@ -1,32 +1,51 @@
-"""The dashboard's panels, computed from the raw tables. To use a stored mart, pass it to `panels`."""
+"""The dashboard's panels.
+
+Given a `target`, the traffic panels read the mart that was built there; otherwise they compute it from the
+raw table. Given a `borough`, they show only that one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.dashboard import panels
 from kerbline.plans.warehouse.marts import read_traffic_totals
+from kerbline.plans.warehouse.models import TRAFFIC_MART
 from kerbline.plans.warehouse.staging import read_counts, read_roads
 from kerbline.region import CURRENT_YEAR, DEFAULT_BOROUGH
+from kerbline.sources.store import Target
 from kerbline.sources.tables import read_table
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region-wide cards of every year: motor vehicles, cycles, buses, count points and cycle share."""
-    return panels.cards(read_traffic_totals(spark, data_dir))
+def _mart(spark: SparkSession, data_dir: str, target: str | None, borough: str | None = None) -> DataFrame:
+    rows = TRAFFIC_MART.table(Target(spark, target)).read() if target else read_traffic_totals(spark, data_dir)
+    return panels.select_borough(rows, borough)
+
+
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, borough: str | None = None, target: str | None = None
+) -> DataFrame:
+    """The cards of every year: motor vehicles, cycles, buses, count points and cycle share."""
+    return panels.cards(_mart(spark, data_dir, target, borough))
 
 
-def dashboard_top_boroughs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def dashboard_top_boroughs(
+    spark: SparkSession, data_dir: str, places: int = 10, borough: str | None = None, target: str | None = None
+) -> DataFrame:
     """The busiest boroughs of every year."""
-    return panels.top_boroughs(read_traffic_totals(spark, data_dir), places)
+    return panels.top_boroughs(_mart(spark, data_dir, target, borough), places)
 
 
-def dashboard_vehicle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vehicle types make up the region's traffic in every year."""
-    return panels.vehicle_mix(read_traffic_totals(spark, data_dir))
+def dashboard_vehicle_mix(
+    spark: SparkSession, data_dir: str, borough: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Which vehicle types make up the traffic in every year."""
+    return panels.vehicle_mix(_mart(spark, data_dir, target, borough))
 
 
-def dashboard_ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_ranking_table(
+    spark: SparkSession, data_dir: str, borough: str | None = None, target: str | None = None
+) -> DataFrame:
     """The borough table of every year, ranked and paged for each sortable column and both directions."""
-    return panels.all_rankings(read_traffic_totals(spark, data_dir))
+    return panels.all_rankings(_mart(spark, data_dir, target, borough))
 
 
 def dashboard_ranking_page(
@@ -36,19 +55,23 @@ def dashboard_ranking_page(
     sort_by: str = "total_motor_vehicles",
     direction: str = "desc",
     page: int = 1,
+    borough: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """One page of one year's borough table, for a dashboard that asks page by page."""
-    return panels.ranking_page(read_traffic_totals(spark, data_dir), year, sort_by, direction, page)
+    return panels.ranking_page(_mart(spark, data_dir, target, borough), year, sort_by, direction, page)
 
 
-def dashboard_borough_filter(spark: SparkSession, data_dir: str, borough: str = DEFAULT_BOROUGH) -> DataFrame:
+def dashboard_borough_filter(
+    spark: SparkSession, data_dir: str, borough: str = DEFAULT_BOROUGH, target: str | None = None
+) -> DataFrame:
     """The cards and vehicle mix of the selected borough in every year."""
-    return panels.borough_overview(read_traffic_totals(spark, data_dir), borough)
+    return panels.borough_overview(_mart(spark, data_dir, target), borough)
 
 
-def dashboard_vehicle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_vehicle_filter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The boroughs ranked for each vehicle type, with their share of that type's traffic."""
-    return panels.vehicle_rankings(read_traffic_totals(spark, data_dir))
+    return panels.vehicle_rankings(_mart(spark, data_dir, target))
 
 
 def dashboard_road_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.assertions import Assertion
 from kerbline.operators.columns import union_all
+from kerbline.operators.materialize import materialize
 from kerbline.plans.warehouse import marts, staging
 from kerbline.plans.warehouse.tasks import raise_failures, run_side_by_side
 from kerbline.sources.store import Table, Target
@@ -22,11 +23,12 @@ Reader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class View:
-    """A staging view over one raw table."""
+    """A staging view over one raw table. `figures` are those of its columns that the marts read."""
 
     name: str
     source: str
     stage: Callable[[DataFrame], DataFrame]
+    figures: Sequence[str]
 
     def publish(self, read: Reader) -> DataFrame:
         """Register the view in the session under its name, and return its rows."""
@@ -34,6 +36,10 @@ class View:
         rows.createOrReplaceTempView(self.name)
         return rows
 
+    def publish_figures(self, read: Reader) -> DataFrame:
+        """Register the view, and return its `figures`, computed once for all that a run builds on them."""
+        return materialize(self.publish(read).select(*self.figures)).rows
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -55,8 +61,11 @@ class Mart:
         return target.table(self.name, self.partition_by, self.cluster_by)
 
 
-STAGED_COUNTS = View("stg_traffic_counts", "traffic_counts_clean", staging.stage_counts)
-STAGED_ROADS = View("stg_roads", "roads_clean", staging.stage_roads)
+COUNT_FIGURES = (*marts.TRAFFIC_GROUP, *marts.TOTALS.values())
+ROAD_FIGURES = (*marts.DENSITY_GROUP, "length_m", "is_zero_length", "latitude", "longitude", "loaded_at")
+
+STAGED_COUNTS = View("stg_traffic_counts", "traffic_counts_clean", staging.stage_counts, COUNT_FIGURES)
+STAGED_ROADS = View("stg_roads", "roads_clean", staging.stage_roads, ROAD_FIGURES)
 VIEWS = (STAGED_COUNTS, STAGED_ROADS)
 
 TRAFFIC_MART = Mart("mart_borough_traffic_summary", STAGED_COUNTS, ["borough_centroids"], marts.traffic_summary)
@@ -98,21 +107,33 @@ CONTROL_COLUMNS = {
 }
 
 
-def derive_relations(read: Reader) -> dict[str, DataFrame]:
-    """Both raw tables, both views and all marts by name, computed on demand and not stored."""
+def tested_relations(spark: SparkSession, read: Reader, built: Target | None = None) -> dict[str, DataFrame]:
+    """Both raw tables, both views and all marts by name, with the columns that the `ASSERTIONS` test.
+
+    Each view is staged once. The marts are those stored in `built`, or else are derived from the views.
+    """
     raw = {view.source: read(view.source) for view in VIEWS}
-    staged = {view.name: view.stage(raw[view.source]) for view in VIEWS}
+
+    def stage(view: View) -> DataFrame:
+        # Of the long geometry text, the tests ask only whether there is any.
+        rows = view.stage(raw[view.source]).withColumn("geog", F.substring("geog", 1, 1))
+        return materialize(rows.select(*dict.fromkeys([*NOT_NULL_COLUMNS[view.name], *view.figures]))).rows
+
+    staged, failures = run_side_by_side(spark, {view.name: partial(stage, view) for view in VIEWS})
+    raise_failures(failures)
+    if built:
+        return raw | staged | {mart.name: mart.table(built).read() for mart in MARTS}
     return raw | staged | {mart.name: mart.rows(staged[mart.view.name], read) for mart in MARTS}
 
 
 def build(read: Reader, target: Target, label: str = "", attempts: int = 1) -> dict[str, DataFrame]:
-    """Publish the views, then replace the marts; returns them all by name, the marts as read back.
+    """Publish the views, then replace the marts; returns the views' figures and the marts as read back.
 
     A model that fails keeps its old table, the marts that read it are skipped, and all others are still
     built before the failures are raised. With a `label`, marts that already carry it are left alone.
     """
     staged, view_failures = run_side_by_side(
-        target.spark, {view.name: partial(view.publish, read) for view in VIEWS}, attempts
+        target.spark, {view.name: partial(view.publish_figures, read) for view in VIEWS}, attempts
     )
 
     def store(mart: Mart) -> DataFrame:

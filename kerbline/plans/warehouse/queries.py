@@ -63,6 +63,14 @@ def full_refresh(
     return models.control_totals(refresh(data_dir, Target(spark, target), year, region, box, loaded_at, edition))
 
 
-def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every declared not-null and uniqueness test on raw tables, views and marts."""
-    return assertion_report(models.derive_relations(partial(read_table, spark, data_dir)), models.ASSERTIONS)
+def data_test_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The outcome of every declared not-null and uniqueness test on raw tables, views and marts.
+
+    Given a `target`, the marts that were built there are tested, and any raw tables that were loaded there.
+    """
+    built = Target(spark, target) if target else None
+
+    def read(name: str) -> DataFrame:
+        return read_table(spark, built.path if built and built.table(name).current() else data_dir, name)
+
+    return assertion_report(models.tested_relations(spark, read, built), models.ASSERTIONS)

@@ -5,11 +5,24 @@ from functools import partial
 import pytest
 
 from kerbline.plans.dashboard import panels
+from kerbline.plans.dashboard import queries as dashboard
 from kerbline.plans.warehouse import marts, models, queries, refresh, staging
 from kerbline.sources.tables import read_table
 from kerbline.statements import statement
 from tests import brute_force as brute
-from tests.support import assert_same_rows, count, day, frame, read_rows, road, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    count,
+    day,
+    frame,
+    page,
+    read_rows,
+    record,
+    road,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 AREAS = [{"borough": "Ébrancourt", "area_km2": 3.0}, {"borough": "Nowhere", "area_km2": 0.0}]
 CENTROIDS = [{"borough": "Ébrancourt", "latitude": 51.0, "longitude": 1.0}]
@@ -61,10 +74,40 @@ def test_density_divides_the_rounded_length_and_only_it_drops_unknown(spark):
 
 def test_a_single_page_is_a_slice_of_all_rankings(spark, data_root):
     mart = marts.read_traffic_totals(spark, str(data_root / "sf0.01"))
-    page = panels.ranking_page(mart, 2020, "cycle_share_pct", "asc", page=2)
+    second = panels.ranking_page(mart, 2020, "cycle_share_pct", "asc", page=2)
     wanted = "year = 2020 AND sort_by = 'cycle_share_pct' AND direction = 'asc' AND page = 2"
-    assert page.count() == panels.PAGE_SIZE
-    assert tuples(page) == tuples(panels.all_rankings(mart).where(wanted).orderBy("position").select(page.columns))
+    assert second.count() == panels.PAGE_SIZE
+    assert tuples(second) == tuples(panels.all_rankings(mart).where(wanted).orderBy("position").select(second.columns))
+
+
+@pytest.mark.parametrize("option", [{"page": 0}, {"sort_by": "year"}, {"direction": "up"}])
+def test_a_page_that_cannot_exist_is_refused(spark, small_data, option):
+    with pytest.raises(ValueError, match="expected a page"):
+        dashboard.dashboard_ranking_page(spark, small_data, **option)
+
+
+def test_panels_read_the_stored_mart_and_take_a_borough(spark, target, tmp_path):
+    raw = [count(1, 2025, "A", 5), count(2, 2025, "B", 7)]
+    data_dir, nowhere = write_tables(tmp_path / "data", traffic_counts_clean=raw), str(tmp_path / "nowhere")
+    queries.mart_borough_traffic_summary(spark, data_dir, target.path)
+    ranked = [dashboard.dashboard_top_boroughs, dashboard.dashboard_ranking_table, dashboard.dashboard_ranking_page]
+    for panel in (*ranked, dashboard.dashboard_kpis, dashboard.dashboard_vehicle_mix):
+        assert_same_rows(panel(spark, nowhere, target=target.path), panel(spark, data_dir))
+    for panel in ranked:
+        assert {row.borough for row in panel(spark, nowhere, borough="A", target=target.path).collect()} == {"A"}
+    assert_same_rows(dashboard.dashboard_kpis(spark, data_dir, borough="B").select("motor_vehicles"), [(7,)])
+
+
+def test_a_doubled_stored_mart_fails_its_data_test(spark, target, tmp_path):
+    data_dir = write_tables(tmp_path / "data", roads_clean=[road()])
+    queries.build_models(spark, data_dir, target.path)
+    assert queries.data_test_report(spark, data_dir, target.path).where("NOT passed").isEmpty()
+    mart = models.NETWORK_MART.table(target)
+    mart.replace(mart.read().union(mart.read()))
+    assert_same_rows(
+        queries.data_test_report(spark, data_dir, target.path).where("NOT passed"),
+        [(models.NETWORK_MART.name, "borough", "unique", 1, False)],
+    )
 
 
 def versions(target):
@@ -127,9 +170,18 @@ def test_a_full_refresh_retries_once_and_resumes_with_what_is_unfinished(spark,
     assert rewritten(target, stopped) == {"roads_clean", *(mart.name for mart in models.MARTS)}
 
     finished = versions(target)
-    assert_same_rows(queries.full_refresh(spark, small_data, target.path), totals)
-    assert rewritten(target, finished) == set()
-
     assert_same_rows(queries.full_refresh(spark, small_data, target.path, loaded_at=day(9)), totals)
     assert rewritten(target, finished) == set(finished)
     assert models.DENSITY_MART.table(target).partitions() == ["2025-01-09"]
+
+
+def test_a_full_refresh_after_a_finished_one_loads_new_pages(spark, small_data, target, tmp_path, reported):
+    layers = {name: read_rows(small_data, name) for name in ("road_link", "boundaries", "borough_areas")}
+    for pulls in (1, 3):
+        pages = [page(pull, 1, [record(pull)], last_page=1) for pull in range(pulls)]
+        data_dir = write_tables(tmp_path / "data", traffic_pages=pages, **layers)
+        totals = queries.full_refresh(spark, data_dir, target.path)
+        assert_same_rows(totals.where("relation LIKE '%traffic_counts%'").select("row_count"), [(pulls,)] * 2)
+    assert [load.rows_written for _, load in reported("traffic_counts_clean:")] == [1, 3]
+    roads = target.table("roads_clean").read().count()
+    assert [load.rows_written for _, load in reported("roads_clean:")] == [roads, roads]
