@@ -25,15 +25,17 @@ _RECORD_TYPE = f"struct<{', '.join(f'{field}: string' for field in FEED_RECORD)}
 
 def with_content(pages: DataFrame, record_type: str = _RECORD_TYPE) -> DataFrame:
     """Add `content`, the parsed body; null unless the status is 200 and the body one whole JSON object."""
-    # Spark ignores text after a JSON value. Nested ahead of a last field, such a body fails to parse.
-    wrapped = F.expr("""IF(status = 200, concat('{"page":', body, ',"whole":true}'), NULL)""")
+    # Spark ignores text after a JSON value. So the body is parsed as the middle one of three array items,
+    # between two seals that it cannot imitate, since they hold its own hash.
+    sealed = with_computed(pages, _seal="string(xxhash64(body))")
+    seal = """'{"last_page":"', _seal, '"}'"""
+    wrapped = F.expr(f"""IF(status = 200, concat('{{"items":[', {seal}, ',', body, ',', {seal}, ']}}'), NULL)""")
     page_type = f"struct<data: array<{record_type}>, last_page: string, total_pages: string>"
-    options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
-    parsed = pages.withColumn(
-        "_parsed", F.from_json(wrapped, f"page {page_type}, whole boolean, corrupt string", options)
-    )
-    content = "IF(_parsed.whole AND _parsed.corrupt IS NULL, _parsed.page, NULL)"
-    return with_computed(parsed, content=content).drop("_parsed")
+    options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = sealed.withColumn("_parsed", F.from_json(wrapped, f"items array<{page_type}>, corrupt string", options))
+    is_whole = "size(_parsed.items) = 3 AND _parsed.items[0].last_page = _seal AND _parsed.items[2].last_page = _seal"
+    content = f"IF(_parsed.corrupt IS NULL AND {is_whole}, _parsed.items[1], NULL)"
+    return with_computed(parsed, content=content).drop("_parsed", "_seal")
 
 
 def with_verdict(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def test_a_pull_stops_at_its_first_page_with_a_reason(spark, either_scale):
 
 def test_only_one_whole_json_object_is_a_body(spark):
     bodies = ["", "null", "3", "[]", '[{"data": []}]', '{"data": [{"a": 1}', '{"data": []} x', "{}}", "{'data': []}"]
+    bodies += ['{"data": [{"year": 1}], "last_page": 1},"x":1', '{"data": [{"year": NaN}]}', "{},{}", '{}],"x":[1']
     pages = [page(pull, 1, body=body) for pull, body in enumerate(bodies)] + [page(99, 1) | {"body": None}]
     assert_same_rows(audit_pulls(pages_of(spark, *pages)).select("stop_reason"), [("bad_body",)] * len(pages))
 
