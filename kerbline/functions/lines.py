@@ -33,12 +33,17 @@ def along(segment: Sql, axis: str, fraction: Sql) -> Sql:
     return f"({segment}.{axis}1 + ({fraction}) * ({segment}.{axis}2 - {segment}.{axis}1))"
 
 
-def distance_to_segment(x: Sql, y: Sql, segment: Sql) -> Sql:
-    """The planar distance from a position to the nearest point of a segment."""
+def offset_from_segment(x: Sql, y: Sql, segment: Sql) -> tuple[Sql, Sql]:
+    """The step from the nearest point of a segment to a position."""
     dx, dy = f"({segment}.x2 - {segment}.x1)", f"({segment}.y2 - {segment}.y1)"
     px, py = f"({x} - {segment}.x1)", f"({y} - {segment}.y1)"
     foot = f"least(1D, greatest(0D, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    return f"sqrt(pow({px} - {foot} * {dx}, 2D) + pow({py} - {foot} * {dy}, 2D))"
+    return f"({px} - {foot} * {dx})", f"({py} - {foot} * {dy})"
+
+
+def distance_to_segment(x: Sql, y: Sql, segment: Sql) -> Sql:
+    """The planar distance from a position to the nearest point of a segment."""
+    return "sqrt(pow({}, 2D) + pow({}, 2D))".format(*offset_from_segment(x, y, segment))
 
 
 def length(line: Sql) -> Sql:

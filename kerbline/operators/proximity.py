@@ -1,12 +1,17 @@
 """Distance joins between points and lines, and clustering of points, as equi-joins on grid cells.
 
-Points have an `easting` and `northing` in whole metres and are reduced to their distinct positions
-first. That bounds the number of partners in a cell, however many rows crowd into one place. Lines carry
-the `parts` of `shapes.with_grid_shape`.
+Points have an `easting` and `northing` in whole metres and are reduced to their distinct positions first.
+Lines carry the `parts` of `shapes.with_grid_shape`.
+
+A segment is never compared with a crowd of positions. It meets the crowd's bounding box, and only if that
+leaves it in doubt does it go on to the crowd's smaller cells, which are treated in the same way.
 """
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import boxes, lines
 from kerbline.functions.boxes import Box
 from kerbline.functions.sql import Sql, double, let, struct
-from kerbline.operators.columns import union_all
+from kerbline.operators.columns import union_all, with_computed
 from kerbline.operators.graph import with_component, z_order
 from kerbline.operators.joins import join_lookup, join_on
 from kerbline.operators.materialize import Materialized, materialize
@@ -22,22 +27,35 @@ from kerbline.operators.shapes import explode_segments
 
 POSITION = ("easting", "northing")
 _CELL = ("_cell_x", "_cell_y")
+_MEETING = ("_level", *_CELL)
 
-# Where a cell holds more than CROWD positions, their nearest lines are first sought within a radius that is
-# NARROWING times smaller. Amid dense lines that settles them without comparing each with all.
+# A cell with more than CROWD positions is split into cells that are NARROWING times less wide.
 CROWD = 32
-NARROWING = 8
+NARROWING = 4
 
 _DISTANCE = lines.distance_to_segment("easting", "northing", "_segment")
+_CORNERS = list(itertools.product(("_crowd.xmin", "_crowd.xmax"), ("_crowd.ymin", "_crowd.ymax")))
 
+# Bounds are relaxed by this many metres, so that floating-point error never rules a segment out.
+_SLACK_M = 1e-4
 
-def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """The distinct rows, without `parts`, of the lines that pass within the radius of some point.
 
-    A segment stops at the first point it finds, so crowds make this cheaper rather than dearer.
-    """
-    positions = points.select(*POSITION).dropna().distinct().withColumn("_reach", F.lit(radius_m))
-    return _join_nearby(shapes, positions, radius_m, "left_semi").drop("_segment").distinct()
+@dataclass(frozen=True)
+class Candidates:
+    """Segments and positions, each entered under the cells in which they have to meet; few positions per cell."""
+
+    segments: DataFrame
+    positions: Materialized
+
+    def pairs(self, reach_m: Sql, how: str = "inner") -> DataFrame:
+        """Join each `_segment` to the positions within reach of it; a pair may come repeatedly."""
+        return join_lookup(self.segments, self.positions, _MEETING, how, f"{_DISTANCE} <= {reach_m}").drop(*_MEETING)
+
+
+def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The distinct rows, without `parts`, of the lines that pass within the radius of some point."""
+    near = candidates_for_any(shapes, points, radius_m).pairs(double(radius_m), "left_semi")
+    return near.drop("_segment").distinct()
 
 
 def with_nearest_line(
@@ -49,20 +67,47 @@ def with_nearest_line(
     finds the least distances and a second the lines at them; pairs are reduced as they arise, never stored.
     """
     points = materialize(points).rows
-    shapes = materialize(shapes.select(*labels, "parts")).rows
-
-    def nearest(positions: DataFrame, reach_m: float) -> Materialized:
-        found = []
-        if (crowded := _crowded(positions, 2 * reach_m)) is not None:
-            closer = nearest(crowded, reach_m / NARROWING)
-            positions, found = join_lookup(positions, closer, POSITION, "left_anti"), [closer.rows]
-        pairs = _join_nearby(shapes.select("parts"), positions.withColumn("_reach", F.lit(reach_m)), reach_m, "inner")
-        least = pairs.groupBy(*POSITION).agg(F.expr(f"min({_DISTANCE}) AS distance_m"))
-        tied = _join_nearby(shapes, least.withColumn("_reach", F.col("distance_m") + tie_m), reach_m, "inner")
-        winners = tied.groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
-        return materialize(union_all([*found, winners.select(*POSITION, "winner.*")]))
-
-    return join_lookup(points, nearest(points.select(*POSITION).dropna().distinct(), radius_m), POSITION, "left")
+    candidates = candidates_for_nearest(materialize(shapes.select(*labels, "parts")).rows, points, radius_m, tie_m)
+    least = candidates.pairs(double(radius_m)).groupBy(*POSITION).agg(F.expr(f"min({_DISTANCE}) AS distance_m"))
+    measured = materialize(candidates.positions.rows.join(least, list(POSITION)))
+    tied = Candidates(candidates.segments, measured).pairs(f"distance_m + {double(tie_m)}")
+    winners = tied.groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
+    return join_lookup(points, materialize(winners.select(*POSITION, "winner.*")), POSITION, "left")
+
+
+def candidates_for_any(shapes: DataFrame, points: DataFrame, radius_m: float) -> Candidates:
+    """Pairs among which every segment within the radius of some point has one such point."""
+    return _candidates(shapes, points, radius_m, partial(_not_yet_reached, radius_m=radius_m))
+
+
+def candidates_for_nearest(shapes: DataFrame, points: DataFrame, radius_m: float, tie_m: float) -> Candidates:
+    """Pairs among which every point has its nearest segment within the radius, and all that tie with it."""
+    return _candidates(shapes, points, radius_m + tie_m, partial(_not_outdone, tie_m=tie_m))
+
+
+def _candidates(
+    shapes: DataFrame, points: DataFrame, radius_m: float, in_doubt: Callable[[DataFrame], DataFrame]
+) -> Candidates:
+    """Descend level by level while there are crowds, with the pairs of segment and crowd that are `in_doubt`."""
+    positions, cell_m = points.select(*POSITION).dropna().distinct(), 2 * radius_m
+    all_segments, all_entries = [], []
+    for level in itertools.count():
+        finer_m = cell_m / NARROWING if level else cell_m
+        standing, positions = _thinned(positions, finer_m)
+        if level == 0:
+            entries = _in_nearby_cells(standing, cell_m)
+            segments = _marked(shapes, Box(*(side or 0 for side in entries.metrics["span"])), cell_m)
+        else:
+            entries = materialize(_with_cell(standing, cell_m))
+        all_segments.append(segments.withColumn("_level", F.lit(level)))
+        all_entries.append(entries.rows.withColumn("_level", F.lit(level)).drop("_crowd"))
+        if positions is None:
+            return Candidates(union_all(all_segments), materialize(union_all(all_entries)))
+
+        met = _with_floors(join_lookup(segments, materialize(entries.rows.where("_crowd IS NOT NULL")), _CELL))
+        reaching = materialize(met.where(f"array_min(_floors) <= {double(radius_m)}").drop(*_CELL)).rows
+        segments = materialize(in_doubt(_with_cell(reaching, finer_m)).select(segments.columns).distinct()).rows
+        cell_m = finer_m
 
 
 def _with_cell(points: DataFrame, cell_m: float) -> DataFrame:
@@ -71,42 +116,76 @@ def _with_cell(points: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
-def _crowded(positions: DataFrame, cell_m: float) -> DataFrame | None:
-    """The positions in cells that hold a CROWD, if any. Cells of a few metres are too small for one."""
-    placed = _with_cell(positions, cell_m)
-    cells = materialize(placed.groupBy(*_CELL).count().where(F.col("count") > CROWD))
-    return join_lookup(placed, cells, _CELL, "left_semi").drop(*_CELL) if cells.count else None
+def _thinned(positions: DataFrame, cell_m: float) -> tuple[DataFrame, DataFrame | None]:
+    """The positions with one standing for each crowded cell, whose box is its `_crowd`; and the crowds, if any."""
+    placed = materialize(_with_cell(positions, cell_m)).rows
+    box = struct(xmin="min(easting)", ymin="min(northing)", xmax="max(easting)", ymax="max(northing)")
+    cells = placed.groupBy(*_CELL).agg(
+        F.expr("count(*) AS size"), F.min(F.struct(*POSITION)).alias("first"), F.expr(f"{box} AS _crowd")
+    )
+    crowds = materialize(cells.where(F.col("size") > CROWD))
+    apart, crowded = (join_lookup(placed, crowds, _CELL, how).drop(*_CELL) for how in ("left_anti", "left_semi"))
+    standing = apart.unionByName(crowds.rows.select("first.*", "_crowd"), allowMissingColumns=True)
+    return standing, crowded if crowds.count else None
+
+
+def _in_nearby_cells(positions: DataFrame, cell_m: float) -> Materialized:
+    """Each position under its own cell and the eight around it, and the `span` of those cells in metres."""
+    around = _with_cell(positions, cell_m)
+    for index in _CELL:
+        around = around.withColumn(index, F.expr(f"explode(sequence({index} - 1, {index} + 1))"))
+    sides = ("min(_cell_x)", "min(_cell_y)", "(max(_cell_x) + 1)", "(max(_cell_y) + 1)")
+    return materialize(around, span=f"array({', '.join(f'{side} * {double(cell_m)}' for side in sides)})")
 
 
-def _join_nearby(shapes: DataFrame, positions: DataFrame, radius_m: float, how: str) -> DataFrame:
-    """Join each `_segment` to the positions within their `_reach` of it; a pair may come repeatedly.
+def _marked(shapes: DataFrame, span: Box, cell_m: float) -> DataFrame:
+    """Each `_segment` under the cells of marks along it, none of its points being over half a cell from one.
 
-    Segments are marked so that none of their points is further than the radius from a mark. A position is
-    entered in every cell that could hold such a mark, which is nine if its reach equals the radius.
+    Only the stretch within the span is marked, so that a stray vertex far away costs nothing.
     """
-    cell_m, margin = double(2 * radius_m), f"(_reach + {double(radius_m)})"
-    columns, rows = (
-        f"explode(sequence(floor(({axis} - {margin}) / {cell_m}), floor(({axis} + {margin}) / {cell_m})))"
-        for axis in POSITION
-    )
-    entries = materialize(
-        positions.selectExpr("*", f"{columns} AS _cell_x").selectExpr("*", f"{rows} AS _cell_y"),
-        span="array(min(easting), min(northing), max(easting), max(northing))",
-    )
-    # Only the stretch among the positions is marked, so that a stray vertex far away costs nothing.
-    reachable = Box(*(side or 0 for side in entries.metrics["span"])).grown(2 * radius_m).sql
-    enters, leaves = boxes.passage(reachable, "_segment")
+    enters, leaves = boxes.passage(span.sql, "_segment")
     mark = "_enters + (_leaves - _enters) * (_mark - 0.5D) / _marks"
-    marks = (
+    width = double(cell_m)
+    return (
         explode_segments(shapes)
-        .where(boxes.meets_segment(reachable, "_segment"))
+        .where(boxes.meets_segment(span.sql, "_segment"))
         .selectExpr("*", f"{enters} AS _enters", f"{leaves} AS _leaves")
-        .selectExpr("*", f"1 + floor((_leaves - _enters) * {lines.segment_length('_segment')} / {cell_m}) AS _marks")
+        .selectExpr("*", f"1 + floor((_leaves - _enters) * {lines.segment_length('_segment')} / {width}) AS _marks")
         .selectExpr("*", "explode(sequence(1L, _marks)) AS _mark")
-        .selectExpr("*", *(f"floor({lines.along('_segment', a, mark)} / {cell_m}) AS _cell_{a}" for a in "xy"))
+        .selectExpr("*", *(f"floor({lines.along('_segment', a, mark)} / {width}) AS _cell_{a}" for a in "xy"))
         .drop("_enters", "_leaves", "_marks", "_mark")
     )
-    return join_lookup(marks, entries, _CELL, how, f"{_DISTANCE} <= _reach").drop(*_CELL)
+
+
+def _with_floors(pairs: DataFrame) -> DataFrame:
+    """Add `_floors`: at the corners of the crowd, a plane that nowhere exceeds the distance to the segment.
+
+    That distance is convex, so its tangent plane at the middle of the crowd is one.
+    """
+    x, y = (f"(_crowd.{axis}min + _crowd.{axis}max) / 2D" for axis in "xy")
+    away_x, away_y = lines.offset_from_segment(x, y, "_segment")
+    sloped = pairs.selectExpr("*", f"{away_x} AS _dx", f"{away_y} AS _dy", "sqrt(_dx * _dx + _dy * _dy) AS _away")
+    rises = (f"(({east} - {x}) * _dx + ({north} - {y}) * _dy) / _away" for east, north in _CORNERS)
+    floors = (f"IF(_away < 1D, 0D, _away + {rise} - {double(_SLACK_M)})" for rise in rises)
+    return with_computed(sloped, _floors=f"array({', '.join(floors)})").drop("_dx", "_dy")
+
+
+def _not_yet_reached(pairs: DataFrame, radius_m: float) -> DataFrame:
+    """Without the segments that are within the radius of a position standing for some crowd."""
+    reached = pairs.where(f"{_DISTANCE} <= {double(radius_m)}").select("_segment").distinct()
+    return join_lookup(pairs, materialize(reached), ["_segment"], "left_anti")
+
+
+def _not_outdone(pairs: DataFrame, tie_m: float) -> DataFrame:
+    """Without the segments that the one nearest to a crowd's middle beats all over the crowd.
+
+    A convex distance that is below a plane at the corners of a box is below it everywhere in the box.
+    """
+    ceilings = ", ".join(lines.distance_to_segment(x, y, "_best._segment") for x, y in _CORNERS)
+    best = pairs.groupBy(*_CELL, "_crowd").agg(F.expr("min(struct(_away, _segment)) AS _best"))
+    bounds = materialize(best.selectExpr(*_CELL, f"array({ceilings}) AS _ceilings"))
+    competes = " OR ".join(f"_floors[{corner}] <= _ceilings[{corner}] + {double(tie_m)}" for corner in range(4))
+    return join_lookup(pairs, bounds, _CELL, "left_semi", competes)
 
 
 def with_cluster(points: DataFrame, within: str, radius_m: int) -> DataFrame:

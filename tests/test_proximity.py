@@ -6,7 +6,14 @@ from itertools import combinations
 
 import numpy as np
 
-from kerbline.operators.proximity import lines_near_points, with_cluster, with_nearest_line
+from kerbline.operators.proximity import (
+    CROWD,
+    candidates_for_any,
+    candidates_for_nearest,
+    lines_near_points,
+    with_cluster,
+    with_nearest_line,
+)
 from tests import brute_force as brute
 from tests.support import assert_same_rows, grouped, shapes, tuples
 
@@ -23,6 +30,7 @@ def scene():
     texts |= {"LINESTRING (7000 12.5005, 7001 12.5005)", "LINESTRING (7001 -12.5, 7000 -12.5)"}
     points = [(generator.randint(-1600, 1600), generator.randint(-1600, 1600)) for _ in range(150)]
     points += [(3000, 2990)] * 70 + [(5060, 5080), (5060, 5081), (0, -2030), (7000, 0)]
+    points += [(generator.randint(2880, 3060), generator.randint(2980, 3040)) for _ in range(700)]
     texts = sorted(texts)
     return np.array(texts), np.array([brute.parse(text).segments[0] for text in texts]), points
 
@@ -49,6 +57,34 @@ def test_lines_near_any_point_come_once(spark, either_scale):
     assert_same_rows(near, zip(expected))
 
 
+def crowd(size, nearest, farthest):
+    """So many points in a square of 60 metres, and as many short links at those distances east of it."""
+    generator = random.Random(size)
+    points = [divmod(place, 60) for place in generator.sample(range(3600), size)]
+    starts = [(59 + generator.uniform(nearest, farthest), generator.uniform(-10, 60)) for _ in range(size)]
+    texts = sorted(f"LINESTRING ({x} {y}, {x + generator.random()} {y + 10})" for x, y in starts)
+    return np.array(texts), np.array([brute.parse(text).segments[0] for text in texts]), points
+
+
+def test_links_around_the_radius_of_a_crowd_meet_few_of_its_points(spark):
+    texts, segments, points = crowd(2000, RADIUS - 0.5, RADIUS + 5)
+    links, positions = shapes(spark, texts.tolist()).select("id", "parts"), point_frame(spark, points)
+    expected = {text for point in points for text in texts[brute.distances(point, segments) <= RADIUS].tolist()}
+    assert_same_rows(lines_near_points(links, positions, RADIUS), zip(expected))
+    assert candidates_for_any(links, positions, RADIUS).pairs("1e9").count() < 2 * CROWD * len(texts)
+
+
+def test_a_crowd_meets_few_of_the_links_that_are_not_its_nearest(spark):
+    texts, segments, points = crowd(2000, 15, 35)
+    links, positions = shapes(spark, texts.tolist()).select("id", "parts"), point_frame(spark, points)
+    expected = []
+    for point in points:
+        distances = brute.distances(point, segments)
+        expected.append((*point, min(texts[distances <= distances.min() + 0.001].tolist()), float(distances.min())))
+    assert_same_rows(with_nearest_line(positions, links, ["id"], RADIUS, 0.001), expected)
+    assert candidates_for_nearest(links, positions, RADIUS, 0.001).pairs("1e9").count() < 2 * CROWD * len(texts)
+
+
 def test_clusters_are_chains_of_steps_within_the_radius(spark, either_scale):
     generator = random.Random(5)
     points = [(generator.randint(1, 2), generator.randint(-70, 70), generator.randint(-70, 70)) for _ in range(400)]
