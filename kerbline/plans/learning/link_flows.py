@@ -1,24 +1,26 @@
 """Estimating the motor traffic of every road link.
 
-Each count point's latest flow is attached to its nearest link, and two regressions in logarithms learn
-from those links. The first gives the usual level of each class of road. The second explains a link's
-excess over that level by the excess counted around it and by its place in the network. A link without
-readable geometry gets the level of its class.
+Each count point's latest flow is brought up to the newest year by the region's like-for-like growth, and
+attached to its nearest link. Two regressions in logarithms learn from those links. The first gives the
+usual level of each class of road. The second explains a link's excess over that level by the excess counted
+around it and by its place in the network. A link without readable geometry gets the level of its class.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import lines
-from kerbline.functions.sql import strings
+from kerbline.functions.sql import Sql, strings
 from kerbline.operators.joins import join_lookup
-from kerbline.operators.materialize import materialize
+from kerbline.operators.materialize import Materialized, materialize
+from kerbline.operators.proximity import POSITION
 from kerbline.operators.shapes import IS_LINE
 from kerbline.plans.learning.fitting import fit_least_squares
 from kerbline.plans.network.topology import MAJOR_ROAD_TYPES
 from kerbline.plans.spatial.monitoring import nearest_links
+from kerbline.plans.warehouse.staging import COUNT_KEY
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ CELL_M = 1000
 # Surroundings with few counts are drawn towards no excess, as if they held this many ordinary links more.
 PRIOR_LINKS = 2
 
+# One monitored link in so many is hidden from a trial fit, to measure the error on unmonitored ones.
+HELD_OUT_ONE_IN = 5
+
 PLACE_FEATURES = (
     # A monitored link is taken out of its own surroundings, or the model would learn to copy the answer.
     f"(area_excess - coalesce(excess, 0)) / (area_links - int(excess IS NOT NULL) + {PRIOR_LINKS})",
@@ -45,33 +50,55 @@ def estimate_link_flows(counts: DataFrame, links: DataFrame, radius_m: float) ->
     """Per link its `count_points`, their `observed_flow`, the `modelled_flow`, and the better of the two.
 
     `links` are distinct shapes. The observed flow is a geometric mean. All flows are null if no count lies
-    near any link.
+    near any link. The error on held-out links is logged beside that of guessing by class alone.
     """
     links = materialize(links.select("road_id", "road_name", "road_type", "kind", "parts", "envelope")).rows
-    points = nearest_links(counts.where("all_motor_vehicles > 0"), links.where(IS_LINE), radius_m)
+    flows = counts.select(*COUNT_KEY, *POSITION, "all_motor_vehicles")
+    counts = materialize(flows.where("all_motor_vehicles > 0")).rows
+    points = nearest_links(counts, links.where(IS_LINE), radius_m).dropna(subset="road_id")
     observed = materialize(
-        points.dropna(subset="road_id")
+        join_lookup(points, _growth_since(counts), ["year"])
         .groupBy("road_id")
-        .agg(F.count("*").alias("count_points"), F.avg(F.log("all_motor_vehicles")).alias("level"))
+        .agg(F.expr("count(*) AS count_points"), F.expr("avg(log(all_motor_vehicles) + growth) AS observed"))
     )
     placed = materialize(join_lookup(_with_junctions(links), observed, ["road_id"], "left")).rows
-    class_level = fit_least_squares(placed.dropna(subset="level"), CLASS_FEATURES, "level")
-    described = _with_surroundings(placed.withColumn("excess", F.col("level") - class_level))
-    excess = fit_least_squares(described.dropna(subset="level"), PLACE_FEATURES, "excess")
-    modelled = F.when(F.lit(observed.count > 0), F.exp(class_level + F.zeroifnull(excess)))
-    flows = described.select(
+    _report_held_out_error(placed)
+    return _modelled(placed, known="observed").selectExpr(
         "road_id",
         "road_type",
-        F.zeroifnull("count_points").alias("count_points"),
-        F.exp("level").alias("observed_flow"),
-        modelled.alias("modelled_flow"),
-    )
-    estimates = materialize(
-        flows.withColumn("estimated_flow", F.coalesce("observed_flow", "modelled_flow")),
-        error="percentile_approx(abs(modelled_flow / observed_flow - 1), 0.5)",
+        "coalesce(count_points, 0L) AS count_points",
+        "exp(observed) AS observed_flow",
+        f"IF({observed.count > 0}, exp(modelled), NULL) AS modelled_flow",
+        "coalesce(observed_flow, modelled_flow) AS estimated_flow",
     )
-    log.info("median relative error on the %d links fitted to: %s", observed.count, estimates.metrics["error"])
-    return estimates.rows
+
+
+def _growth_since(counts: DataFrame) -> Materialized:
+    """Per year, the logarithm of the `growth` from it to the newest: the sum of the years' median changes."""
+    series = Window.partitionBy("count_point_id").orderBy("year")
+    level = F.log("all_motor_vehicles")
+    change = F.when(F.lag("year").over(series) == F.col("year") - 1, level - F.lag(level).over(series))
+    changes = counts.dropna(subset=COUNT_KEY).select("year", change.alias("change"))
+    yearly = changes.groupBy("year").agg(F.percentile_approx("change", 0.5).alias("change"))
+    later = Window.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(yearly.select("year", F.zeroifnull(F.sum("change").over(later)).alias("growth")))
+
+
+def _modelled(links: DataFrame, known: Sql) -> DataFrame:
+    """Add the logarithms of the flow `by_class` and as `modelled`, learnt from the links where one is `known`."""
+    links = links.selectExpr("*", f"{known} AS level")
+    classed = links.withColumn("by_class", fit_least_squares(links.dropna(subset="level"), CLASS_FEATURES, "level"))
+    described = _with_surroundings(classed.selectExpr("*", "level - by_class AS excess"))
+    excess = fit_least_squares(described.dropna(subset="level"), PLACE_FEATURES, "excess")
+    return described.withColumn("modelled", F.col("by_class") + F.zeroifnull(excess))
+
+
+def _report_held_out_error(links: DataFrame) -> None:
+    known = f"IF(pmod(xxhash64(road_id), {HELD_OUT_ONE_IN}) = 0, NULL, observed)"
+    held_out = _modelled(links.dropna(subset="observed"), known).where("level IS NULL")
+    errors = (f"percentile_approx(abs(exp({guess} - observed) - 1), 0.5)" for guess in ("modelled", "by_class"))
+    figures = held_out.selectExpr("count(*)", *errors).first()
+    log.info("median relative error on %d held-out links: %s, against %s by class alone", *figures)
 
 
 def _with_junctions(links: DataFrame) -> DataFrame:

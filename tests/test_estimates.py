@@ -43,7 +43,7 @@ def test_distinct_points_are_within_five_percent(spark, data_dir):
     assert_same_rows(sketches.approx_distinct_count_points(spark, data_dir), expected)
 
 
-def test_the_forecast_beats_repeating_the_last_flow(spark, data_dir):
+def test_the_forecast_beats_repeating_the_last_flow(spark, data_dir, reported):
     known = staged_counts(data_dir, "count_point_id", "year", "all_motor_vehicles")
     expected = []
     for point, rows in grouped(known, lambda row: row["count_point_id"]).items():
@@ -55,9 +55,11 @@ def test_the_forecast_beats_repeating_the_last_flow(spark, data_dir):
     assert all(0 < forecast < math.inf for *_, forecast in result)
     errors = [(abs(forecast / actual - 1), abs(last / actual - 1)) for _, last, actual, forecast in result if actual]
     assert median(error for error, _ in errors) < median(error for _, error in errors)
+    [(_, logged)] = reported("held out")
+    assert list(logged.values()) == pytest.approx(np.median(errors, axis=0), rel=0.1)
 
 
-def test_cycle_estimates_halve_the_error_of_guessing_the_median(spark, data_dir):
+def test_cycle_estimates_halve_the_error_of_guessing_the_median(spark, data_dir, reported):
     def is_training(row):
         return row["year"] != 2019 and row["pedal_cycles"] is not None and row["pedal_cycles"] >= 0
 
@@ -69,18 +71,27 @@ def test_cycle_estimates_halve_the_error_of_guessing_the_median(spark, data_dir)
     guess = median(row["pedal_cycles"] for row in split[True])
     tested = [(actual, estimate) for *_, actual, estimate in result if actual is not None and actual >= 0]
     assert median(abs(a - estimate) for a, estimate in tested) <= median(abs(a - guess) for a, _ in tested) / 2
+    assert reported("held out") == [(2019, pytest.approx(median(abs(a - b) for a, b in tested), rel=0.1))]
 
 
-def test_both_road_types_are_recognised(spark, data_dir):
+def test_both_road_types_are_recognised(spark, data_dir, reported):
     result = tuples(learning.road_type_classifier(spark, data_dir))
     keys = [(c["count_point_id"], c["year"], c["road_type"]) for c in staged_counts(data_dir, "count_point_id", "year")]
     assert_same_rows([row[:3] for row in result], [key for key in keys if key[1] == 2025 or key[2] is None])
     assert all(0 <= p <= 1 and (predicted == "Major") == (p >= 0.5) for *_, predicted, p in result)
     recalls = [mean(row[3] == label for row in result if row[2] == label) for label in ("Major", "Minor")]
     assert mean(recalls) >= 0.75
+    assert reported("held out") == [(2025, pytest.approx({"Major": recalls[0], "Minor": recalls[1]}))]
+    assert reported("did not converge") == []
 
 
-def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
+def test_a_fit_that_does_not_converge_is_reported(spark, small_data, monkeypatch, reported):
+    monkeypatch.setattr("kerbline.plans.learning.fitting.RUNAWAY_PASSES", 2)
+    learning.road_type_classifier(spark, small_data)
+    assert reported("did not converge") == [(2,)]
+
+
+def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir, reported):
     mixes = {}
     for row in sorted(staged_counts(data_dir, "count_point_id", "year", *MIX_COLUMNS), key=lambda row: row["year"]):
         flows = np.array([row[column] for column in MIX_COLUMNS])
@@ -93,6 +104,7 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
     assert distances == pytest.approx(to_means[clusters, np.arange(len(points))])
     assert (to_means.argmin(axis=0) == clusters).mean() >= 0.95
     assert np.square(distances).sum() <= np.square(vectors - vectors.mean(axis=0)).sum() / 2
+    assert sorted(profile[:2] for profile in reported("mean mix")) == list(enumerate(np.bincount(clusters)))
 
 
 @pytest.mark.parametrize(
@@ -124,7 +136,7 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, points):
     assert [row.distance for row in cluster_mixes(counts, 4).collect()] == pytest.approx([0] * points)
 
 
-def test_unmonitored_links_get_the_flow_of_their_class_and_district(spark):
+def test_unmonitored_links_get_the_flow_of_their_class_and_district(spark, reported):
     generator, links, counts, hidden = random.Random(4), [], [], {}
     for number in range(900):
         x, y = 400 * (number % 30), 400 * (number // 30)
@@ -139,6 +151,16 @@ def test_unmonitored_links_get_the_flow_of_their_class_and_district(spark):
     result = estimate_link_flows(staged(spark, counts), road_lines(frame(spark, "road_link", links)), 100).collect()
     assert {row.road_id for row in result if row.count_points == 0} == set(hidden)
     assert median(abs(row.estimated_flow / hidden[row.road_id] - 1) for row in result if row.road_id in hidden) < 0.15
+    [(held_out, error, class_error)] = reported("held-out links")
+    assert held_out == pytest.approx(len(counts) / 5, rel=0.25) and error < 0.15 < class_error / 2
+
+
+def test_an_old_count_grows_as_the_other_points_did(spark):
+    links = [{"id": name, "geometry": f"LINESTRING ({x} 0, {x} 9)"} for name, x in (("old", 0), ("yearly", 5000))]
+    counts = [count(1, 2022, flow=10, easting=0.0, northing=0.0)]
+    counts += [count(2, 2022 + age, flow=100 * 2**age, easting=5000.0, northing=0.0) for age in range(3)]
+    result = estimate_link_flows(staged(spark, counts), road_lines(frame(spark, "road_link", links)), 100)
+    assert_same_rows(result.select("road_id", "observed_flow"), [("old", 40.0), ("yearly", 400.0)])
 
 
 def test_every_link_of_the_layer_gets_a_flow(spark, data_dir):
