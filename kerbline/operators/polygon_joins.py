@@ -78,7 +78,8 @@ def overlay_lengths(
         "*", f"explode(IF({fits}, array(parts), transform({short}, s -> {as_parts}))) AS _piece"
     ).drop("parts", "envelope")
     bounds = boxes.envelope("_piece")
-    related = _relate(grid.with_cell(pieces, f"{bounds}.xmin", f"{bounds}.ymin"), cells, "_piece")
+    placed = grid.with_cell(pieces, f"{bounds}.xmin", f"{bounds}.ymin")
+    related = _relate(placed, cells, "_piece", length_m=lines.total_length("_piece"))
     return (
         related.selectExpr("*", "explode(_nearby) AS _near")
         .where("_near.relation.held_m > 0")
@@ -88,16 +89,27 @@ def overlay_lengths(
 
 
 def _cells(tiles: DataFrame, labels: Sequence[str]) -> Materialized:
-    """One row per cell with the tiles of the polygons that meet there, so that joins add no rows."""
+    """One row per cell with the `_labels` of the polygons that meet there, so that joins add no rows.
+
+    `_patches` is null if the cell lies deep inside them all.
+    """
     tile = F.struct(F.struct(*labels).alias("labels"), "patch")
+    patches = "IF(exists(_tiles, tile -> length(tile.patch.edges) > 0), _tiles.patch, NULL) AS _patches"
+    cells = tiles.groupBy(*CELL).agg(F.collect_list(tile).alias("_tiles"))
     return materialize(
-        tiles.groupBy(*CELL).agg(F.collect_list(tile).alias("_tiles")),
+        cells.selectExpr(*CELL, "_tiles.labels AS _labels", patches),
         span="array(min(_cell_x), min(_cell_y), max(_cell_x), max(_cell_y))",
     )
 
 
-def _relate(placed: DataFrame, cells: Materialized, parts: Sql, is_area: Sql = "false") -> DataFrame:
-    """Add `_nearby`: per polygon in the row's cell, its `labels` and the row's `relation` to it."""
-    relations = relate(F.expr(parts), F.expr(is_area), "_tiles.patch")
-    nearby = F.arrays_zip(F.col("_tiles.labels").alias("labels"), relations.alias("relation"))
-    return join_lookup(placed, cells, CELL, "left").withColumn("_nearby", nearby).drop(*CELL, "_tiles")
+def _relate(
+    placed: DataFrame, cells: Materialized, parts: Sql, is_area: Sql = "false", length_m: Sql = "double(NULL)"
+) -> DataFrame:
+    """Add `_nearby`: per polygon in the row's cell, its `labels` and the row's `relation` to it.
+
+    A shape far from every border is inside with all its `length_m`; the exact test gets only a null for it.
+    """
+    exact = relate(F.expr(f"IF(_patches IS NULL, NULL, {parts})"), F.expr(is_area), "_patches")
+    inside = F.expr(f"array_repeat({struct(leaves='false', enters='true', held_m=length_m)}, array_size(_labels))")
+    nearby = F.arrays_zip(F.col("_labels").alias("labels"), F.coalesce(exact, inside).alias("relation"))
+    return join_lookup(placed, cells, CELL, "left").withColumn("_nearby", nearby).drop(*CELL, "_labels", "_patches")

@@ -27,22 +27,36 @@ def with_grid_shape(layer: DataFrame, kinds: Sequence[str] = wkt.ALL_KINDS) -> D
     A null srid means grid metres, and degrees are converted. The new columns are null where the text is
     malformed or of another kind, a ring is open, a coordinate is impossible or the srid is unknown.
     """
-    return _with_shape(layer, kinds, F.coalesce("_metres", wgs84_to_grid("_degrees")))
+    return _with_shape(_by_unit(layer, kinds), F.coalesce("_metres", wgs84_to_grid("_degrees")))
+
+
+def grid_shapes_meeting(layer: DataFrame, box: Box) -> DataFrame:
+    """The rows of `with_grid_shape` whose envelope shares a point with the box. Nothing is clipped.
+
+    Rows in grid metres are tested as soon as they are parsed, so those outside never reach Python.
+    """
+    meets = f"_degrees IS NOT NULL OR {boxes.overlap('_bounds', box.sql)}"
+    bounded = _by_unit(layer, wkt.ALL_KINDS).selectExpr("*", f"{boxes.envelope('_metres')} AS _bounds")
+    near = with_computed(bounded, _near=meets).where("_near").drop("_near", "_bounds")
+    return envelopes_meeting(_with_shape(near, F.coalesce("_metres", wgs84_to_grid("_degrees"))), box)
 
 
 def with_wgs84_shape(layer: DataFrame, kinds: Sequence[str] = wkt.ALL_KINDS) -> DataFrame:
     """Like `with_grid_shape`, but in degrees. Vertices that were written in degrees stay as they are."""
-    return _with_shape(layer, kinds, F.coalesce("_degrees", grid_to_wgs84("_metres")))
+    return _with_shape(_by_unit(layer, kinds), F.coalesce("_degrees", grid_to_wgs84("_metres")))
 
 
-def _with_shape(layer: DataFrame, kinds: Sequence[str], parts: Column) -> DataFrame:
-    """`parts` chooses from `_metres` and `_degrees`, of which a readable row has exactly one."""
+def _by_unit(layer: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Add the vertices as `_metres` and as `_degrees`, of which a readable row has exactly one."""
     closed = f"(_kind NOT IN {strings(wkt.POLYGON_KINDS)} OR {wkt.rings_closed('_written')})"
     in_metres = f"coalesce(srid, {GRID_SRID}) = {GRID_SRID} AND {closed} AND {wkt.in_range('_written')}"
     in_degrees = f"srid = {WGS84_SRID} AND {closed} AND {wkt.in_degrees('_written')}"
-    by_unit = _with_written_vertices(layer, kinds).selectExpr(
+    return _with_written_vertices(layer, kinds).selectExpr(
         "*", f"IF({in_metres}, _written, NULL) AS _metres", f"IF({in_degrees}, _written, NULL) AS _degrees"
     )
+
+
+def _with_shape(by_unit: DataFrame, parts: Column) -> DataFrame:
     shaped = with_computed(
         by_unit.withColumn("_parts", parts),
         kind="IF(_parts IS NULL, NULL, _kind)",

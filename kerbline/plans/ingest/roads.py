@@ -14,7 +14,7 @@ from kerbline.operators.columns import conform
 from kerbline.operators.polygon_joins import join_within
 from kerbline.operators.shapes import (
     IS_LINE,
-    envelopes_meeting,
+    grid_shapes_meeting,
     readable_lines,
     with_grid_shape,
     with_single_line,
@@ -69,7 +69,7 @@ def road_lines(layer: DataFrame) -> DataFrame:
 
 def links_in_box(layer: DataFrame, box: Box) -> DataFrame:
     """The rows of a delivery whose envelope meets the box, whole and with their shape."""
-    return envelopes_meeting(road_shapes(layer), box).withColumn("crs_source", F.lit(SOURCE_LABEL))
+    return grid_shapes_meeting(spread(road_attributes(layer)), box).withColumn("crs_source", F.lit(SOURCE_LABEL))
 
 
 def read_extract(data_dir: str, target: Target, box: Box, edition: str = "") -> DataFrame:

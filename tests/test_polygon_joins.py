@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.functions.patches import relate
 from kerbline.operators.polygon_joins import join_within, overlay_lengths, with_holders
 from kerbline.operators.tiles import TileGrid
 from tests import brute_force as brute
@@ -107,3 +108,18 @@ def test_shapes_are_not_shuffled_while_the_tiles_are_small(spark):
     polygons = shapes(spark, POLYGONS).withColumnRenamed("id", "polygon")
     plan = physical_plan(join_within(shapes(spark, ["POINT (0 0)"]), polygons, ["polygon"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_only_lines_near_a_border_reach_the_exact_test(spark, monkeypatch):
+    def refusing(parts, *rest):
+        return relate(F.when(parts.isNotNull(), F.raise_error("reached the exact test")).otherwise(parts), *rest)
+
+    def contained(*texts):
+        polygon = shapes(spark, [f"POLYGON ({square(0, 0, 9000)})"]).withColumnRenamed("id", "polygon")
+        return join_within(shapes(spark, texts), polygon, ["polygon"]).selectExpr("id", "polygon IS NOT NULL")
+
+    monkeypatch.setattr("kerbline.operators.polygon_joins.relate", refusing)
+    inside, outside = "LINESTRING (4000 4000, 4100 4100)", "LINESTRING (20000 0, 20001 1)"
+    assert_same_rows(contained(inside, outside), [(inside, True), (outside, False)])
+    with pytest.raises(Exception, match="reached the exact test"):
+        contained("LINESTRING (1 1, 2 2)").collect()

@@ -95,9 +95,10 @@ def test_boroughs_are_the_listed_districts(spark, data_dir):
     assert_same_rows(ingest.borough_boundary_selection(spark, data_dir), expected)
 
 
-def test_links_get_the_boroughs_that_contain_them(spark, data_dir):
+def test_links_get_the_boroughs_that_contain_them(spark, data_dir, reported):
     expected = [(link, *borough) for link, found in brute.assignments(data_dir).items() for borough in found]
     assert_same_rows(ingest.road_borough_assignment(spark, data_dir), expected)
+    assert reported("found a borough") == [(sum(row[1] is not None for row in expected), len(expected))]
 
 
 def test_streamed_links_get_the_same_boroughs(spark, data_dir):
