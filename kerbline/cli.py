@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from kerbline.catalog import QUERIES
@@ -23,7 +23,7 @@ def _box(text: str) -> Box:
     return Box(*map(float, text.split(",")))
 
 
-_READERS = {datetime: _moment, Box: _box, int: int, float: float}
+_READERS = {datetime: _moment, Box: _box, int: int, int | None: int, float: float}
 
 
 def _add_query(commands, name: str, query: Callable) -> None:
@@ -40,19 +40,19 @@ def _add_query(commands, name: str, query: Callable) -> None:
     command.add_argument("--output", help="a new folder for the whole result, instead of showing its first rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES) -> argparse.ArgumentParser:
     """One subcommand per query."""
-    parser = argparse.ArgumentParser(prog="kerbline", description="Road and traffic analytics by borough.")
+    parser = argparse.ArgumentParser(prog="kerbline", description="Run a job or report on a data folder.")
     commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         _add_query(commands, name, query)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> int:
     """Run one query. The exit status is 1 if its result is a test report with a failed test."""
-    options = vars(build_parser().parse_args(argv))
-    query, output = QUERIES[options.pop("query")], options.pop("output")
+    options = vars(build_parser(queries).parse_args(argv))
+    query, output = queries[options.pop("query")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
 
