@@ -1,46 +1,16 @@
 """Each operator applied to a whole corpus table, as a function of a session and a data folder."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.sql import strings
-from kerbline.llm import bpe, embedding_dedup, mixing, near_dedup, quality, repeats, sharding, top_k, url_filter, warc
-from kerbline.llm.byte_cnn import Weights
+from kerbline.llm import bpe, embedding_dedup, near_dedup, quality, repeats, sharding, top_k, url_filter, warc
+from kerbline.llm.recipe import HELD_OUT, LOWEST_GOOD_SCORE, URL_RULES, quality_model, source_mix, vocabulary
 from kerbline.llm.tables import read_corpus
 from kerbline.llm.texts import TEXT_BYTES
 from kerbline.sources.scratch import new_folder
 from kerbline.sources.tables import spread
 
-URL_RULES = (
-    ("net", "/", "block"),
-    ("example.net", "/en/", "allow"),
-    ("example.com", "/de/", "block"),
-    ("org", "/fr/", "allow"),
-)
-SOURCE_WEIGHTS = (3, 1, 2)
-LOWEST_GOOD_SCORE = 0.3
-RANK_FILE = "byte_bpe_50k.tiktoken"
-
-HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
-
-
-def quality_model(documents: DataFrame, data_dir: str) -> Weights:
-    """The classifier fitted to the folder's labels of these documents, without the fifth that is held out."""
-    labels = read_corpus(documents.sparkSession, data_dir, "labels")
-    return quality.fit_quality(documents, labels.where(f"NOT {HELD_OUT}"))
-
-
-def source_mix(documents: DataFrame) -> mixing.Mix:
-    """One and a half times the documents' words, by `SOURCE_WEIGHTS`, with no source used more than twice."""
-    return mixing.mix_sources(documents, mixing.rotating_weights(documents, SOURCE_WEIGHTS), volume=1.5, epochs=2)
-
-
-def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The 50k byte-level vocabulary in a folder, by default that which TOKENIZER_DIR names."""
-    return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest of `URL_RULES` that fits, and the verdict; allow if none does."""

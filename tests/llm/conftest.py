@@ -4,7 +4,7 @@ from functools import partial
 import pytest
 import tiktoken
 
-from kerbline.llm import bpe, queries
+from kerbline.llm import bpe, recipe
 from kerbline.llm.texts import BATCH_BYTES_SETTING
 from tests.llm.support import stored
 from tests.support import settings
@@ -26,7 +26,7 @@ def any_scale(spark, either_scale):
 
 @pytest.fixture(scope="session")
 def vocabulary():
-    return queries.vocabulary(os.environ["TOKENIZER_DIR"])
+    return recipe.vocabulary(os.environ["TOKENIZER_DIR"])
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from kerbline.llm import queries
+from kerbline.llm.recipe import URL_RULES
 from kerbline.llm.url_filter import judge_urls
 from tests.llm.support import assert_matches_statement, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
@@ -45,7 +46,7 @@ def test_the_query_matches_its_statement(spark, data_dir):
 def test_odd_urls_null_ids_and_repeated_rows(spark, corpus, tmp_path):
     pages = [*enumerate(ODD_URLS), *[(None, "http://example.net/en/")] * 2, *[(5, "http://net/")] * 2]
     corpus("pages", pages)
-    expected = [(page_id, *judged(url, queries.URL_RULES)) for page_id, url in pages]
+    expected = [(page_id, *judged(url, URL_RULES)) for page_id, url in pages]
     assert_same_rows(queries.url_verdicts(spark, str(tmp_path)), expected)
 
 
@@ -75,7 +76,7 @@ def test_ties_go_to_the_longer_host_then_to_block_and_broken_rules_are_ignored(s
 
 
 def test_no_pages_or_no_rules(spark, corpus):
-    pages, rules = corpus("pages", [(1, "http://net/")]), rule_table(spark, queries.URL_RULES)
+    pages, rules = corpus("pages", [(1, "http://net/")]), rule_table(spark, URL_RULES)
     assert_same_rows(judge_urls(pages.limit(0), rules), [])
     assert_same_rows(judge_urls(pages, rules.limit(0)), [(1, "net", "/", None, "allow")])
     with pytest.raises(ValueError, match="default verdict"):
