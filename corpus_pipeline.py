@@ -7,7 +7,7 @@ last return the columns of `documents`. This file belongs to `kerbline.llm`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm import bpe, mixing, near_dedup, quality, queries, repeats
+from kerbline.llm import bpe, mixing, near_dedup, quality, recipe, repeats
 from kerbline.llm.tables import CORPUS_TABLES, read_corpus
 from kerbline.llm.texts import TEXT_BYTES
 from kerbline.operators.columns import conform
@@ -22,8 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is judged as the empty one, and repeated rows alike. Without labels, all documents stay.
     """
     docs = _documents(docs)
-    scored = quality.with_quality(spread(docs), queries.quality_model(docs, sf_dir))
-    return scored.where(F.col("score") >= queries.LOWEST_GOOD_SCORE).drop("score")
+    scored = quality.with_quality(spread(docs), recipe.quality_model(docs, sf_dir))
+    return scored.where(F.col("score") >= recipe.LOWEST_GOOD_SCORE).drop("score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source like any other, repeated rows are separate documents, and texts without words go.
     """
     docs = _documents(docs)
-    return mixing.mixed_documents(docs, queries.source_mix(docs))
+    return mixing.mixed_documents(docs, recipe.source_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    vocabulary = queries.vocabulary()
+    vocabulary = recipe.vocabulary()
     return bpe.with_token_ids(_documents(docs), vocabulary).select(
         "doc_id",
         "source",
