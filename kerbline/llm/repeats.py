@@ -48,14 +48,7 @@ def repeated_spans(documents: DataFrame, length: int = 200, bucket_bytes: int =
     """
     texts = in_small_batches(documents).selectExpr(*_text_key(), "1L AS copies", f"{TEXT_BYTES} AS text")
     grams = sorted({math.ceil(length * share) for share in (1 / 4, 7 / 8, 1)})
-    covered = struct(start="first", end=f"first + windows + {length - 1}")
-    pieces = _repeated_windows(texts, length, grams, bucket_bytes).groupBy(*_TEXT_KEY)
-    # Pieces hold different windows, so their ends rise with their starts.
-    opening = "filter(pieces, (piece, i) -> i = 0 OR piece.start > pieces[i - 1].end).start"
-    closing = "filter(pieces, (piece, i) -> coalesce(get(pieces, i + 1).start > piece.end, true)).end"
-    return pieces.agg(F.expr(f"sort_array(collect_set({covered})) AS pieces")).selectExpr(
-        *_TEXT_KEY, f"zip_with({opening}, {closing}, (a, b) -> {struct(start='int(a)', end='int(b)')}) AS spans"
-    )
+    return _spans(_repeated_windows(texts, length, grams, bucket_bytes), overhang=length - 1)
 
 
 def with_repeats_cut(documents: DataFrame, spans: DataFrame, output: str = "cut") -> DataFrame:
@@ -92,6 +85,16 @@ def _character_start(offset: Sql, direction: int) -> Sql:
     return f"(CASE {' '.join(cases)} ELSE {tried[-1]} END)"
 
 
+def _spans(found: DataFrame, overhang: int) -> DataFrame:
+    """Each text's runs of windows, made longer by the overhang and joined where they touch, as `spans`."""
+    covered = struct(start="int(first)", end=f"int(first + windows + {overhang})")
+    pieces = found.groupBy(*_TEXT_KEY).agg(F.expr(f"sort_array(collect_set({covered})) AS pieces"))
+    # Pieces hold different windows, so their ends rise with their starts.
+    opening = "filter(pieces, (piece, i) -> i = 0 OR piece.start > pieces[i - 1].end).start"
+    closing = "filter(pieces, (piece, i) -> coalesce(get(pieces, i + 1).start > piece.end, true)).end"
+    return pieces.selectExpr(*_TEXT_KEY, f"zip_with({opening}, {closing}, (start, end) -> struct(start, end)) AS spans")
+
+
 def _repeated_windows(texts: DataFrame, length: int, grams: list[int], bucket_bytes: int) -> DataFrame:
     """Runs (first, windows) of repeated windows in texts, each of which stands for that many `copies`."""
     places = materialize(_shared_segments(texts, Cutter(length, grams[0]))).rows
@@ -111,7 +114,9 @@ def _repeated_windows(texts: DataFrame, length: int, grams: list[int], bucket_by
     found = _sorted_out(segments("left_anti"), length, distinct.metrics["size"] // _BYTES_SORTED_AT_ONCE + 1)
     if crowded.count:
         as_texts = materialize(segments("left_semi").toDF(*_TEXT_KEY, "copies", "text")).rows
-        found = found.union(_repeated_windows(as_texts, length, grams[1:], bucket_bytes))
+        # Finer cuts give many short runs, which are joined before they are applied to every copy.
+        joined = _spans(_repeated_windows(as_texts, length, grams[1:], bucket_bytes), overhang=0)
+        found = found.union(joined.selectExpr("*", "inline(spans)").selectExpr(*_TEXT_KEY, "start", "end - start"))
     copies = places.selectExpr(*_SEGMENT_KEY, *_TEXT_KEY, "first AS origin")
     applied = join_lookup(copies, materialize(found), _SEGMENT_KEY)
     return applied.selectExpr(*_TEXT_KEY, "origin + first AS first", "windows")

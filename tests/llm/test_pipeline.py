@@ -66,10 +66,11 @@ def test_one_near_copy_stays(staged):
 
 def test_repeated_passages_are_cut_and_emptied_documents_go(staged):
     passage, long = prose(1, 60), prose(2, 50_000)
-    rows = [(1, f"a{passage}é", "en", "s", 7), (None, f"b{passage}{long}"), (3, None), (4, ""), (5, "hi", None, None, 7)]
+    rows = [(1, f"a{passage}€", "en", "s", 7), (None, f"b{passage}{long}")]
+    rows += [(3, None), (4, ""), (5, "hi", None, None, 7)]
     assert_same_rows(
         staged("repeated_passages", [*rows, *[(6, prose(3, 60))] * 2]).select("doc_id", "text", "n_chars"),
-        [(1, "aé", 2), (None, f"b{long}", len(long) + 1), (3, None, None), (4, "", None), (5, "hi", 7)],
+        [(1, "a€", 2), (None, f"b{long}", len(long) + 1), (3, None, None), (4, "", None), (5, "hi", 7)],
     )
 
 
