@@ -1,5 +1,7 @@
 """The greatest inner products between one block of queries and one of data, by walking two cover trees."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from kerbline.functions.vectors import ship_with_tasks
@@ -17,30 +19,74 @@ _POINTS_SCORED_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
 
+class Balls(NamedTuple):
+    """Sets of points, each known by a centre, a radius that covers it, and the length of its longest point."""
+
+    centre: np.ndarray
+    radius: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def of_points(cls, points: np.ndarray) -> "Balls":
+        """Every point as a ball of its own."""
+        return cls(points, np.zeros(len(points)), np.linalg.norm(points, axis=1))
+
+    def take(self, chosen: np.ndarray | list[int]) -> "Balls":
+        """Some of the balls."""
+        return Balls(self.centre[chosen], self.radius[chosen], self.longest[chosen])
+
+    def upper_bounds(self, others: "Balls") -> np.ndarray:
+        """For each of these balls and each of the others, an inner product that no two of their points exceed.
+
+        One bound lets both points stray from their centres in the most favourable direction. The other,
+        tighter for vectors of equal length, follows from the least distance between the two balls.
+        """
+        products, radius = self.centre @ others.centre.T, self.radius[:, None]
+        norm, other_norm = np.linalg.norm(self.centre, axis=1, keepdims=True), np.linalg.norm(others.centre, axis=1)
+        squares = self.longest[:, None] ** 2 + others.longest**2
+        apart = np.sqrt(np.maximum(norm**2 + other_norm**2 - 2 * products, 0))
+        by_straying = products + radius * other_norm + others.radius * (norm + radius)
+        by_distance = (squares - np.maximum(apart - radius - others.radius, 0) ** 2) / 2
+        return np.minimum(by_straying, by_distance) + _ROUNDING * squares
+
+
+def cover(points: np.ndarray, radius: float, most: int) -> tuple[list[int], np.ndarray, float]:
+    """Centres that cover the points within a radius, or as well as `most` centres can.
+
+    The first point is the first centre, and the point farthest from all so far the next. Returns the centres,
+    the number of each point's nearest one, and the radius reached.
+    """
+    centres, nearest, distances = [0], np.zeros(len(points), np.int64), _distances(points, points[0])
+    while distances.max() > radius and len(centres) < most:
+        centres.append(distances.argmax())
+        to_newest = _distances(points, points[centres[-1]])
+        nearest[to_newest < distances] = len(centres) - 1
+        distances = np.minimum(distances, to_newest)
+    return centres, nearest, distances.max()
+
+
 class CoverTree:
-    """A hierarchy of balls around points of the set. Node 0 is the root.
+    """A hierarchy of `balls` around points of the set. Node 0 is the root.
 
-    A node's children are centred on its own centre and then on the points farthest from all centres so
-    far, until they cover it with a radius smaller by a fixed factor; so centres are farther apart than
-    that radius. In many dimensions this may take a child per point; a large node then settles for a smaller
-    step, and a small one stays a leaf. Each node owns a range of `order` and knows its exact covering radius.
+    A node's children, the first of which shares its centre, cover it with a radius smaller by a fixed
+    factor, and their centres are farther apart than that. In many dimensions this may take a child per point;
+    a large node then settles for a smaller step, and a small one stays a leaf.
     """
 
     def __init__(self, points: np.ndarray):
-        self.points, self.order = points.astype(np.float64), np.arange(len(points))
-        self.norms = np.linalg.norm(self.points, axis=1)
-        nodes, extents, families = [(0, len(points), 0)], [], []
-        for start, size, centre in nodes:
-            members = self.order[start : start + size]
-            distances = _distances(self.points[members], self.points[centre])
-            extents.append((distances.max(), self.norms[members].max()))
-            children = self._split(start, centre, distances) if distances.any() else []
+        self.points, self._order = points.astype(np.float64), np.arange(len(points))
+        # A node owns a range of the order, with its centre first.
+        nodes, extents, families = [(0, len(points))], [], []
+        for start, size in nodes:
+            members = self.points[self._order[start : start + size]]
+            radius = _distances(members, members[0]).max()
+            children = self._split(start, members, radius / _BASE) if radius else []
+            extents.append((radius, np.linalg.norm(members, axis=1).max()))
             families.append((len(nodes), len(children)))
             nodes.extend(children)
-        self.start, self.size, centres = np.array(nodes).T
-        self.centre, self.centre_norm = self.points[centres], self.norms[centres]
-        self.radius, self.greatest_norm = np.array(extents).T
+        self._start, self.size = np.array(nodes).T
         self._first_child, self.child_count = np.array(families).T
+        self.balls = Balls(self.points[self._order[self._start]], *np.array(extents).T)
 
     def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         """The nodes directly below some nodes."""
@@ -48,56 +94,38 @@ class CoverTree:
 
     def members(self, nodes: np.ndarray | list[int]) -> np.ndarray:
         """The points below some nodes."""
-        return self.order[ranges(self.start[nodes], self.size[nodes])]
-
-    def upper_bounds(
-        self, nodes: np.ndarray, centres: np.ndarray, radius: float, greatest_norms: np.ndarray
-    ) -> np.ndarray:
-        """For some balls, a line each, the inner product that none of their points exceeds with any of a node.
-
-        One bound lets both points stray from their centres in the most favourable direction. The other,
-        tighter for vectors of equal length, follows from the least distance between the two balls.
-        """
-        products, radii = centres @ self.centre[nodes].T, self.radius[nodes]
-        norms, own_norms = np.linalg.norm(centres, axis=1, keepdims=True), self.centre_norm[nodes]
-        squares = greatest_norms[:, None] ** 2 + self.greatest_norm[nodes] ** 2
-        apart = np.sqrt(np.maximum(norms**2 + own_norms**2 - 2 * products, 0))
-        by_straying = products + radius * own_norms + radii * norms + radius * radii
-        by_distance = (squares - np.maximum(apart - radius - radii, 0) ** 2) / 2
-        return np.minimum(by_straying, by_distance) + _ROUNDING * squares
+        return self._order[ranges(self._start[nodes], self.size[nodes])]
 
-    def _split(self, start: int, centre: int, distances: np.ndarray) -> list[tuple[int, int, int]]:
-        members = self.order[start : start + len(distances)]
-        points, target = self.points[members], distances.max() / _BASE
-        centres, nearest = [centre], np.zeros(len(members), np.int64)
-        most_children = min(_MOST_CHILDREN, len(members) // _LEAST_POINTS_PER_CHILD)
-        while distances.max() > target and len(centres) < most_children:
-            centres.append(members[distances.argmax()])
-            to_newest = _distances(points, self.points[centres[-1]])
-            nearest[to_newest < distances] = len(centres) - 1
-            distances = np.minimum(distances, to_newest)
-        if distances.max() > target and len(members) <= _LARGEST_LEAF:
+    def _split(self, start: int, members: np.ndarray, radius: float) -> list[tuple[int, int]]:
+        size = len(members)
+        centres, nearest, reached = cover(members, radius, min(_MOST_CHILDREN, size // _LEAST_POINTS_PER_CHILD))
+        if reached > radius and size <= _LARGEST_LEAF:
             return []
-        members[:] = members[nearest.argsort(kind="stable")]
+        places = 2 * nearest + 1
+        places[centres] -= 1
+        self._order[start : start + size] = self._order[start + places.argsort()]
         sizes = np.bincount(nearest)
-        return list(zip(start + sizes.cumsum() - sizes, sizes, centres, strict=True))
+        return list(zip(start + sizes.cumsum() - sizes, sizes, strict=True))
 
 
 class DualSearch:
     """The `k` best data rows for every query row, both of whole numbers, with ties to the earlier row.
 
-    The results are `scores` and `rows`, a line per query, best first and filled up with `NO_SCORE`.
-    `pairs_scored` tells how much was not pruned.
+    The results are `scores` and `rows`, a line per query, best first and filled up with `NO_SCORE`. Rows that
+    score below a query's entry in `floors` may be left out. `pairs_scored` tells how much was not pruned.
     """
 
-    def __init__(self, queries: np.ndarray, data: np.ndarray, k: int):
+    def __init__(self, queries: np.ndarray, data: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE):
         # Copies cannot be told apart by any tree. One stands for equal queries, and the first k for equal data.
         queries, original = np.unique(queries, axis=0, return_inverse=True)
         eligible = _first_copies(data, k)
         data = data[eligible]
+        self._to_reach = np.full(len(queries), ~NO_SCORE)
+        np.minimum.at(self._to_reach, original, floors)
+
         self._groups, self._tree = CoverTree(queries), CoverTree(data)
         # Doubles multiply much faster than integers, and exactly as long as all sums stay below 2^53.
-        fits_double = self._groups.greatest_norm[0] * self._tree.greatest_norm[0] < 2**52
+        fits_double = self._groups.balls.longest[0] * self._tree.balls.longest[0] < 2**52
         self._queries, self._data = (self._groups.points, self._tree.points) if fits_double else (queries, data)
         self.scores, self.rows = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
         self.pairs_scored = 0
@@ -109,13 +137,14 @@ class DualSearch:
     def _visit(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune data nodes against a node of queries, then score or split the rest. The last result is next."""
         groups, tree = self._groups, self._tree
-        queries, radius = groups.members([group]), groups.radius[group]
-        [bounds] = tree.upper_bounds(nodes, groups.centre[[group]], radius, groups.greatest_norm[[group]])
+        queries, radius = groups.members([group]), groups.balls.radius[group]
+        [bounds] = groups.balls.take([group]).upper_bounds(tree.balls.take(nodes))
         by_promise = np.argsort(-bounds)
-        nodes = nodes[by_promise[bounds[by_promise] >= self.scores[queries, -1].min()]]
+        nodes = nodes[by_promise[bounds[by_promise] >= self._to_reach[queries].min()]]
         if len(nodes) == 0:
             return []
-        subgroups, radii = groups.children([group]), tree.radius[nodes]
+
+        subgroups, radii = groups.children([group]), tree.balls.radius[nodes]
         if len(subgroups) and radius >= radii.max():
             return [(subgroup, nodes) for subgroup in subgroups]
         many_points = tree.size[nodes].sum() > _POINTS_SCORED_AT_ONCE
@@ -126,9 +155,9 @@ class DualSearch:
             return [(group, np.append(nodes[~opened], tree.children(nodes[opened])))]
         if len(subgroups):
             return [(subgroup, nodes) for subgroup in subgroups]
-        # Below a leaf, each query is a node of its own, with no radius.
-        bounds = tree.upper_bounds(nodes, groups.points[queries], 0, groups.norms[queries])
-        hopeful = bounds >= self.scores[queries, -1:]
+
+        bounds = Balls.of_points(groups.points[queries]).upper_bounds(tree.balls.take(nodes))
+        hopeful = bounds >= self._to_reach[queries, None]
         if hopeful.any():
             self._score(queries[hopeful.any(axis=1)], tree.members(nodes[hopeful.any(axis=0)]))
         return []
@@ -137,7 +166,7 @@ class DualSearch:
         k = self.scores.shape[1]
         products = (self._queries[queries] @ self._data[rows].T).astype(np.int64)
         self.pairs_scored += products.size
-        to_reach = self.scores[queries, -1]
+        to_reach = self._to_reach[queries]
         if len(rows) > k:
             to_reach = np.maximum(to_reach, np.partition(products, -k)[:, -k])
         line, column = np.nonzero(products >= to_reach[:, None])
@@ -147,6 +176,7 @@ class DualSearch:
         order = np.lexsort([found, ~scores, lines])
         best = order[lines[order].searchsorted(np.arange(len(queries)))[:, None] + np.arange(k)]
         self.scores[queries], self.rows[queries] = scores[best], found[best]
+        self._to_reach[queries] = np.maximum(to_reach, scores[best[:, -1]])
 
 
 def _first_copies(points: np.ndarray, most: int) -> np.ndarray:

@@ -1,11 +1,13 @@
-"""Exact top-k search by inner product.
+"""Exact top-k search by inner product, with cover trees.
 
-Queries and data are each dealt into blocks of bounded size. A task searches one block of data for one block
-of queries with two cover trees (see `cover_tree`) and returns k rows per query, of which a window keeps
-the best. Nothing is broadcast, so both sides can be of any size.
+The top level of the data's tree is shared by the cluster: centres chosen from a sample divide all rows into
+cells. A query first searches the cell that it lies in, and then only the other cells whose covering radius
+lets them reach its k-th score. A cell's rows and visitors are dealt into blocks of bounded size, and a task
+searches one block for another with two cover trees of their own (see `cover_tree`).
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,18 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.vectors import ship_with_tasks
 from kerbline.llm.arrays import matrix
-from kerbline.llm.cover_tree import NO_SCORE, DualSearch
+from kerbline.llm.cover_tree import NO_SCORE, Balls, DualSearch, cover
 from kerbline.operators.materialize import Materialized, materialize
 from kerbline.sources.tables import cores
 
 ship_with_tasks(__name__)
 
-_BLOCKS = ["query_block", "data_block"]
+# These bound the sample and the list of cells, which are all that is ever collected or broadcast.
+MOST_CELLS = 1024
+SAMPLED_ROWS_PER_CELL = 16
+
+_BLOCKS = ["cell", "query_block", "data_block"]
+_QUERIES_ROUTED_AT_ONCE = 256
 
 
 def quantized(vector: str, steps: int) -> Column:
@@ -38,28 +45,96 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, rows_per_blo
     """
     if k < 1:
         raise ValueError("k must be 1 or more")
-    queries, data = _usable(queries), _usable(data)
-    query_blocks = max(math.ceil(queries.count / rows_per_block), 1)
-    data_blocks = max(math.ceil(data.count / rows_per_block), math.ceil(cores(data.rows) / query_blocks))
-
-    def search(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
-        return _search_block(some_queries, some_data.sort_by("vec_id"), k)
+    data = materialize(_usable(data))
+    centres = _centres(data, min(max(math.ceil(data.count / rows_per_block), cores(data.rows)), MOST_CELLS))
+    queries, data = (materialize(_with_cell(rows, centres)).rows for rows in (_usable(queries), data.rows))
+    cells = materialize(
+        data.groupBy("cell").agg(
+            F.max("distance").alias("radius"),
+            F.max("norm").alias("longest"),
+            F.ceil(F.count("*") / rows_per_block).alias("data_blocks"),
+        )
+    ).rows
+
+    at_home = queries.withColumn("floor", F.lit(None).cast("bigint"))
+    found = materialize(_best(_search(at_home, data, cells, k, rows_per_block), k)).rows
+    floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    abroad = _in_promising_cells(queries.join(floors, "vec_id", "left"), cells.toArrow(), centres)
+    return _best(found.drop("rank").union(_search(abroad, data, cells, k, rows_per_block)), k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.selectExpr("bigint(vec_id)", "CAST(vector AS array<bigint>)")
+    fitting = typed.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9.2e18")
+    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        blocked = rows.selectExpr("*", f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}")
-        return blocked.selectExpr("*", f"explode(sequence(0, {other_blocks - 1})) AS {other}")
 
-    left = dealt(queries.rows, "query_block", query_blocks, "data_block", data_blocks).groupBy(*_BLOCKS)
-    right = dealt(data.rows, "data_block", data_blocks, "query_block", query_blocks).groupBy(*_BLOCKS)
-    found = left.cogroup(right).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame) -> Materialized:
-    typed = rows.selectExpr("bigint(vec_id)", "CAST(vector AS array<bigint>)")
-    fitting = typed.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9.2e18")
-    return materialize(fitting.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+def _centres(data: Materialized, cells: int) -> np.ndarray:
+    sample = data.rows.orderBy(F.xxhash64("vec_id")).limit(cells * SAMPLED_ROWS_PER_CELL).toArrow()
+    points = matrix(sample["vector"], width=1).astype(np.float64) if data.count else np.zeros((1, 1))
+    return points[cover(points, radius=0, most=cells)[0]]
+
+
+def _aligned(vectors: pa.Array | pa.ChunkedArray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors as a matrix of the type of another, and both padded to the same width."""
+    points = matrix(vectors, width=others.shape[1]).astype(others.dtype, copy=False)
+    return points, np.pad(others, [(0, 0), (0, points.shape[1] - others.shape[1])])
+
+
+def _with_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `cell` of the nearest centre, the `distance` from it, and the vector's `norm`."""
+
+    @F.arrow_udf("cell bigint, distance double, norm double")
+    def place(vectors: pa.Array) -> pa.Array:
+        points, middles = _aligned(vectors, centres)
+        cell = (points @ middles.T - (middles**2).sum(axis=1) / 2).argmax(axis=1)
+        lengths = np.linalg.norm([points - middles[cell], points], axis=2)
+        return pa.StructArray.from_arrays([cell, *lengths], ["cell", "distance", "norm"])
+
+    return rows.select("*", F.inline(F.array(place("vector"))))
+
+
+def _in_promising_cells(queries: DataFrame, cells: pa.Table, centres: np.ndarray) -> DataFrame:
+    """Each query under every `cell` but its own that could hold a row which reaches its `floor`."""
+    numbers, radius, longest = (cells[name].to_numpy() for name in ("cell", "radius", "longest"))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _QUERIES_ROUTED_AT_ONCE):
+                some = batch.slice(start, _QUERIES_ROUTED_AT_ONCE)
+                points, middles = _aligned(some["vector"], centres[numbers])
+                bounds = Balls.of_points(points).upper_bounds(Balls(middles, radius, longest))
+                promising = bounds >= some["floor"].fill_null(NO_SCORE).to_numpy()[:, None]
+                yield some.append_column("cells", pa.array([numbers[line] for line in promising]))
+
+    schema = "vec_id bigint, vector array<bigint>, floor bigint, cell bigint, cells array<bigint>"
+    routed = materialize(queries.select("vec_id", "vector", "floor", "cell").mapInArrow(route, schema)).rows
+    return routed.withColumn("cell", F.expr("explode(array_remove(cells, cell))"))
+
+
+def _search(visitors: DataFrame, data: DataFrame, cells: DataFrame, k: int, rows_per_block: int) -> DataFrame:
+    """The best rows of every block of a cell for each of the cell's visitors. Unvisited cells stay in place."""
+    busy = visitors.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_block).alias("query_blocks"))
+    blocks = F.broadcast(materialize(busy.join(F.broadcast(cells), "cell")).rows)
+
+    def dealt(rows: DataFrame, own: str, other: str, *extra: str) -> DataFrame:
+        return rows.join(blocks, "cell").selectExpr(
+            *("vec_id", "vector", *extra, "cell AS cell"),
+            f"pmod(xxhash64(vec_id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+
+    def search(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
+        return _search_block(some_queries, some_data.sort_by("vec_id"), k)
+
+    left, right = dealt(visitors, "query", "data", "floor"), dealt(data, "data", "query")
+    paired = left.groupBy(*_BLOCKS).cogroup(right.groupBy(*_BLOCKS))
+    return paired.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def _search_block(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
@@ -67,8 +142,8 @@ def _search_block(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     if len(query_ids) == 0 or len(ids) == 0:
         return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    points = matrix(data["vector"], width=matrix(queries["vector"], width=1).shape[1])
-    search = DualSearch(matrix(queries["vector"], width=points.shape[1]), points, k + 1)
+    points = _aligned(queries["vector"], matrix(data["vector"], width=1))
+    search = DualSearch(*points, k + 1, floors=queries["floor"].fill_null(NO_SCORE).to_numpy())
     found = ids[search.rows]
     hits = np.nonzero((search.scores != NO_SCORE) & (found != query_ids[:, None]))
     return pa.table({"query_id": query_ids[hits[0]], "vec_id": found[hits], "score": search.scores[hits]})

@@ -1,11 +1,12 @@
 """The dual-tree search against scoring every pair."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from kerbline.llm import queries
+from kerbline.llm import queries, top_k
 from kerbline.llm.cover_tree import CoverTree, DualSearch
 from kerbline.llm.top_k import top_inner_products
 from tests.llm.support import assert_matches_statement, with_clashing_columns
@@ -36,15 +37,15 @@ def test_the_query_matches_its_statement(spark, data_dir):
 
 def test_children_are_nested_separated_and_cover_their_parent():
     tree = CoverTree(np.random.default_rng(1).integers(-99, 99, size=(3000, 3)))
-    for node in range(len(tree.radius)):
+    for node in range(len(tree.balls.radius)):
         members, children = tree.members([node]), tree.children([node])
-        distances = np.linalg.norm(tree.points[members] - tree.centre[node], axis=1)
-        assert distances.max() == pytest.approx(tree.radius[node])
+        distances = np.linalg.norm(tree.points[members] - tree.balls.centre[node], axis=1)
+        assert distances.max() == pytest.approx(tree.balls.radius[node])
         if len(children):
             assert sorted(tree.members(children)) == sorted(members)
-            assert (tree.centre[children[0]] == tree.centre[node]).all()
-            gaps = [math.dist(tree.centre[a], tree.centre[b]) for a in children for b in children if a < b]
-            assert min(gaps) >= tree.radius[children].max()
+            assert (tree.balls.centre[children[0]] == tree.balls.centre[node]).all()
+            gaps = [math.dist(a, b) for a, b in combinations(tree.balls.centre[children], 2)]
+            assert min(gaps) >= tree.balls.radius[children].max()
 
 
 def test_clusters_are_pruned_without_losing_a_neighbour():
@@ -54,6 +55,20 @@ def test_clusters_are_pruned_without_losing_a_neighbour():
     assert search.pairs_scored < 0.15 * scores.size
 
 
+def test_clustered_queries_visit_few_cells(spark, monkeypatch):
+    search, visits = top_k._search, []
+
+    def counting(visitors, *rest):
+        visits.append(visitors.count())
+        return search(visitors, *rest)
+
+    monkeypatch.setattr(top_k, "_search", counting)
+    data = list(enumerate(clustered(4, 2000).tolist()))
+    found = top_inner_products(vector_table(spark, data[::20]), vector_table(spark, data), k=5, rows_per_block=50)
+    assert_same_rows(found, list(best(data[::20], data, 5)))
+    assert sum(visits) < 3 * len(data[::20])
+
+
 def test_ties_and_a_hot_vector_across_many_blocks(spark, any_scale):
     vectors = [*np.random.default_rng(3).integers(-2, 3, size=(400, 4)).tolist(), *[[2, 2, 2, 2]] * 200]
     data = list(enumerate(vectors, -100))
