@@ -37,18 +37,20 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For every row of embeddings (vec_id, embedding, label): `vec_id`, `n_links`, `component_id` and `kept`.
 
-    Two rows are linked if they have the same label and length and a cosine of `threshold` or more.
-    `n_links` counts a row's own links, `component_id` is the smallest id that it reaches, itself included,
-    and a row is `kept` if that is its own. A row links with nothing if its label is null or its vector is
-    null, empty or zero or has a null or non-finite component. Repeated rows are linked with each other. A
-    row with a null id links like any other, and is kept only if it reaches no id. Other columns are ignored.
+    Two rows are linked if they have the same label and length and their cosine, in double precision, is
+    `threshold` or more. `n_links` counts a row's own links, `component_id` is the smallest id that it reaches,
+    itself included, and a row is `kept` if that is its own.
+
+    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
+    non-finite component. Repeated rows are linked with each other. A row with a null id links like any other,
+    and is kept only if it reaches no id. Other columns are ignored.
 
     `width`, the dimensions of a subspace, and `rows_per_chunk`, half of what a task holds, do not affect
     the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    rows = embeddings.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    rows = embeddings.selectExpr("vec_id", "label", "embedding AS vector")
     rows = rows.withColumn("digest", F.expr(f"IF({_USABLE}, {_DIGEST}, NULL)"))
     distinct = (
         rows.where("digest IS NOT NULL")

@@ -90,7 +90,7 @@ def _within(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors scaled by powers of two, which changes no cosine but keeps squares in range, and their lengths."""
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.linalg.norm(vectors, axis=1)
 
 

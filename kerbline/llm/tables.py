@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.schemas import Schema, ddl
+from kerbline.operators.columns import conform
+from kerbline.schemas import Schema
 from kerbline.sources.tables import table_path
 
 CORPUS_TABLES: dict[str, Schema] = {
@@ -14,5 +15,10 @@ CORPUS_TABLES: dict[str, Schema] = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with its declared schema: narrower numbers are widened, absent columns are null."""
-    return spark.read.schema(ddl(CORPUS_TABLES[name])).parquet(table_path(data_dir, name))
+    """A corpus table with exactly its declared columns; those that the files lack are null.
+
+    Vectors stored in single precision stay so, which halves what is shuffled.
+    """
+    rows = spark.read.parquet(table_path(data_dir, name))
+    single = {column: kind for column, kind in rows.dtypes if column in CORPUS_TABLES[name] and kind == "array<float>"}
+    return conform(rows, CORPUS_TABLES[name] | single)
