@@ -6,8 +6,10 @@ class is what such links connect. Pairs are never listed, since one bucket may h
 1. Exact copies become one node.
 2. Buckets that overlap are gathered into neighbourhoods, so a text is not sent out once for every band.
 3. A task links the texts of one chunk of a neighbourhood, together with its most central text.
-4. Where that leaves a neighbourhood of several chunks in several classes, the texts outside the largest
-   class are compared with all others, tile by tile. No candidate is skipped, however large its bucket.
+4. In a neighbourhood of several chunks, a text is settled if too many of its shingles occur in no other
+   class. That rules out, without any comparison, the texts that only share boilerplate.
+5. Of the rest, those outside the largest class are compared with all others, tile by tile. So no link is
+   lost, however large its bucket.
 """
 
 from dataclasses import dataclass
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.linking import in_tiles, least_reached, linked_nodes
-from kerbline.llm.shingles import band_keys, link_similar
+from kerbline.llm.shingles import DEALT_LISTS, band_keys, count_private, deal_shingles, link_similar
 from kerbline.llm.texts import TEXT_BYTES, TEXT_DIGEST, fetch, in_small_batches, slices
 from kerbline.operators.joins import join_lookup
 from kerbline.operators.materialize import materialize
@@ -26,6 +28,7 @@ from kerbline.operators.materialize import materialize
 _BYTES_SIGNED_AT_ONCE = 2**18
 # What a text takes in a tile besides its own bytes, so that a chunk of tiny texts is bounded too.
 _ROW_BYTES = 512
+_CHUNKS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -57,13 +60,13 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_COPIES)
     texts = in_small_batches(documents).selectExpr("doc_id", f"{TEXT_DIGEST} AS digest", f"{TEXT_BYTES} AS text")
     signed = materialize(_signed(texts, similarity).withColumn("row", F.monotonically_increasing_id())).rows
     nodes = materialize(
-        signed.groupBy("digest", "size", "bands")
+        signed.groupBy("digest", "size", "shingles", "bands")
         .agg(F.count("*").alias("copies"), F.expr("min(struct(doc_id IS NULL, doc_id, digest, row)) AS first"))
         .withColumn("node", F.monotonically_increasing_id())
     ).rows
 
     members = materialize(_neighbourhoods(nodes)).rows
-    candidates = nodes.join(members, "node", "left_semi").select("node", "digest", "bands")
+    candidates = nodes.join(members, "node", "left_semi").select("node", "digest", "shingles", "bands")
     contents = materialize(candidates.join(fetch(texts.drop("doc_id"), candidates, ["digest"]), "digest")).rows
     edges = _links(members, contents.drop("digest"), similarity)
 
@@ -93,11 +96,13 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            keys = [band_keys(some.to_pylist(), *shape) for some in slices(batch["text"], _BYTES_SIGNED_AT_ONCE)]
-            yield batch.drop_columns("text").append_column("bands", pa.array(list(np.concatenate(keys))))
+            signed = [band_keys(some.to_pylist(), *shape) for some in slices(batch["text"], _BYTES_SIGNED_AT_ONCE)]
+            keys, shingles = map(np.concatenate, zip(*signed, strict=True))
+            described = batch.drop_columns("text").append_column("shingles", pa.array(shingles))
+            yield described.append_column("bands", pa.array(list(keys)))
 
     sized = texts.selectExpr("bigint(doc_id)", "digest", f"length(text) + {_ROW_BYTES}L AS size", "text")
-    return sized.mapInArrow(sign, "doc_id bigint, digest binary, size bigint, bands array<bigint>")
+    return sized.mapInArrow(sign, "doc_id bigint, digest binary, size bigint, shingles bigint, bands array<bigint>")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
@@ -140,10 +145,30 @@ def _links(members: DataFrame, contents: DataFrame, similarity: Similarity) -> D
         return edges
 
     undecided = dealt.where("chunks > 1").select(*members.columns).join(linked_nodes(edges), "node", "left")
-    undecided = materialize(undecided.withColumn("component", F.coalesce("component", "node"))).rows
+    undecided = _unsettled(undecided.withColumn("component", F.coalesce("component", "node")), contents, similarity)
     return edges.union(verified(_outsider_tiles(undecided, similarity.chunk_bytes)))
 
 
+def _unsettled(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough shingles in common with other components for a link to be possible."""
+    members = materialize(members, size="sum(size)")
+    words, parts = similarity.words, members.metrics["size"] // (_CHUNKS_PER_PART * similarity.chunk_bytes) + 1
+
+    def deal(batches):
+        return (deal_shingles(batch, words, parts) for batch in batches)
+
+    texts = members.rows.select("node", "component").distinct().join(contents.select("node", "text"), "node")
+    dealt = texts.mapInArrow(deal, "part bigint, " + ", ".join(f"{name} array<bigint>" for name in DEALT_LISTS))
+    counted = dealt.groupBy("part").applyInArrow(count_private, "node bigint, private bigint")
+    settled = (
+        counted.groupBy("node")
+        .agg(F.sum("private").alias("private"))
+        .join(contents.select("node", "shingles"), "node")
+        .where((F.col("shingles") - F.col("private")) / F.col("shingles") < similarity.threshold)
+    )
+    return materialize(members.rows.join(settled, "node", "left_anti")).rows
+
+
 def _outsider_tiles(members: DataFrame, chunk_bytes: int) -> DataFrame:
     """Tiles that hold every pair of a neighbourhood's members, except pairs within its largest component."""
     components = members.groupBy("neighbourhood", "component").agg(F.sum("size").alias("size"))

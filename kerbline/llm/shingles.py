@@ -1,4 +1,4 @@
-"""Texts as bags of word shingles: their band keys, and the exact comparison of the texts in one tile."""
+"""Texts as bags of word shingles: their band keys, their private shingles, and exact comparisons in a tile."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from kerbline.functions.vectors import ship_with_tasks
-from kerbline.llm.arrays import GOLDEN_GAMMA, matrix, ranges, scramble
+from kerbline.functions.vectors import owners, ship_with_tasks
+from kerbline.llm.arrays import GOLDEN_GAMMA, matrix, ranges, runs, scramble
 from kerbline.llm.bag_minhash import signatures
 
 ship_with_tasks(__name__)
 
+DEALT_LISTS = ("shingle", "node", "component", "count")
+
+_SEVERAL = -1
+
 
 def shingle_bags(texts: Sequence[bytes], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct shingles of all texts end to end, their counts, and how many each text has."""
@@ -29,10 +33,46 @@ def _shingles(text: bytes, words: int) -> np.ndarray:
     return shingles
 
 
-def band_keys(texts: Sequence[bytes], words: int, bands: int, slots_per_band: int) -> np.ndarray:
-    """For each text, a hash of every band of its signature."""
-    times = signatures(*shingle_bags(texts, words), bands * slots_per_band)
-    return scramble(times.view(np.uint64)).reshape(len(texts), bands, slots_per_band).sum(axis=2).view(np.int64)
+def band_keys(texts: Sequence[bytes], words: int, bands: int, slots_per_band: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, a hash of every band of its signature, and its number of shingles with repeats."""
+    hashes, counts, sizes = shingle_bags(texts, words)
+    times = signatures(hashes, counts, sizes, bands * slots_per_band)
+    keys = scramble(times.view(np.uint64)).reshape(len(texts), bands, slots_per_band).sum(axis=2)
+    return keys.view(np.int64), np.add.reduceat(counts, sizes.cumsum() - sizes)
+
+
+def deal_shingles(texts: pa.RecordBatch, words: int, parts: int) -> pa.RecordBatch:
+    """The shingles of some texts by `part`, as lists of their `shingle`, `node`, `component` and `count`.
+
+    A shingle that several components have here is entered once, under none, so boilerplate is not piled up.
+    """
+    hashes, counts, sizes = shingle_bags(texts["text"].to_pylist(), words)
+    order = hashes.argsort()
+    holder, hashes, counts = owners(sizes)[order], hashes[order], counts[order]
+    components = _sole_component(hashes, texts["component"].to_numpy()[holder])
+    entered = components != _SEVERAL
+    entered[runs(hashes)[0]] = True
+
+    part = ((hashes[entered] >> 32) * parts >> 32).astype(np.int64)
+    starts, _ = runs(part)
+    columns = hashes.view(np.int64), texts["node"].to_numpy()[holder], components, counts
+    lists = [pa.ListArray.from_arrays(np.append(starts, len(part)), column[entered]) for column in columns]
+    return pa.record_batch([part[starts], *lists], ["part", *DEALT_LISTS])
+
+
+def count_private(part: pa.Table) -> pa.Table:
+    """For each `node`, how many of its shingles in this part are `private`: found in no other component."""
+    hashes, nodes, components, counts = (part[name].combine_chunks().flatten().to_numpy() for name in DEALT_LISTS)
+    order = hashes.argsort()
+    private = order[_sole_component(hashes[order], components[order]) != _SEVERAL]
+    totals = pa.table({"node": nodes[private], "count": counts[private]}).group_by("node", use_threads=False)
+    return totals.aggregate([("count", "sum")]).rename_columns({"count_sum": "private"})
+
+
+def _sole_component(sorted_hashes: np.ndarray, components: np.ndarray) -> np.ndarray:
+    starts, sizes = runs(sorted_hashes)
+    lowest, highest = np.minimum.reduceat(components, starts), np.maximum.reduceat(components, starts)
+    return np.where(lowest == highest, lowest, _SEVERAL).repeat(sizes)
 
 
 def link_similar(tile: pa.Table, words: int, threshold: float) -> pa.Table:
