@@ -11,6 +11,9 @@ from kerbline.operators.materialize import Materialized
 BROADCAST_BYTES_SETTING = "spark.kerbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# What a broadcast hash table takes for each row besides the row itself: a copy of the key, and its slots.
+HASH_ENTRY_BYTES = 128
+
 ROWS_PER_SALT_SETTING = "spark.kerbline.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 1_000_000
 
@@ -21,7 +24,7 @@ MOST_SALTED_KEYS = 10_000
 def fits_broadcast(side: Materialized) -> bool:
     """Whether measured rows are small enough to send to every executor."""
     limit = side.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return side.size_bytes <= int(limit)
+    return side.size_bytes + side.count * HASH_ENTRY_BYTES <= int(limit)
 
 
 def join_on(
