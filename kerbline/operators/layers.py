@@ -66,6 +66,8 @@ class Layers:
         losses = dict(join_lookup(rows, unwanted, keys, "left_semi").groupBy(LAYER).count().collect())
         if losses:
             state["sizes"] = [size - losses.get(layer, 0) for layer, size in enumerate(state["sizes"])]
+            while state["sizes"][-1:] == [0]:
+                state["sizes"].pop()
             rest = join_lookup(rows.where(F.col(LAYER).isin(*losses)), unwanted, keys, "left_anti")
             self.table.replace(rest, partitions=losses, label=json.dumps(state))
 

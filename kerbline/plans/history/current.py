@@ -1,5 +1,6 @@
 """Stored tables of current counts and roads that are kept up to date by merging batches into them."""
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -91,25 +92,25 @@ def refresh_traffic_mart(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the raw counts loaded from `since` on to the stored mart; returns it without and with them.
 
-    A copy of both is kept, labelled with the loads that it covers. The earlier loads are staged only if
-    neither copy covers exactly them, so not when a run is repeated or goes on where the last one ended.
+    A copy of both is kept, labelled with the number of rows that it covers of each load. The earlier loads
+    are staged again only if neither copy covers exactly them, or if the raw table has lost rows since. So
+    they are not when a run is repeated, or goes on where the last one ended.
     """
     before, after = (target.table(f"traffic_mart_{side}_refresh") for side in ("before", "after"))
     is_new = F.col("loaded_at") >= F.lit(since)
-    history = _loads(raw.where(~is_new))
-    if after.holds(history):
+    loads = sorted(raw.groupBy(F.format_string("%d", F.unix_micros("loaded_at")), is_new).count().collect())
+    landed = {time: rows for time, _, rows in loads}
+    history = json.dumps({time: rows for time, new, rows in loads if not new})
+    applied = (version := after.current()) and version.label
+    only_grown = applied and all(rows <= landed.get(time, 0) for time, rows in json.loads(applied).items())
+
+    if applied == history:
         before.replace(after.read(), label=history)
-    elif not before.holds(history):
-        before.clear()
+    elif not (only_grown and before.holds(history)):
         after.clear()
         before.replace(apply_to_traffic_mart(target, raw.where(~is_new), centroids, afresh=True), label=history)
-    return before.read(), after.replace(apply_to_traffic_mart(target, raw.where(is_new), centroids), label=_loads(raw))
-
-
-def _loads(raw: DataFrame) -> str:
-    """A label that changes whenever a load is added or removed or gains rows. Only the load times are read."""
-    loads = raw.groupBy("loaded_at").count()
-    return "{} loads, checksum {}".format(*loads.selectExpr("count(*)", "bit_xor(xxhash64(loaded_at, count))").first())
+    refreshed = apply_to_traffic_mart(target, raw.where(is_new), centroids)
+    return before.read(), after.replace(refreshed, label=json.dumps(landed))
 
 
 def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -100,6 +100,7 @@ def test_an_incremental_refresh_can_be_repeated_continued_and_turned_back(spark,
     assert len(fills) == 1
     assert_same_rows(refreshed(3, day(2)), [("A", "removed"), ("B", "added")])
     assert_same_rows(TRAFFIC_MART.table(target).read().select("borough", "count_points"), [("B", 2)])
+    assert_same_rows(refreshed(1, day(2)), [("A", "same")])
 
 
 @pytest.mark.parametrize("stopped_at", ["mart_borough_traffic_summary", "mart_counts"])
