@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.sql import Sql, double
 from kerbline.llm.linking import in_tiles, least_reached, linked_nodes
 from kerbline.llm.shingles import DEALT_LISTS, band_keys, count_private, deal_shingles, link_similar
 from kerbline.llm.texts import TEXT_BYTES, TEXT_DIGEST, fetch, in_small_batches, slices
 from kerbline.operators.joins import join_lookup
-from kerbline.operators.materialize import materialize
+from kerbline.operators.materialize import Materialized, materialize
 
 _BYTES_SIGNED_AT_ONCE = 2**18
 # What a text takes in a tile besides its own bytes, so that a chunk of tiny texts is bounded too.
@@ -66,7 +67,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_COPIES)
     ).rows
 
     members = materialize(_neighbourhoods(nodes)).rows
-    candidates = nodes.join(members, "node", "left_semi").select("node", "digest", "shingles", "bands")
+    candidates = nodes.join(members, "node", "left_semi").select("node", "digest", "bands")
     contents = materialize(candidates.join(fetch(texts.drop("doc_id"), candidates, ["digest"]), "digest")).rows
     edges = _links(members, contents.drop("digest"), similarity)
 
@@ -111,27 +112,18 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     A bucket goes to the lowest node that shares any bucket with its own lowest node. A member's `pull` is
     the summed size of its buckets there, which is greatest for the text that the others were copied from.
     """
-    banded = nodes.selectExpr("node", "size", "explode(bands) AS band")
+    member = "node", "size", "shingles"
+    banded = nodes.selectExpr(*member, "explode(bands) AS band")
     buckets = banded.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("pull"))
     entries = join_lookup(banded, materialize(buckets.where("pull > 1")), ["band"])
-    entries = materialize(entries.groupBy("lowest", "node", "size").agg(F.sum("pull").alias("pull"))).rows
+    entries = materialize(entries.groupBy("lowest", *member).agg(F.sum("pull").alias("pull"))).rows
     lowest_met = entries.groupBy("node").agg(F.min("lowest").alias("neighbourhood"))
     gathered = join_lookup(entries, materialize(lowest_met.withColumnRenamed("node", "lowest")), ["lowest"])
-    return gathered.groupBy("neighbourhood", "node", "size").agg(F.sum("pull").alias("pull"))
+    return gathered.groupBy("neighbourhood", *member).agg(F.sum("pull").alias("pull"))
 
 
 def _links(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the same nodes as all similar pairs within neighbourhoods would."""
-    words, threshold = similarity.words, similarity.threshold
-
-    def link(tile: pa.Table) -> pa.Table:
-        return link_similar(tile, words, threshold)
-
-    def verified(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("neighbourhood", "tile", "on_left", "on_right", "node", "component", "pull")
-        grouped = filled.join(contents, "node").groupBy("neighbourhood", "tile")
-        return materialize(grouped.applyInArrow(link, "src bigint, dst bigint")).rows
-
     large = materialize(
         members.groupBy("neighbourhood")
         .agg(F.ceil(F.sum("size") / similarity.chunk_bytes).alias("chunks"), F.expr("max(struct(pull, node)) AS hub"))
@@ -140,18 +132,47 @@ def _links(members: DataFrame, contents: DataFrame, similarity: Similarity) -> D
     dealt = join_lookup(members, large, ["neighbourhood"], "left")
     chunks = dealt.selectExpr("neighbourhood", "pmod(xxhash64(node), coalesce(chunks, 1)) AS tile", "pull", "node")
     hubs = large.rows.selectExpr("neighbourhood", "explode(sequence(0, chunks - 1)) AS tile", "hub.*")
-    edges = verified(chunks.union(hubs).selectExpr("*", "node AS component", "true AS on_left", "true AS on_right"))
+    tiles = chunks.union(hubs).selectExpr("*", "node AS component", "true AS on_left", "true AS on_right")
+    edges = _verified(tiles, contents, similarity)
     if large.count == 0:
         return edges
 
     undecided = dealt.where("chunks > 1").select(*members.columns).join(linked_nodes(edges), "node", "left")
-    undecided = _unsettled(undecided.withColumn("component", F.coalesce("component", "node")), contents, similarity)
-    return edges.union(verified(_outsider_tiles(undecided, similarity.chunk_bytes)))
+    undecided = materialize(undecided.withColumn("component", F.coalesce("component", "node")), size="sum(size)")
+    contents = materialize(join_lookup(contents, undecided, ["node"], "left_semi")).rows
+    tiles = _outsider_tiles(_unsettled(undecided, contents, similarity), similarity.chunk_bytes)
+    return edges.union(_verified(tiles, contents, similarity))
+
+
+def _verified(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges that exact comparisons within the tiles give."""
+    words, threshold = similarity.words, similarity.threshold
+
+    def link(tile: pa.Table) -> pa.Table:
+        return link_similar(tile, words, threshold)
+
+    filled = tiles.select("neighbourhood", "tile", "on_left", "on_right", "node", "component", "pull")
+    grouped = filled.join(contents, "node").groupBy("neighbourhood", "tile")
+    return materialize(grouped.applyInArrow(link, "src bigint, dst bigint")).rows
+
+
+def _unsettled(members: Materialized, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough shingles in common with other components for a link to be possible.
 
+    Of two linked texts, the shorter has enough of them even for a partner of its own length. So a text is
+    settled if it has too few for the shortest text of that kind in its neighbourhood.
+    """
+
+    def could_link(partner: Sql) -> Sql:
+        return f"shared / (shingles + greatest({partner}, shared) - shared) >= {double(similarity.threshold)}"
+
+    counted = materialize(_with_shared_shingles(members, contents, similarity)).rows
+    shortest = counted.where(could_link("shingles")).groupBy("neighbourhood").agg(F.min("shingles").alias("shortest"))
+    return join_lookup(counted, materialize(shortest), ["neighbourhood"], "left_semi", could_link("shortest"))
 
-def _unsettled(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough shingles in common with other components for a link to be possible."""
-    members = materialize(members, size="sum(size)")
+
+def _with_shared_shingles(members: Materialized, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's number of `shingles`, and how many of them are `shared` with any other component."""
     words, parts = similarity.words, members.metrics["size"] // (_CHUNKS_PER_PART * similarity.chunk_bytes) + 1
 
     def deal(batches):
@@ -160,13 +181,8 @@ def _unsettled(members: DataFrame, contents: DataFrame, similarity: Similarity)
     texts = members.rows.select("node", "component").distinct().join(contents.select("node", "text"), "node")
     dealt = texts.mapInArrow(deal, "part bigint, " + ", ".join(f"{name} array<bigint>" for name in DEALT_LISTS))
     counted = dealt.groupBy("part").applyInArrow(count_private, "node bigint, private bigint")
-    settled = (
-        counted.groupBy("node")
-        .agg(F.sum("private").alias("private"))
-        .join(contents.select("node", "shingles"), "node")
-        .where((F.col("shingles") - F.col("private")) / F.col("shingles") < similarity.threshold)
-    )
-    return materialize(members.rows.join(settled, "node", "left_anti")).rows
+    private = counted.groupBy("node").agg(F.sum("private").alias("private"))
+    return members.rows.join(private, "node", "left").selectExpr("*", "shingles - coalesce(private, 0) AS shared")
 
 
 def _outsider_tiles(members: DataFrame, chunk_bytes: int) -> DataFrame:

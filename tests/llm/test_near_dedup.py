@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kerbline.llm import queries
+from kerbline.llm import near_dedup, queries
 from kerbline.llm.arrays import scramble
 from kerbline.llm.bag_minhash import signatures
 from kerbline.llm.near_dedup import Similarity, near_duplicates, without_near_duplicates
@@ -71,6 +71,19 @@ def test_no_link_is_lost_in_large_groups_around_the_threshold(corpus, any_scale)
     assert_same_rows(near_duplicates(corpus("documents", rows), similarity).select("doc_id", "class_id"), classes(rows))
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared_across_chunks(corpus, monkeypatch):
+    outsider_tiles, dealt = near_dedup._outsider_tiles, []
+
+    def counting(members, chunk_bytes):
+        dealt.append(members.count())
+        return outsider_tiles(members, chunk_bytes)
+
+    monkeypatch.setattr(near_dedup, "_outsider_tiles", counting)
+    rows = [(number, f"{prose(-1, 100)} {prose(number + 2, 20)}") for number in range(300)]
+    assert near_duplicates(corpus("documents", rows), Similarity(chunk_bytes=20_000)).where("kept").count() == 300
+    assert dealt == [0]
+
+
 def test_the_threshold_is_inclusive_and_repetition_counts(corpus):
     words, others, line = prose(1, 104).split(), prose(2, 104).split(), prose(3, 10) + " "
     texts = [words, words[:84], others, others[:83], (line * 2).split(), (line * 9).split(), (line * 10).split()]
