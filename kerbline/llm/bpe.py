@@ -8,7 +8,7 @@ The vocabulary travels with the tasks, and neither direction needs a shuffle.
 import base64
 import heapq
 import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import compress
 from pathlib import Path
@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.vectors import nest_like, ship_with_tasks, unnest
 from kerbline.llm.perfect_hash import PerfectHash
-from kerbline.llm.texts import BATCH_BYTES, TEXT_BYTES, in_small_batches, slices
+from kerbline.llm.texts import TEXT_BYTES, in_small_batches, slices
 
 ship_with_tasks(__name__)
 
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Tokens as an array of ids; as little-endian unsigned 32-bit ids, which trainers map into memory; and as the
+# bytes that the ids decode to. Making all that are wanted in one go takes one Python worker per task, not two.
+FORMS = {"ids": "array<int>", "packed": "binary", "decoded": "binary"}
+
 _REMEMBERED_MERGES = 300_000
-_ID = np.dtype("<u4")
+_BYTES_ENCODED_AT_ONCE = 2**19
 
 
 class Vocabulary:
@@ -76,19 +80,23 @@ class Vocabulary:
         return pc.binary_join(nest_like(id_lists, self._token_of_id.take(known)), b"")
 
 
-def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -> DataFrame:
-    """Add the ids of each whole `text` as an array, replacing any column called `output`.
+def with_tokens(
+    documents: DataFrame, vocabulary: Vocabulary, forms: Sequence[str] = ("ids",), output: str = "tokens"
+) -> DataFrame:
+    """Add the tokens of each whole `text` as a struct of some `FORMS`, replacing any column called `output`.
 
-    Rows are encoded one by one. A null or empty text has no ids, no string is a special token, and bytes
+    Rows are encoded one by one. A null or empty text has no tokens, no string is a special token, and bytes
     that are not UTF-8 are read as the replacement character. Which characters are letters or digits follows
     the Unicode version of the installed `regex`.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(f"{form} {FORMS[form]}" for form in forms))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merge = lru_cache(_REMEMBERED_MERGES)(partial(merge_pairs, vocabulary.ranks))
+        makers = {"ids": lambda ids: ids, "packed": _packed_lists, "decoded": vocabulary.decode}
         for texts in batches:
-            yield pa.concat_arrays([vocabulary.encode(some, merge) for some in slices(texts, BATCH_BYTES // 2)])
+            ids = [vocabulary.encode(some, merge) for some in slices(texts, _BYTES_ENCODED_AT_ONCE)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(list(map(makers[form], ids))) for form in forms], forms)
 
     # Spark would copy a deterministic function into every expression that uses its result.
     return in_small_batches(documents).withColumn(output, encode.asNondeterministic()(F.expr(TEXT_BYTES)))
@@ -104,18 +112,6 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the layout that trainers map into memory."""
-
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        ids, sizes = unnest(id_lists)
-        parts = np.split(ids.to_numpy().astype(_ID), sizes.cumsum())[:-1]
-        return pa.array([part.tobytes() for part in parts], pa.binary())
-
-    return pack(token_ids)
-
-
 def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
     """The packed ids of a pre-token: neighbours that form a token merge, lowest rank first, then leftmost.
 
@@ -146,3 +142,8 @@ def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _packed_lists(id_lists: pa.ListArray) -> pa.Array:
+    ids, sizes = unnest(id_lists)
+    return pa.array([part.tobytes() for part in np.split(ids.to_numpy().astype("<u4"), sizes.cumsum()[:-1])])

@@ -59,12 +59,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes they decode to."""
-    tokens = vocabulary(tokenizer_dir)
-    return bpe.with_token_ids(_documents(spark, data_dir), tokens).select(
+    encoded = bpe.with_tokens(_documents(spark, data_dir), vocabulary(tokenizer_dir), forms=["packed", "decoded"])
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", tokens), 256).alias("decoded_sha256"),
+        "length(tokens.packed) DIV 4 AS n_tokens",
+        "sha2(tokens.packed, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -33,7 +33,7 @@ _TEXT_KEY = ["text_id", "text_hash"]
 _SEGMENT_KEY = ["anchor", "digest"]
 _CUT_COLUMNS = ["first", "windows", "anchor", "digest", "periodic"]
 
-_BYTES_SORTED_AT_ONCE = 3 * 2**19
+_BYTES_SORTED_AT_ONCE = 2**20
 _WINDOWS_COMPARED_AT_ONCE = 2**14
 _SAMPLED_SHARE, _HOT_IN_SAMPLE = 0.01, 10
 
@@ -156,7 +156,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _sorted_out(segments: DataFrame, length: int, packs: int) -> DataFrame:
-    """Deal the buckets into packs of a megabyte or two, and search each pack in one go."""
+    """Deal the buckets into packs of about a megabyte, and search each pack in one go."""
 
     def search(pack: pa.Table) -> pa.Table:
         return _search_buckets(pack.sort_by("anchor"), length)

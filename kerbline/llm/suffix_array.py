@@ -18,6 +18,14 @@ ship_with_tasks(__name__)
 
 def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The suffix arrays of byte strings that lie end to end in `data`, as positions in it, string by string."""
+    rank = _ranks(data, lengths)
+    positions = np.empty(len(data), np.int32)
+    positions[rank - owners(lengths) - 1] = np.arange(len(data), dtype=np.int32)
+    return positions
+
+
+def _ranks(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slot of every suffix, where each string's slots follow one for its sentinel."""
     groups = _Groups(data, lengths)
     shared = groups.refine()
 
@@ -30,10 +38,17 @@ def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         starts, sizes = runs(names)
         keys = (owners(sizes) * span + (followers - members)) * span + (rank.take(followers) - names)
         rank.put(members.take(keys.argsort()), ranges(names.take(starts), sizes))
+    return np.delete(rank, groups.sentinels)
 
-    positions = np.empty(len(data), np.int32)
-    positions[np.delete(rank, groups.sentinels) - owners(lengths) - 1] = np.arange(len(data))
-    return positions
+
+def _by_first_symbol(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All positions by lane, symbol and position, and the runs of one lane and symbol. A 0 starts a lane."""
+    keys = (symbols == 0).cumsum() << 9
+    keys += symbols
+    keys <<= 32
+    keys += np.arange(len(symbols), dtype=np.int32)
+    keys.sort()
+    return keys.astype(np.int32), *runs(keys >> 32)
 
 
 class _Groups:
@@ -48,17 +63,14 @@ class _Groups:
     def __init__(self, data: np.ndarray, lengths: np.ndarray):
         bounds = np.concatenate([[0], lengths.cumsum()])
         self.sentinels = bounds + np.arange(len(bounds))
-        symbols = np.insert(data.astype(np.int64) + 1, bounds, 0)
-        total = len(symbols)
-        symbols += owners(np.append(lengths, 0) + 1) << 9
-        ordered = np.sort((symbols << 32) + np.arange(total))
+        total = len(data) + len(bounds)
+        members, starts, sizes = _by_first_symbol(np.insert(data.astype(np.int16) + 1, bounds, 0))
 
         self.left, self.right = np.arange(-1, total - 1, dtype=np.int32), np.arange(1, total + 1, dtype=np.int32)
         self.group, self._size, self._ending_at, self._roll_start, self._roll_size = np.empty((5, total), np.int32)
         # A group's roll lists its founding members by position; those that leave later are not struck off.
         self._rolls, self._enrolled = np.empty(2 * total, np.int32), 0
-        starts, sizes = runs(ordered >> 32)
-        self._found(starts, ordered & 0xFFFFFFFF, starts, sizes)
+        self._found(starts.astype(np.int32), members, starts, sizes)
 
     def refine(self) -> list[np.ndarray]:
         """Process all groups in descending order. Returns, by step, the members of those with several."""

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "bands block bytes cell chunk component copies count cut digest document first host kept key level node path "
-    "payload point rank row score shard size slot spans stack text_hash text_id token_ids vector weight _salt _slab"
+    "payload point rank row score shard size slot spans stack text_hash text_id tokens vector weight _salt _slab"
 ).split()
 
 

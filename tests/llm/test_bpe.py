@@ -61,18 +61,18 @@ def test_every_character_is_split_as_the_public_encoder_does(vocabulary, public_
 def test_odd_and_very_long_texts_round_trip(corpus, vocabulary, public_encoder, any_scale):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 20_001, " " * 5000 + "x", prose(1, 500_000)]
     documents = corpus("documents", [(None, text) for text in texts])
-    tokens = bpe.with_token_ids(documents, vocabulary)
+    tokens = bpe.with_tokens(documents, vocabulary)
     assert tokens.columns == documents.columns
     assert_same_rows(
-        tokens.select("text", "token_ids", bpe.decoded("token_ids", vocabulary)),
+        tokens.select("text", "tokens.ids", bpe.decoded("tokens.ids", vocabulary)),
         [(text, public_encoder.encode_ordinary(text or ""), (text or "").encode()) for text in texts],
     )
 
 
 def test_broken_bytes_are_replaced_and_unknown_ids_decode_to_null(spark, vocabulary):
     # Deliberately corrupted text, made up for the test.
-    broken = bpe.with_token_ids(spark.sql("SELECT string(X'61FF62') AS text"), vocabulary)
-    assert_same_rows(broken.select(bpe.decoded("token_ids", vocabulary)), [("a\ufffdb".encode(),)])
+    broken = bpe.with_tokens(spark.sql("SELECT string(X'61FF62') AS text"), vocabulary, forms=["decoded"])
+    assert_same_rows(broken.select("tokens.*"), [("a\ufffdb".encode(),)])
     ids = spark.createDataFrame(zip([None, [], [64], [64, None], [-1], [50_256]]), "ids array<int>")
     assert_same_rows(ids.select(bpe.decoded("ids", vocabulary)), zip([None, b"", b"a", None, None, None]))
 
