@@ -65,13 +65,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    vocabulary = recipe.vocabulary()
-    return bpe.with_token_ids(_documents(docs), vocabulary).select(
+    return bpe.with_tokens(_documents(docs), recipe.vocabulary(), forms=["ids", "decoded"]).selectExpr(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decoded("token_ids", vocabulary) == F.expr(TEXT_BYTES)).alias("round_trips"),
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        f"tokens.decoded = {TEXT_BYTES} AS round_trips",
     )
 
 
