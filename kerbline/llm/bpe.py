@@ -6,10 +6,9 @@ The vocabulary travels with the tasks, and neither direction needs a shuffle.
 """
 
 import base64
-import heapq
 import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import compress
 from pathlib import Path
 
@@ -34,7 +33,44 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 FORMS = {"ids": "array<int>", "packed": "binary", "decoded": "binary"}
 
 _REMEMBERED_MERGES = 300_000
-_BYTES_ENCODED_AT_ONCE = 2**19
+_BYTES_ENCODED_AT_ONCE = 2**20
+
+
+class Merges(dict):
+    """The packed ids of pre-tokens, merged when first asked for and remembered until there are too many."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+        self._byte_ranks = [ranks[bytes([value])] for value in range(256)]
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= _REMEMBERED_MERGES:
+            self.clear()
+        self[piece] = ids = _packed(self._merge(piece))
+        return ids
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """Neighbours that form a token merge, lowest rank first and then leftmost, in O(n log n) steps.
+
+        A part is named by its first byte and linked to both neighbours. The heap keeps pairs whose parts
+        have since changed; they are skipped when they come up.
+        """
+        size, rank_of, ids = len(piece), self._ranks.get, [self._byte_ranks[value] for value in piece]
+        after, before = [*range(1, size + 2)], [*range(-1, size)]
+        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        heapify(heap)
+        while heap:
+            rank, start, end = heappop(heap)
+            middle = after[start]
+            if after[middle] != end:
+                continue
+            ids[start], ids[middle] = rank, None
+            after[start], before[end], after[middle] = end, start, size
+            if start > 0 and (rank := rank_of(piece[before[start] : end])) is not None:
+                heappush(heap, (rank, before[start], end))
+            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
+                heappush(heap, (rank, start, after[end]))
+        return [rank for rank in ids if rank is not None]
 
 
 class Vocabulary:
@@ -58,8 +94,8 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, texts: pa.Array, merge: Callable[[bytes], bytes]) -> pa.ListArray:
-        """The ids of texts given as bytes. `merge` gives the packed ids of a pre-token that is no token."""
+    def encode(self, texts: pa.Array, merges: Merges) -> pa.ListArray:
+        """The ids of texts given as bytes."""
         split = [self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts.to_pylist()]
         pieces = pa.array(split, pa.list_(pa.binary()))
         coded = pieces.flatten().dictionary_encode()
@@ -67,7 +103,7 @@ class Vocabulary:
 
         slots = self._hash.slots(distinct)
         missed = pc.not_equal(self._token_in_slot.take(slots), coded.dictionary)
-        merged = pa.array(list(map(merge, compress(distinct, missed.to_numpy(False).tolist()))), pa.binary())
+        merged = pa.array([merges[piece] for piece in compress(distinct, missed.to_numpy(False).tolist())], pa.binary())
         ids = pc.replace_with_mask(self._id_in_slot.take(slots), missed, merged)
 
         joined = pc.binary_join(nest_like(pieces, ids.take(coded.indices)), b"")
@@ -92,10 +128,10 @@ def with_tokens(
 
     @F.arrow_udf(", ".join(f"{form} {FORMS[form]}" for form in forms))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merge = lru_cache(_REMEMBERED_MERGES)(partial(merge_pairs, vocabulary.ranks))
+        merges = Merges(vocabulary.ranks)
         makers = {"ids": lambda ids: ids, "packed": _packed_lists, "decoded": vocabulary.decode}
         for texts in batches:
-            ids = [vocabulary.encode(some, merge) for some in slices(texts, _BYTES_ENCODED_AT_ONCE)]
+            ids = [vocabulary.encode(some, merges) for some in slices(texts, _BYTES_ENCODED_AT_ONCE)]
             yield pa.StructArray.from_arrays([pa.concat_arrays(list(map(makers[form], ids))) for form in forms], forms)
 
     # Spark would copy a deterministic function into every expression that uses its result.
@@ -112,34 +148,6 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode(token_ids)
 
 
-def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
-    """The packed ids of a pre-token: neighbours that form a token merge, lowest rank first, then leftmost.
-
-    A part is named by its first byte and linked to both neighbours. The heap keeps pairs whose parts have
-    since changed; they are skipped when they come up. So n bytes take O(n log n) steps.
-    """
-    size, rank_of = len(piece), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = after[start]
-        if after[middle] != end:
-            continue
-        after[start], before[end], after[middle] = end, start, size
-        if start > 0 and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heapq.heappush(heap, (rank, start, after[end]))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return _packed(ids)
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -4,7 +4,6 @@ import hashlib
 import struct
 import sys
 import unicodedata
-from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -20,8 +19,7 @@ ODD_TEXTS = [None, "", " ", "it's  I'LL\r\n\n x\u00a0\u2003 \x1c\x85", "<|endoft
 
 
 def encoded(vocabulary, texts):
-    merge = partial(bpe.merge_pairs, vocabulary.ranks)
-    return vocabulary.encode(pa.array(texts, pa.binary()), merge).to_pylist()
+    return vocabulary.encode(pa.array(texts, pa.binary()), bpe.Merges(vocabulary.ranks)).to_pylist()
 
 
 def test_the_query_on_the_whole_table(spark, data_dir, public_encoder):
