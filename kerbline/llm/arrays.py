@@ -1,4 +1,6 @@
-"""Small NumPy building blocks for the code that runs inside tasks."""
+"""Small NumPy and Arrow building blocks for the code that runs inside tasks."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,3 +45,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     rows = np.zeros((len(sizes), sizes.max(initial=width)), items.dtype)
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = items
     return rows
+
+
+def few_rows_at_a_time(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, for work whose results are far larger than its input."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql, struct
 from kerbline.functions.vectors import owners, ship_with_tasks
-from kerbline.llm.arrays import ranges, runs
+from kerbline.llm.arrays import few_rows_at_a_time, ranges, runs
 from kerbline.llm.segments import Cutter
 from kerbline.llm.suffix_array import suffix_arrays
 from kerbline.llm.texts import TEXT_BYTES, TEXT_HASH, fetch, in_small_batches
@@ -33,6 +33,7 @@ _TEXT_KEY = ["text_id", "text_hash"]
 _SEGMENT_KEY = ["anchor", "digest"]
 _CUT_COLUMNS = ["first", "windows", "anchor", "digest", "periodic"]
 
+_TEXTS_CUT_AT_ONCE = 256
 _BYTES_SORTED_AT_ONCE = 2**20
 _WINDOWS_COMPARED_AT_ONCE = 2**14
 _SAMPLED_SHARE, _HOT_IN_SAMPLE = 0.01, 10
@@ -140,9 +141,9 @@ def _segments(texts: DataFrame, cutter: Cutter) -> DataFrame:
     names = [*_TEXT_KEY, "copies", *_CUT_COLUMNS]
 
     def cut(batches):
-        for batch in batches:
-            cuts = [cutter.cut(text) for text in batch["text"].to_pylist()]
-            sources = batch.select([*_TEXT_KEY, "copies"]).take(owners([part.shape[1] for part in cuts]))
+        for some in few_rows_at_a_time(batches, _TEXTS_CUT_AT_ONCE):
+            cuts = [cutter.cut(text) for text in some["text"].to_pylist()]
+            sources = some.select([*_TEXT_KEY, "copies"]).take(owners([part.shape[1] for part in cuts]))
             yield pa.record_batch([*sources.columns, *np.concatenate(cuts, axis=1)], names)
 
     return texts.mapInArrow(cut, ", ".join(f"{name} bigint" for name in names))

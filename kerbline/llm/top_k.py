@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.vectors import ship_with_tasks
-from kerbline.llm.arrays import matrix
+from kerbline.llm.arrays import few_rows_at_a_time, matrix
 from kerbline.llm.cover_tree import NO_SCORE, Balls, DualSearch, cover
 from kerbline.operators.materialize import Materialized, materialize
 from kerbline.sources.tables import cores
@@ -104,13 +104,11 @@ def _in_promising_cells(queries: DataFrame, cells: pa.Table, centres: np.ndarray
     numbers, radius, longest = (cells[name].to_numpy() for name in ("cell", "radius", "longest"))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_ROUTED_AT_ONCE):
-                some = batch.slice(start, _QUERIES_ROUTED_AT_ONCE)
-                points, middles = _aligned(some["vector"], centres[numbers])
-                bounds = Balls.of_points(points).upper_bounds(Balls(middles, radius, longest))
-                promising = bounds >= some["floor"].fill_null(NO_SCORE).to_numpy()[:, None]
-                yield some.append_column("cells", pa.array([numbers[line] for line in promising]))
+        for some in few_rows_at_a_time(batches, _QUERIES_ROUTED_AT_ONCE):
+            points, middles = _aligned(some["vector"], centres[numbers])
+            bounds = Balls.of_points(points).upper_bounds(Balls(middles, radius, longest))
+            promising = bounds >= some["floor"].fill_null(NO_SCORE).to_numpy()[:, None]
+            yield some.append_column("cells", pa.array([numbers[line] for line in promising]))
 
     schema = "vec_id bigint, vector array<bigint>, floor bigint, cell bigint, cells array<bigint>"
     routed = materialize(queries.select("vec_id", "vector", "floor", "cell").mapInArrow(route, schema)).rows
