@@ -1,5 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Each operator is a module whose functions take and return DataFrames; `queries` binds them to the corpus
-tables. Nothing outside this package imports it, so the rest of the library works without it.
+tables. Most scan their input more than once instead of storing its texts, so pass a stored table or a
+cheap, deterministic view of one.
+
+Nothing outside this package imports it, so the rest of the library works without it.
 """
