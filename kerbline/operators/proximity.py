@@ -104,7 +104,7 @@ def _candidates(
         if positions is None:
             return Candidates(union_all(all_segments), materialize(union_all(all_entries)))
 
-        met = _with_floors(join_lookup(segments, materialize(entries.rows.where("_crowd IS NOT NULL")), _CELL))
+        met = _with_floors(join_lookup(segments, entries, _CELL, condition="_crowd IS NOT NULL"))
         reaching = materialize(met.where(f"array_min(_floors) <= {double(radius_m)}").drop(*_CELL)).rows
         segments = materialize(in_doubt(_with_cell(reaching, finer_m)).select(segments.columns).distinct()).rows
         cell_m = finer_m
