@@ -107,14 +107,16 @@ def _repeated_windows(texts: DataFrame, length: int, grams: list[int], bucket_by
     )
     # When the gram is the whole window, a bucket holds a single string and cannot be too large.
     sizes = distinct.rows.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = materialize(sizes.where(f"size > {bucket_bytes} AND {len(grams) > 1}").select("anchor"))
-
-    def segments(how: str) -> DataFrame:
-        return _with_bytes(join_lookup(distinct.rows, crowded, ["anchor"], how), texts)
+    crowded = materialize(sizes.where(f"size > {bucket_bytes} AND {len(grams) > 1}").toDF("anchor", "crowd"))
+    segments = _with_bytes(join_lookup(distinct.rows, crowded, ["anchor"], "left"), texts)
+    if crowded.count:
+        # Both kinds of bucket get their bytes from one pass over the texts.
+        segments = materialize(segments).rows
 
-    found = _sorted_out(segments("left_anti"), length, distinct.metrics["size"] // _BYTES_SORTED_AT_ONCE + 1)
+    packs = distinct.metrics["size"] // _BYTES_SORTED_AT_ONCE + 1
+    found = _sorted_out(segments.where("crowd IS NULL").drop("crowd"), length, packs)
     if crowded.count:
-        as_texts = materialize(segments("left_semi").toDF(*_TEXT_KEY, "copies", "text")).rows
+        as_texts = materialize(segments.where("crowd > 0").drop("crowd").toDF(*_TEXT_KEY, "copies", "text")).rows
         # Finer cuts give many short runs, which are joined before they are applied to every copy.
         joined = _spans(_repeated_windows(as_texts, length, grams[1:], bucket_bytes), overhang=0)
         found = found.union(joined.selectExpr("*", "inline(spans)").selectExpr(*_TEXT_KEY, "start", "end - start"))
@@ -152,7 +154,7 @@ def _segments(texts: DataFrame, cutter: Cutter) -> DataFrame:
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     holders = fetch(texts.drop("copies"), segments, _TEXT_KEY)
     return segments.join(holders, _TEXT_KEY).selectExpr(
-        *_SEGMENT_KEY, "copies", "substring(text, int(first) + 1, int(size)) AS text"
+        *_SEGMENT_KEY, "crowd", "copies", "substring(text, int(first) + 1, int(size)) AS text"
     )
 
 
