@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
 from kerbline.operators.materialize import Materialized
+from kerbline.operators.sieve import can_sift, sift
 
 BROADCAST_BYTES_SETTING = "spark.kerbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -23,8 +24,11 @@ MOST_SALTED_KEYS = 10_000
 
 def fits_broadcast(side: Materialized) -> bool:
     """Whether measured rows are small enough to send to every executor."""
-    limit = side.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return side.size_bytes + side.count * HASH_ENTRY_BYTES <= int(limit)
+    return side.size_bytes + side.count * HASH_ENTRY_BYTES <= _broadcast_limit(side)
+
+
+def _broadcast_limit(side: Materialized) -> int:
+    return int(side.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_on(
@@ -63,6 +67,27 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+def join_exceptions(rows: DataFrame, lookup: Materialized, keys: Sequence[str]) -> DataFrame:
+    """A left `join_lookup` for wide rows of which most have no match, and are therefore not worth moving.
+
+    A lookup that is too large to broadcast is sent as a Bloom filter within the same limit, and only the
+    rows that pass it are shuffled. The rows are then read twice, so they must be the same each time.
+    """
+    if fits_broadcast(lookup) or not can_sift(lookup.count, _broadcast_limit(lookup)):
+        return join_lookup(rows, lookup, keys, "left")
+    possible, impossible = sift(rows, lookup, keys, _broadcast_limit(lookup))
+    return join_lookup(possible, lookup, keys, "left").unionByName(impossible, allowMissingColumns=True)
+
+
+def possible_matches(rows: DataFrame, lookup: Materialized, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in the lookup, and as few others as can be had without a shuffle."""
+    if fits_broadcast(lookup):
+        return join_lookup(rows, lookup, keys, "left_semi")
+    if can_sift(lookup.count, _broadcast_limit(lookup)):
+        return sift(rows, lookup, keys, _broadcast_limit(lookup))[0]
+    return rows
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, with the number of `_salts` each needs."""
     rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
