@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql, struct
-from kerbline.functions.vectors import owners, ship_with_tasks
+from kerbline.functions.vectors import fields, owners, ship_with_tasks, unnest
 from kerbline.llm.arrays import few_rows_at_a_time, ranges, runs
 from kerbline.llm.segments import Cutter
 from kerbline.llm.suffix_array import suffix_arrays
 from kerbline.llm.texts import TEXT_BYTES, TEXT_HASH, fetch, in_small_batches
-from kerbline.operators.columns import with_computed
 from kerbline.operators.joins import MOST_SALTED_KEYS, join_lookup
 from kerbline.operators.materialize import materialize
 
@@ -56,20 +55,17 @@ def with_repeats_cut(documents: DataFrame, spans: DataFrame, output: str = "cut"
     """Add to every document a struct that describes it without its `repeated_spans`, replacing any `output`.
 
     The fields are `spans`, `kept`, the bytes that remain, and `text`, the same without the characters
-    that a span cuts through. A null text has no spans and no bytes, and its `text` stays null.
+    that a span cuts through or that were broken already. A text without spans stays as it is. A null text
+    has no spans and no bytes, and its `text` stays null.
     """
-    keyed = documents.selectExpr("struct(*) AS document", *_text_key())
+    keyed = in_small_batches(documents).selectExpr("struct(*) AS document", *_text_key())
     joined = join_lookup(keyed, materialize(spans), _TEXT_KEY, "left").selectExpr("document", "document.text", "spans")
-    parts = with_computed(joined, bytes=TEXT_BYTES, removed="coalesce(spans, array())")
 
-    def remaining(start: Sql, end: Sql) -> Sql:
-        starts, ends = "concat(array(0), removed.end)", "concat(removed.start, array(length(bytes)))"
-        part = f"string(substring(bytes, {start} + 1, {end} - {start}))"
-        return f"array_join(zip_with({starts}, {ends}, (a, b) -> {part}), '')"
-
-    whole_characters = remaining(_character_start("a", +1), _character_start("b", -1))
+    # A lambda in SQL would copy the whole text for every span.
+    remaining = F.arrow_udf(_remaining, "kept binary, text string").asNondeterministic()
+    parts = joined.withColumn("rest", remaining(F.expr(TEXT_BYTES), "spans"))
     cut = struct(
-        spans="removed", kept=f"binary({remaining('a', 'b')})", text=f"IF(spans IS NULL, text, {whole_characters})"
+        spans="coalesce(spans, array())", kept=f"coalesce(rest.kept, {TEXT_BYTES})", text="coalesce(rest.text, text)"
     )
     others = [parts["document"][name].alias(name) for name in documents.drop(output).columns]
     return parts.select(*others, F.expr(cut).alias(output))
@@ -79,11 +75,17 @@ def _text_key() -> list[Sql]:
     return ["coalesce(bigint(doc_id), -1L) AS text_id", f"{TEXT_HASH} AS text_hash"]
 
 
-def _character_start(offset: Sql, direction: int) -> Sql:
-    """The nearest offset in that direction at which no character of `bytes` is under way."""
-    tried = [f"({offset} + {direction * step})" for step in range(4)]
-    cases = (f"WHEN substring(bytes, {at} + 1, 1) NOT BETWEEN X'80' AND X'BF' THEN {at}" for at in tried[:-1])
-    return f"(CASE {' '.join(cases)} ELSE {tried[-1]} END)"
+def _remaining(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    """What lies outside the spans of each text, as bytes and as whole characters; null if it has none."""
+
+    def outside(text: bytes, spans: list[dict]) -> tuple[bytes, str]:
+        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
+        pieces = [text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
+        return b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
+
+    pairs = zip(texts.to_pylist(), span_lists.to_pylist(), strict=True)
+    rests = [outside(text, spans) if spans else None for text, spans in pairs]
+    return pa.array(rests, pa.struct({"kept": pa.binary(), "text": pa.string()}))
 
 
 def _spans(found: DataFrame, overhang: int) -> DataFrame:
@@ -152,10 +154,19 @@ def _segments(texts: DataFrame, cutter: Cutter) -> DataFrame:
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    holders = fetch(texts.drop("copies"), segments, _TEXT_KEY)
-    return segments.join(holders, _TEXT_KEY).selectExpr(
-        *_SEGMENT_KEY, "crowd", "copies", "substring(text, int(first) + 1, int(size)) AS text"
-    )
+    """The segments with their `text`. A text meets all its segments in one row, or it would be copied for each."""
+    carried = [*_SEGMENT_KEY, "crowd", "copies"]
+
+    def cut_out(batches):
+        for batch in batches:
+            wholes, (wanted, counts) = batch["text"].to_pylist(), unnest(batch["wanted"])
+            places = zip(owners(counts).tolist(), *fields(wanted, "first", "size").tolist(), strict=True)
+            pieces = pa.array([wholes[holder][first : first + size] for holder, first, size in places], pa.binary())
+            yield pa.RecordBatch.from_struct_array(wanted).select(carried).append_column("text", pieces)
+
+    lists = segments.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct(*carried, "first", "size")).alias("wanted"))
+    holders = fetch(texts.drop("copies"), segments, _TEXT_KEY).join(lists, _TEXT_KEY).select("text", "wanted")
+    return holders.mapInArrow(cut_out, "".join(f"{name} bigint, " for name in carried) + "text binary")
 
 
 def _sorted_out(segments: DataFrame, length: int, packs: int) -> DataFrame:

@@ -88,6 +88,14 @@ def test_odd_rows_and_repeats_at_the_limit(corpus):
     assert_cut_exactly(corpus("documents", rows), rows, 200)
 
 
+def test_a_text_of_megabytes_with_thousands_of_spans(corpus):
+    stretches = [random.Random(seed).randbytes(150).hex() for seed in range(10_000)]
+    documents = corpus("documents", [(1, "<".join(stretches)), (2, ">".join(stretches))])
+    cut = repeats.with_repeats_cut(documents, repeats.repeated_spans(documents))
+    expected = [(1, 10_000, "<" * 9_999), (2, 10_000, ">" * 9_999)]
+    assert_same_rows(cut.selectExpr("doc_id", "size(cut.spans)", "cut.text"), expected)
+
+
 def test_crowded_buckets_of_a_hot_passage_are_cut_again(corpus, any_scale, monkeypatch):
     monkeypatch.setattr(repeats, "_SAMPLED_SHARE", 0.5)
     passage, original = prose(0, 12), prose(1, 80)
