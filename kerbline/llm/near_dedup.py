@@ -23,7 +23,7 @@ from kerbline.functions.sql import Sql, double
 from kerbline.llm.linking import in_tiles, least_reached, linked_nodes
 from kerbline.llm.shingles import DEALT_LISTS, band_keys, count_private, deal_shingles, link_similar
 from kerbline.llm.texts import TEXT_BYTES, TEXT_DIGEST, fetch, in_small_batches, slices
-from kerbline.operators.joins import join_lookup
+from kerbline.operators.joins import join_exceptions, join_lookup
 from kerbline.operators.materialize import Materialized, materialize
 
 _BYTES_SIGNED_AT_ONCE = 2**18
@@ -85,7 +85,7 @@ def without_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_
     fates = alike.agg(F.bool_or("kept").alias("stays"), F.count("*").alias("copies"))
     exceptions = materialize(fates.where("copies > 1 OR NOT stays").drop("copies"), repeated="count_if(stays)")
     keyed = documents.selectExpr("struct(*) AS document", "doc_id", f"{TEXT_DIGEST} AS digest")
-    judged = join_lookup(keyed, exceptions, key, "left")
+    judged = join_exceptions(keyed, exceptions, key)
     kept = judged.where("stays IS NULL")
     if exceptions.metrics["repeated"]:
         kept = kept.unionByName(judged.where("stays").dropDuplicates(key))

@@ -23,7 +23,7 @@ from kerbline.llm.arrays import few_rows_at_a_time, ranges, runs
 from kerbline.llm.segments import Cutter
 from kerbline.llm.suffix_array import suffix_arrays
 from kerbline.llm.texts import TEXT_BYTES, TEXT_HASH, fetch, in_small_batches
-from kerbline.operators.joins import MOST_SALTED_KEYS, join_lookup
+from kerbline.operators.joins import MOST_SALTED_KEYS, join_exceptions, join_lookup
 from kerbline.operators.materialize import materialize
 
 ship_with_tasks(__name__)
@@ -59,7 +59,7 @@ def with_repeats_cut(documents: DataFrame, spans: DataFrame, output: str = "cut"
     has no spans and no bytes, and its `text` stays null.
     """
     keyed = in_small_batches(documents).selectExpr("struct(*) AS document", *_text_key())
-    joined = join_lookup(keyed, materialize(spans), _TEXT_KEY, "left").selectExpr("document", "document.text", "spans")
+    joined = join_exceptions(keyed, materialize(spans), _TEXT_KEY).selectExpr("document", "document.text", "spans")
 
     # A lambda in SQL would copy the whole text for every span.
     remaining = F.arrow_udf(_remaining, "kept binary, text string").asNondeterministic()

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kerbline.functions.vectors import ship_with_tasks
-from kerbline.operators.joins import fits_broadcast, join_lookup
+from kerbline.operators.joins import possible_matches
 from kerbline.operators.materialize import materialize
 
 ship_with_tasks(__name__)
@@ -40,12 +40,10 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 def fetch(texts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of `texts` for each key, ready to be joined to the `wanted` rows.
 
-    If the wanted keys are few enough to broadcast, the other texts are dropped before they are shuffled.
+    If the wanted keys or a Bloom filter of them can be broadcast, other texts are dropped before the shuffle.
     """
     needed = materialize(wanted.select(*keys).distinct())
-    if fits_broadcast(needed):
-        texts = join_lookup(texts, needed, keys, "left_semi")
-    return texts.dropDuplicates(list(keys))
+    return possible_matches(texts, needed, keys).dropDuplicates(list(keys))
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.llm.texts import BATCH_BYTES, in_small_batches
 from kerbline.llm.warc_files import INDEX_SUFFIX, file_system, normalise, page_record, read_members, write_monolith
-from kerbline.operators.joins import join_lookup
+from kerbline.operators.joins import join_exceptions
 from kerbline.operators.materialize import materialize
 from kerbline.sources.files import Folder
 
@@ -59,7 +59,7 @@ def write_archives(
         .agg(F.max("page_id").alias("response"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    planned = join_lookup(keyed, materialize(shared.drop("pages")), ["digest"], "left").selectExpr(
+    planned = join_exceptions(keyed, materialize(shared.drop("pages")), ["digest"]).selectExpr(
         "page_id", "make_valid_utf8(url) AS url", "payload", "nullif(response, page_id) AS refers_to"
     )
 
