@@ -5,6 +5,8 @@ Lines carry the `parts` of `shapes.with_grid_shape`.
 
 A segment is never compared with a crowd of positions. It meets the crowd's bounding box, and only if that
 leaves it in doubt does it go on to the crowd's smaller cells, which are treated in the same way.
+
+Where points are dense, most answers lie close by. They are settled first, and only the rest search the whole radius.
 """
 
 import itertools
@@ -33,6 +35,9 @@ _MEETING = ("_level", *_CELL)
 CROWD = 32
 NARROWING = 4
 
+# Positions are dense if more than this share of them is in crowds.
+_DENSE_SHARE = 0.1
+
 _DISTANCE = lines.distance_to_segment("easting", "northing", "_segment")
 _CORNERS = list(itertools.product(("_crowd.xmin", "_crowd.xmax"), ("_crowd.ymin", "_crowd.ymax")))
 
@@ -49,13 +54,16 @@ class Candidates:
 
     def pairs(self, reach_m: Sql, how: str = "inner") -> DataFrame:
         """Join each `_segment` to the positions within reach of it; a pair may come repeatedly."""
-        return join_lookup(self.segments, self.positions, _MEETING, how, f"{_DISTANCE} <= {reach_m}").drop(*_MEETING)
+        return join_lookup(self.segments, self.positions, _MEETING, how, _within(reach_m)).drop(*_MEETING)
 
 
 def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """The distinct rows, without `parts`, of the lines that pass within the radius of some point."""
-    near = candidates_for_any(shapes, points, radius_m).pairs(double(radius_m), "left_semi")
-    return near.drop("_segment").distinct()
+    positions = materialize(points.select(*POSITION).dropna().distinct()).rows
+    tried = materialize(_with_near_start(shapes, positions, radius_m)).rows
+    doubtful = tried.where("NOT _near").drop("_near")
+    near = candidates_for_any(doubtful, positions, radius_m).pairs(double(radius_m), "left_semi")
+    return tried.where("_near").drop("_near", "parts").unionByName(near.drop("_segment")).distinct()
 
 
 def with_nearest_line(
@@ -67,12 +75,59 @@ def with_nearest_line(
     finds the least distances and a second the lines at them; pairs are reduced as they arise, never stored.
     """
     points = materialize(points).rows
-    candidates = candidates_for_nearest(materialize(shapes.select(*labels, "parts")).rows, points, radius_m, tie_m)
+    labelled = materialize(shapes.select(*labels, "parts")).rows
+    searching, found = points.select(*POSITION).dropna().distinct(), []
+    if _are_dense(searching, 2 * radius_m):
+        close = materialize(_nearest_lines(searching, labelled, labels, radius_m / NARROWING, tie_m))
+        searching, found = join_lookup(searching, close, POSITION, "left_anti"), [close.rows]
+    found.append(_nearest_lines(searching, labelled, labels, radius_m, tie_m))
+    return join_lookup(points, materialize(union_all(found)), POSITION, "left")
+
+
+def _nearest_lines(
+    positions: DataFrame, shapes: DataFrame, labels: Sequence[str], radius_m: float, tie_m: float
+) -> DataFrame:
+    """The positions that have a line within the radius, with the winning labels and the least `distance_m`."""
+    candidates = candidates_for_nearest(shapes, positions, radius_m, tie_m)
     least = candidates.pairs(double(radius_m)).groupBy(*POSITION).agg(F.expr(f"min({_DISTANCE}) AS distance_m"))
     measured = materialize(candidates.positions.rows.join(least, list(POSITION)))
     tied = Candidates(candidates.segments, measured).pairs(f"distance_m + {double(tie_m)}")
     winners = tied.groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
-    return join_lookup(points, materialize(winners.select(*POSITION, "winner.*")), POSITION, "left")
+    return winners.select(*POSITION, "winner.*")
+
+
+def _are_dense(positions: DataFrame, cell_m: float) -> bool:
+    sizes = _with_cell(positions, cell_m).groupBy(*_CELL).agg(F.expr("count(*) AS size"))
+    return bool(sizes.selectExpr(f"sum(IF(size > {CROWD}, size, 0)) > {double(_DENSE_SHARE)} * sum(size)").first()[0])
+
+
+def _within(reach_m: Sql) -> Sql:
+    """Whether a position is within reach of a `_segment`, whose envelope rules most out at less cost."""
+    margin = f"({reach_m} + {double(_SLACK_M)})"
+    beside = (
+        f"{at} + {margin} >= least(_segment.{axis}1, _segment.{axis}2)"
+        f" AND {at} - {margin} <= greatest(_segment.{axis}1, _segment.{axis}2)"
+        for at, axis in zip(POSITION, "xy", strict=True)
+    )
+    return " AND ".join([*beside, f"{_DISTANCE} <= {reach_m}"])
+
+
+def _with_near_start(shapes: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
+    """Add `_near`: whether a line's first segment is within the radius of the one position tried for it.
+
+    That is the position nearest to the middle of the cell in which the line starts. A cell's diagonal is the
+    radius, so only lines that start in a cell without a position stay in doubt, and only those keep their `parts`.
+    """
+    cell_m = radius_m / math.sqrt(2)
+    width = double(cell_m)
+    off_middle = f"hypot(easting - (_cell_x + 0.5D) * {width}, northing - (_cell_y + 0.5D) * {width})"
+    nearest = F.expr(f"min(struct({off_middle}, easting, northing)) AS tried")
+    cells = _around(positions, cell_m).groupBy(*_CELL).agg(nearest).select(*_CELL, "tried.easting", "tried.northing")
+    first = struct(x1="parts[0][0].x", y1="parts[0][0].y", x2="parts[0][1].x", y2="parts[0][1].y")
+    started = with_computed(shapes, _segment=first, **{f"_cell_{a}": f"floor(parts[0][0].{a} / {width})" for a in "xy"})
+    met = join_lookup(started, materialize(cells), _CELL, "left", _within(double(radius_m)))
+    judged = met.select(*shapes.columns, F.expr("easting IS NOT NULL AS _near"))
+    return judged.withColumn("parts", F.expr("IF(_near, NULL, parts)"))
 
 
 def candidates_for_any(shapes: DataFrame, points: DataFrame, radius_m: float) -> Candidates:
@@ -129,11 +184,17 @@ def _thinned(positions: DataFrame, cell_m: float) -> tuple[DataFrame, DataFrame
     return standing, crowded if crowds.count else None
 
 
-def _in_nearby_cells(positions: DataFrame, cell_m: float) -> Materialized:
-    """Each position under its own cell and the eight around it, and the `span` of those cells in metres."""
+def _around(positions: DataFrame, cell_m: float) -> DataFrame:
+    """Each position under its own cell and the eight around it."""
     around = _with_cell(positions, cell_m)
     for index in _CELL:
         around = around.withColumn(index, F.expr(f"explode(sequence({index} - 1, {index} + 1))"))
+    return around
+
+
+def _in_nearby_cells(positions: DataFrame, cell_m: float) -> Materialized:
+    """The rows of `_around`, and the `span` of their cells in metres."""
+    around = _around(positions, cell_m)
     sides = ("min(_cell_x)", "min(_cell_y)", "(max(_cell_x) + 1)", "(max(_cell_y) + 1)")
     return materialize(around, span=f"array({', '.join(f'{side} * {double(cell_m)}' for side in sides)})")
 

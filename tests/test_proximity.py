@@ -3,9 +3,11 @@
 import math
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 
+from kerbline.operators import proximity
 from kerbline.operators.proximity import (
     CROWD,
     candidates_for_any,
@@ -85,6 +87,40 @@ def test_a_crowd_meets_few_of_the_links_that_are_not_its_nearest(spark):
     assert candidates_for_nearest(links, positions, RADIUS, 0.001).pairs("1e9").count() < 2 * CROWD * len(texts)
 
 
+def town():
+    """A square full of points and of bent links, with some links and points far outside and links that lead in."""
+    generator = random.Random(8)
+    points = [divmod(place, 400) for place in generator.sample(range(400**2), 600)] + [(900, 260), (2000, 2000)]
+    starts = [(generator.uniform(0, 400), generator.uniform(0, 400)) for _ in range(400)]
+    starts += [(490 + step, 10 * step) for step in range(20)]
+    texts = [f"LINESTRING ({x} {y}, {x + 9} {y + 4}, {x + 12} {y + 15})" for x, y in starts]
+    texts = sorted([*texts, "LINESTRING (1500 200, 1200 200, 800 200)", "LINESTRING (-900 50, -600 50, -20 50)"])
+    return np.repeat(texts, 2), np.concatenate([brute.parse(text).segments for text in texts]), points
+
+
+def test_few_links_among_dense_points_are_searched_segment_by_segment(spark, either_scale):
+    texts, segments, points = town()
+    links = shapes(spark, [*texts.tolist(), None]).select("id", "parts")
+    expected = {text for point in points for text in texts[brute.distances(point, segments) <= RADIUS].tolist()}
+    with mock.patch.object(proximity, "candidates_for_any", wraps=candidates_for_any) as search:
+        assert_same_rows(lines_near_points(links, point_frame(spark, points), RADIUS), zip(expected))
+    assert search.call_args.args[0].count() < len(texts) / 10
+
+
+def test_few_of_dense_points_search_the_whole_radius_for_their_nearest_link(spark):
+    texts, segments, points = town()
+    expected = []
+    for point in points:
+        distances = brute.distances(point, segments)
+        nearest = (min(texts[distances <= distances.min() + 0.001].tolist()), float(distances.min()))
+        expected.append((*point, *(nearest if distances.min() <= RADIUS else (None, None))))
+    with mock.patch.object(proximity, "candidates_for_nearest", wraps=candidates_for_nearest) as search:
+        result = with_nearest_line(point_frame(spark, points), shapes(spark, texts.tolist()), ["id"], RADIUS, 0.001)
+    assert_same_rows(result, expected)
+    _, searching, radius, _ = search.call_args.args
+    assert radius == RADIUS and searching.count() < len(points) / 10
+
+
 def test_clusters_are_chains_of_steps_within_the_radius(spark, either_scale):
     generator = random.Random(5)
     points = [(generator.randint(1, 2), generator.randint(-70, 70), generator.randint(-70, 70)) for _ in range(400)]
