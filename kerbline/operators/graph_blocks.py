@@ -75,35 +75,45 @@ def seam_distances(edges: pa.Table, seams: pa.Table) -> pa.Table:
     """The seam nodes with their `distance` after searching the block; unchanged if no edges are given."""
     if edges.num_rows == 0:
         return seams
-    names, _, _, distance = _search(edges, seams)
-    return seams.drop("distance").append_column("distance", pa.array(distance[_positions(seams["node"], names)]))
+    _, on_seam = _search(edges, seams)
+    return seams.drop("distance").append_column("distance", pa.array(on_seam))
 
 
 def edge_distances(edges: pa.Table, seams: pa.Table) -> pa.Table:
     """Add the `distance` of each edge's nearer end, given the final distances of the seam nodes."""
-    _, src, dst, distance = _search(edges, seams)
-    nearer = np.minimum(distance[src], distance[dst])
+    nearer, _ = _search(edges, seams)
     return edges.append_column("distance", pa.array(nearer, mask=np.isinf(nearer)))
 
 
-def _search(edges: pa.Table, seams: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Dijkstra's search from the source edges and the seam nodes: `_numbered`, and each node's distance."""
-    names, src, dst = _numbered(edges)
-    known = np.full(len(names), np.inf)
-    known[_positions(seams["node"], names)] = seams["distance"].to_numpy()
-    known[np.array([src, dst])[:, edges["is_source"].to_numpy()]] = 0
-    neighbours = [[] for _ in range(len(names))]
-    for a, b, cost in zip(src.tolist(), dst.tolist(), edges["cost"].to_pylist(), strict=True):
-        neighbours[a].append((b, cost))
-        neighbours[b].append((a, cost))
-    distance = known.tolist()
+def _search(edges: pa.Table, seams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distances, from the source edges and the seam nodes, of each edge's nearer end and of each seam node."""
+    # Ranking numbers the nodes without a copy or a hash table of their names.
+    names = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks + seams["node"].chunks, edges["src"].type)
+    nodes = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    ends, on_seam = nodes[: 2 * edges.num_rows].reshape(2, -1), nodes[2 * edges.num_rows :]
+    distance = np.full(nodes.max(initial=0) + 1, np.inf)
+    distance[on_seam] = seams["distance"].to_numpy()
+    distance[ends[:, edges["is_source"].to_numpy()]] = 0
+    _shorten(*map(memoryview, (distance, *_adjacency(ends, edges["cost"].to_numpy(), len(distance)))))
+    return distance[ends].min(axis=0), distance[on_seam]
+
+
+def _adjacency(ends: np.ndarray, costs: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each node's steps begin, and each step's neighbour and cost; flat, to need no Python object per edge."""
+    steps = np.argsort(ends, axis=None)
+    first_steps = np.append(0, np.bincount(ends.ravel(), minlength=nodes).cumsum())
+    return first_steps, ends[::-1].take(steps), costs.take(steps, mode="wrap")
+
+
+def _shorten(distance: memoryview, first_steps: memoryview, neighbours: memoryview, costs: memoryview) -> None:
+    """Dijkstra's search from all nodes that have a distance, which it lowers in place."""
     queue = sorted((so_far, node) for node, so_far in enumerate(distance) if so_far < np.inf)
     while queue:
         so_far, node = heapq.heappop(queue)
         if so_far > distance[node]:
             continue
-        for other, cost in neighbours[node]:
-            if so_far + cost < distance[other]:
-                distance[other] = so_far + cost
-                heapq.heappush(queue, (so_far + cost, other))
-    return names, src, dst, np.array(distance)
+        for step in range(first_steps[node], first_steps[node + 1]):
+            other, further = neighbours[step], so_far + costs[step]
+            if further < distance[other]:
+                distance[other] = further
+                heapq.heappush(queue, (further, other))

@@ -1,12 +1,14 @@
 """The block-wise graph algorithms against brute force, also with blocks far smaller than the graph."""
 
 import random
+import tracemalloc
 from itertools import pairwise
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
-from kerbline.operators import graph
+from kerbline.operators import graph, graph_blocks
 from tests import brute_force as brute
 from tests.support import assert_same_rows, grouped
 
@@ -56,6 +58,21 @@ def test_a_route_that_winds_through_all_blocks_takes_few_passes(spark):
     assert_same_rows(result, [(str(step), max(step - 1.0, 0.0)) for step in range(len(chain))])
 
 
+def test_searching_a_block_takes_little_memory_per_edge():
+    side = 120
+    streets = [(x, y, x + east, y + 1 - east) for x in range(side) for y in range(side) for east in (0, 1)]
+    rows = [{"src": f"{x} {y}", "dst": f"{u} {v}", "cost": 1.0, "is_source": False} for x, y, u, v in streets]
+    edges, corner = pa.Table.from_pylist(rows), pa.table({"node": ["0 0"], "distance": [0.5]})
+    tracemalloc.start()
+    try:
+        result = graph_blocks.edge_distances(edges, corner)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert result["distance"].to_pylist() == [0.5 + x + y for x, y, _, _ in streets]
+    assert peak_bytes < 100 * len(streets)
+
+
 @pytest.mark.parametrize("corner", [0, 1024, -8])
 def test_z_order_keeps_aligned_squares_together(spark, corner):
     cells = spark.createDataFrame([(corner + x, corner + y) for x in range(8) for y in range(8)], "x long, y long")
