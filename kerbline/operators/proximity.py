@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import boxes, lines
@@ -23,7 +23,7 @@ from kerbline.functions.boxes import Box
 from kerbline.functions.sql import Sql, double, let, struct
 from kerbline.operators.columns import union_all, with_computed
 from kerbline.operators.graph import with_component, z_order
-from kerbline.operators.joins import join_lookup, join_on
+from kerbline.operators.joins import fits_broadcast, join_lookup, join_on, possible_matches
 from kerbline.operators.materialize import Materialized, materialize
 from kerbline.operators.shapes import explode_segments
 
@@ -53,8 +53,8 @@ class Candidates:
     positions: Materialized
 
     def pairs(self, reach_m: Sql, how: str = "inner") -> DataFrame:
-        """Join each `_segment` to the positions within reach of it; a pair may come repeatedly."""
-        return join_lookup(self.segments, self.positions, _MEETING, how, _within(reach_m)).drop(*_MEETING)
+        """Join each `_segment` to the positions within reach of it; a pair comes once per cell in which it meets."""
+        return join_lookup(self.segments, self.positions, _MEETING, how, _within(reach_m))
 
 
 def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
@@ -63,7 +63,7 @@ def lines_near_points(shapes: DataFrame, points: DataFrame, radius_m: float) ->
     tried = materialize(_with_near_start(shapes, positions, radius_m)).rows
     doubtful = tried.where("NOT _near").drop("_near")
     near = candidates_for_any(doubtful, positions, radius_m).pairs(double(radius_m), "left_semi")
-    return tried.where("_near").drop("_near", "parts").unionByName(near.drop("_segment")).distinct()
+    return tried.where("_near").drop("_near", "parts").unionByName(near.drop("_segment", *_MEETING)).distinct()
 
 
 def with_nearest_line(
@@ -87,11 +87,24 @@ def with_nearest_line(
 def _nearest_lines(
     positions: DataFrame, shapes: DataFrame, labels: Sequence[str], radius_m: float, tie_m: float
 ) -> DataFrame:
-    """The positions that have a line within the radius, with the winning labels and the least `distance_m`."""
+    """The positions that have a line within the radius, with the winning labels and the least `distance_m`.
+
+    Labels are wide, so they are fetched only from the cells in which a position met its nearest line or a tie.
+    """
     candidates = candidates_for_nearest(shapes, positions, radius_m, tie_m)
-    least = candidates.pairs(double(radius_m)).groupBy(*POSITION).agg(F.expr(f"min({_DISTANCE}) AS distance_m"))
-    measured = materialize(candidates.positions.rows.join(least, list(POSITION)))
-    tied = Candidates(candidates.segments, measured).pairs(f"distance_m + {double(tie_m)}")
+    tie_reach = f"distance_m + {double(tie_m)}"
+    closest = materialize(
+        candidates.pairs(double(radius_m + tie_m))
+        .groupBy(*POSITION, *_MEETING)
+        .agg(F.expr(f"min({_DISTANCE}) AS _least_in_cell"))
+        .withColumn("distance_m", F.min("_least_in_cell").over(Window.partitionBy(*POSITION)))
+        .where(f"distance_m <= {double(radius_m)} AND _least_in_cell <= {tie_reach}")
+        .drop("_least_in_cell")
+    )
+    segments = candidates.segments
+    if not fits_broadcast(closest):
+        segments = possible_matches(segments, closest, _MEETING)
+    tied = Candidates(segments, closest).pairs(tie_reach)
     winners = tied.groupBy(*POSITION).agg(F.min(F.struct(*labels, "distance_m")).alias("winner"))
     return winners.select(*POSITION, "winner.*")
 

@@ -8,6 +8,7 @@ from unittest import mock
 import numpy as np
 
 from kerbline.operators import proximity
+from kerbline.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
 from kerbline.operators.proximity import (
     CROWD,
     candidates_for_any,
@@ -17,7 +18,7 @@ from kerbline.operators.proximity import (
     with_nearest_line,
 )
 from tests import brute_force as brute
-from tests.support import assert_same_rows, grouped, shapes, tuples
+from tests.support import assert_same_rows, grouped, settings, shapes, tuples
 
 RADIUS = 100
 
@@ -52,6 +53,33 @@ def test_nearest_line_with_ties_to_the_lowest_label(spark, either_scale):
     assert_same_rows(with_nearest_line(rows, shapes(spark, texts.tolist()), ["id"], RADIUS, 0.001), expected)
 
 
+def test_labels_are_fetched_only_from_the_cells_of_the_nearest_lines(spark):
+    texts = [f"LINESTRING ({500 * step} 10, {500 * step + 20} 10)" for step in range(400)]
+    points = [(500 * step, 0) for step in range(0, 400, 4)]
+    too_small_to_broadcast = settings(spark, {BROADCAST_BYTES_SETTING: "4096"})
+    with too_small_to_broadcast, mock.patch.object(proximity, "join_lookup", wraps=join_lookup) as join:
+        result = with_nearest_line(point_frame(spark, points), shapes(spark, texts), ["id"], RADIUS, 0.001)
+    assert_same_rows(result, [(*point, text, 10.0) for point, text in zip(points, texts[::4], strict=True)])
+    segments, positions = [call.args[:2] for call in join.call_args_list if "_segment" in call.args[0].columns][-1]
+    assert positions.count == len(points)
+    assert segments.count() < len(texts) / 3
+
+
+def test_ties_count_beyond_the_radius_and_with_null_or_repeated_labels(spark):
+    links = [
+        ("b", "LINESTRING (-5 100, 5 100)"),
+        ("a", "LINESTRING (-5 -100.0005, 5 -100.0005)"),
+        ("c", "LINESTRING (995 100.0005, 1005 100.0005)"),
+        *[("d", "LINESTRING (1995 7, 2005 7)"), (None, "LINESTRING (1995 -7, 2005 -7)")] * 2,
+    ]
+    named = spark.createDataFrame(links, "label string, id string").join(shapes(spark, dict(links).values()), "id")
+    points = point_frame(spark, [(0, 0), (1000, 0), (2000, 0), (2000, 0), (None, None)])
+    assert_same_rows(
+        with_nearest_line(points, named, ["label"], RADIUS, 0.001),
+        [(0, 0, "a", 100.0), (1000, 0, None, None), *[(2000, 0, None, 7.0)] * 2, (None, None, None, None)],
+    )
+
+
 def test_lines_near_any_point_come_once(spark, either_scale):
     texts, segments, points = scene()
     expected = {text for point in points for text in texts[brute.distances(point, segments) <= RADIUS].tolist()}
