@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.sql import Sql
-from kerbline.operators.materialize import Materialized
-from kerbline.operators.sieve import can_sift, sift
+from kerbline.operators.materialize import Materialized, materialize
+from kerbline.operators.sieve import can_sift, sift, sift_early
 
 BROADCAST_BYTES_SETTING = "spark.kerbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -88,6 +88,18 @@ def possible_matches(rows: DataFrame, lookup: Materialized, keys: Sequence[str])
     return rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that have one of the `wanted` keys, and a few others; null equals null.
+
+    If the rows come from a window over those keys, the rest is dropped ahead of its shuffle. Only a Bloom
+    filter within the limit is broadcast, and all rows are kept if the keys are too many even for that.
+    """
+    lookup = materialize(wanted)
+    if can_sift(lookup.count, _broadcast_limit(lookup)):
+        return sift_early(rows, lookup, wanted.columns, _broadcast_limit(lookup))
+    return rows
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, with the number of `_salts` each needs."""
     rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))

@@ -32,6 +32,24 @@ def sift(rows: DataFrame, lookup: Materialized, keys: Sequence[str], most_bytes:
     The rows are not shuffled. The bitmaps that are broadcast take `most_bytes` at most, which must be
     enough for `can_sift`.
     """
+    hashed, table = _hashed_with_bitmaps(rows, lookup, keys, most_bytes)
+    passes = _passes()
+    tested = hashed.join(F.broadcast(table), "_number", "left")
+    possible, impossible = (tested.where(test).drop("_number", "_hash", "_bitmap") for test in (passes, ~passes))
+    return possible, impossible
+
+
+def sift_early(rows: DataFrame, lookup: Materialized, keys: Sequence[str], most_bytes: int) -> DataFrame:
+    """The rows that `sift` lets through, chosen by a condition, which Spark moves ahead of windows over the keys."""
+    hashed, table = _hashed_with_bitmaps(rows, lookup, keys, most_bytes)
+    passed = F.broadcast(table).where((F.col("_number") == F.col("_sought").outer()) & _passes())
+    return hashed.withColumnRenamed("_number", "_sought").where(passed.exists()).drop("_sought", "_hash")
+
+
+def _hashed_with_bitmaps(
+    rows: DataFrame, lookup: Materialized, keys: Sequence[str], most_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the `_hash` of their keys and the `_number` of its bitmap, and the lookup's `_bitmap`s."""
     bitmaps = min(math.ceil(max(lookup.count, 1) * _MOST_BITS_PER_KEY / _BITMAP_BITS), most_bytes // _BITMAP_BYTES)
     key_hash = _key_hash(rows, lookup.rows, keys)
 
@@ -42,12 +60,12 @@ def sift(rows: DataFrame, lookup: Materialized, keys: Sequence[str], most_bytes:
     entries = hashed(lookup.rows).select("_number", "_hash").repartition("_number")
     bits = entries.selectExpr("_number", f"explode(array({', '.join(_BITS)})) AS bit")
     table = materialize(bits.groupBy("_number").agg(F.bitmap_construct_agg("bit").alias("_bitmap"))).rows
+    return hashed(rows), table
+
 
+def _passes() -> Column:
     is_set = (f"getbit(int(conv(hex(substring(_bitmap, {bit} DIV 8 + 1, 1)), 16, 10)), {bit} % 8) = 1" for bit in _BITS)
-    passes = F.expr(f"coalesce({' AND '.join(is_set)}, false)")
-    tested = hashed(rows).join(F.broadcast(table), "_number", "left")
-    possible, impossible = (tested.where(test).drop("_number", "_hash", "_bitmap") for test in (passes, ~passes))
-    return possible, impossible
+    return F.expr(f"coalesce({' AND '.join(is_set)}, false)")
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

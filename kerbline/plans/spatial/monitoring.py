@@ -1,6 +1,6 @@
 """Which count points watch which road links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import lines
@@ -8,12 +8,24 @@ from kerbline.functions.numbers import percent
 from kerbline.operators.latest import latest_rows
 from kerbline.operators.materialize import materialize
 from kerbline.operators.proximity import POSITION, lines_near_points, with_nearest_line
-from kerbline.plans.warehouse.staging import COUNT_KEY
+from kerbline.plans.warehouse.staging import COUNT_KEY, located_counts
 
 # Links that meet at a junction are equally near but for floating-point error.
 TIE_M = 0.001
 
 
+def deciding_years(raw: DataFrame) -> DataFrame:
+    """The keys of the raw counts that can turn out to be their point's latest with a position.
+
+    A year in which every row has a position rules out all before it, whichever of those rows is staged.
+    """
+    has_position = " AND ".join(f"try_cast({axis} AS BIGINT) IS NOT NULL" for axis in POSITION)
+    years = located_counts(raw).groupBy(*COUNT_KEY).agg(F.expr(f"bool_and({has_position}) AS placed"))
+    last_placed = F.max(F.expr("IF(placed, year, NULL)")).over(Window.partitionBy("count_point_id"))
+    dated = years.withColumn("last_placed", last_placed)
+    return dated.where("last_placed IS NULL OR year >= last_placed").select(*COUNT_KEY)
+
+
 def nearest_links(counts: DataFrame, links: DataFrame, radius_m: float) -> DataFrame:
     """Each point's latest count that has a position, with the nearest link if one is within the radius."""
     placed = counts.select(*COUNT_KEY, "all_motor_vehicles", *POSITION).dropna(subset=[*COUNT_KEY, *POSITION])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import narrowed_to
 from kerbline.operators.proximity import POSITION
 from kerbline.plans.ingest.boundaries import read_boroughs, read_wards
 from kerbline.plans.ingest.roads import road_lines
@@ -44,7 +45,8 @@ def border_road_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_point_nearest_road(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
     """Each count point with its nearest link, which gives its traffic a street and a class of road."""
     links = road_lines(read_table(spark, data_dir, "road_link"))
-    return monitoring.nearest_links(read_counts(spark, data_dir), links, radius_m).drop(*POSITION)
+    years = monitoring.deciding_years(read_table(spark, data_dir, "traffic_counts_clean"))
+    return monitoring.nearest_links(narrowed_to(read_counts(spark, data_dir), years), links, radius_m).drop(*POSITION)
 
 
 def road_monitoring_coverage(
