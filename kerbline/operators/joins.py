@@ -100,6 +100,14 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows
 
 
+def split_by(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrowed_to` keeps, and all others. They are read twice, so they must be the same each time."""
+    lookup = materialize(wanted)
+    if can_sift(lookup.count, _broadcast_limit(lookup)):
+        return sift(rows, lookup, wanted.columns, _broadcast_limit(lookup))
+    return rows, rows.limit(0)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, with the number of `_salts` each needs."""
     rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))

@@ -1,10 +1,15 @@
 """Keeping the newest row of every key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import split_by
+
+# Gives the newest row per key: `latest_rows` or `latest_wide_rows`.
+Latest = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str = "loaded_at") -> DataFrame:
     """One row per key, null being a key like any other: the greatest by `newest_by`.
@@ -24,3 +29,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], newest_by: str = "loaded_a
         .where("_rank = 1")
         .selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))
     )
+
+
+def latest_wide_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`latest_rows` of a whole stored table, without shuffling the rows whose key occurs only once.
+
+    The repeated keys are found at once, by a pass that shuffles only hashes; a collision merely sends a
+    few more rows through the window. The rows are read three times, so they must be the same each time.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key").count().where("count > 1").select("_key")
+    contested, alone = (part.drop("_key") for part in split_by(hashed, repeated))
+    return latest_rows(contested, keys).unionByName(alone)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.assertions import Assertion
 from kerbline.operators.columns import union_all
+from kerbline.operators.latest import Latest, latest_rows, latest_wide_rows
 from kerbline.operators.materialize import materialize
 from kerbline.plans.warehouse import marts, staging
 from kerbline.plans.warehouse.tasks import raise_failures, run_side_by_side
@@ -27,18 +28,18 @@ class View:
 
     name: str
     source: str
-    stage: Callable[[DataFrame], DataFrame]
+    stage: Callable[..., DataFrame]
     figures: Sequence[str]
 
-    def publish(self, read: Reader) -> DataFrame:
+    def publish(self, read: Reader, latest: Latest = latest_rows) -> DataFrame:
         """Register the view in the session under its name, and return its rows."""
-        rows = self.stage(read(self.source))
+        rows = self.stage(read(self.source), latest)
         rows.createOrReplaceTempView(self.name)
         return rows
 
     def publish_figures(self, read: Reader) -> DataFrame:
         """Register the view, and return its `figures`, computed once for all that a run builds on them."""
-        return materialize(self.publish(read).select(*self.figures)).rows
+        return materialize(self.publish(read, latest_wide_rows).select(*self.figures)).rows
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import sphere, wkt
 from kerbline.functions.numbers import whole_number
-from kerbline.operators.latest import latest_rows
+from kerbline.operators.latest import Latest, latest_rows
 from kerbline.operators.shapes import with_wgs84_parts
 from kerbline.sources.tables import read_table
 
@@ -34,9 +34,9 @@ def _typed(counts: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(raw: DataFrame) -> DataFrame:
+def stage_counts(raw: DataFrame, latest: Latest = latest_rows) -> DataFrame:
     """The latest located row per count point and year; `geog` is its geometry if that is a valid point."""
-    counts = _typed(latest_rows(located_counts(raw), COUNT_KEY))
+    counts = _typed(latest(located_counts(raw), COUNT_KEY))
     columns = (_GEOG if name == "geometry" else name for name in counts.columns)
     return with_wgs84_parts(counts, [wkt.POINT]).selectExpr(*columns)
 
@@ -56,9 +56,9 @@ def road_figures(raw: DataFrame) -> DataFrame:
     return mapped_roads(raw).drop("geometry", "crs_source")
 
 
-def stage_roads(raw: DataFrame) -> DataFrame:
+def stage_roads(raw: DataFrame, latest: Latest = latest_rows) -> DataFrame:
     """The latest row with geometry per road, with checked geometry, its centroid and quality flags."""
-    roads = with_wgs84_parts(latest_rows(mapped_roads(raw), ROAD_KEY), [*wkt.LINE_KINDS, wkt.POINT])
+    roads = with_wgs84_parts(latest(mapped_roads(raw), ROAD_KEY), [*wkt.LINE_KINDS, wkt.POINT])
     return roads.selectExpr("*", f"{sphere.centroid('parts')} AS centroid").selectExpr(
         "road_id",
         "road_name",

@@ -3,11 +3,15 @@
 import math
 from unittest import mock
 
+import pytest
+
 from kerbline.operators.joins import narrowed_to
 from kerbline.operators.latest import latest_rows
 from kerbline.plans.spatial import monitoring
 from kerbline.plans.spatial.queries import count_point_nearest_road
-from tests.support import assert_same_rows, count, day, physical_plan, settings, write_tables
+from kerbline.plans.warehouse.queries import build_models, stg_roads, stg_traffic_counts
+from kerbline.statements import statement
+from tests.support import assert_matches_sql, assert_same_rows, count, day, physical_plan, road, settings, write_tables
 
 LINK = {"id": "r", "name_1": "Mill Lane", "road_classification": "A Road", "geometry": "LINESTRING (0 0, 0 50)"}
 
@@ -71,3 +75,34 @@ def test_an_earlier_year_stands_in_when_the_staged_row_has_no_position(spark, tm
 
 def test_no_counts_have_no_nearest_roads(spark, tmp_path):
     assert count_point_nearest_road(spark, write_tables(tmp_path, road_link=[LINK])).isEmpty()
+
+
+def test_a_build_shuffles_only_the_rows_of_repeated_keys(spark, tmp_path):
+    keys = [*range(1000), *range(10)]
+    counts, roads = [count(key) for key in keys], [road(str(key)) for key in keys]
+    build_models(spark, write_tables(tmp_path, traffic_counts_clean=counts, roads_clean=roads))
+    for view in map(spark.table, ["stg_traffic_counts", "stg_roads"]):
+        assert view.count() == 1000
+        assert 10 <= rows_shuffled_for_staging(view) < 50
+
+
+@pytest.mark.parametrize("copies", [0, 1])
+def test_a_build_stages_reloads_ties_null_keys_and_empty_tables(spark, tmp_path, either_scale, copies):
+    counts = [
+        *(count(point, year, flow=1) for point in (1, 2, 3, 4, 2024, None) for year in (2024, None)),
+        count(1, flow=1),
+        count(2, flow=2, borough="Fenwhistle", loaded_at=day(2), geometry="POINT (0 51)"),
+        count(3, flow=0, road_name="wins the tie"),
+        count(4, flow=4, latitude=None, loaded_at=day(2)),
+        count(None, None, flow=5, loaded_at=None),
+    ]
+    roads = [
+        *(road(road_id) for road_id in ("a", "a", "b", "c", "d", "", None)),
+        road("b", geometry="LINESTRING (1 51, 1 52)"),
+        road("c", geometry=None, loaded_at=day(2)),
+        road(None, borough=None, geometry="", loaded_at=day(2)),
+    ]
+    data_dir = write_tables(tmp_path, traffic_counts_clean=counts * copies, roads_clean=roads * copies)
+    assert_matches_sql(build_models(spark, data_dir), data_dir, statement("build_models"))
+    for view in (stg_traffic_counts, stg_roads):
+        assert_same_rows(spark.table(view.__name__), view(spark, data_dir))
