Stage only the counts whose totals may not add up

Symptom: vehicle_total_check sorted and shuffled every count at full width and then reported about one in a hundred.
Evidence: On 0.04 GB its only shuffle carried 670,736 rows and 113 MB for a result of 8,075 rows.
Fix: A scan of the vehicle columns lists the keys with a row that does not add up. A Bloom filter within spark.kerbline.broadcastBytes drops other keys ahead of the staging shuffle. All loads of a listed key are still staged, so the latest row decides.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 263 -> 215 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 285 -> 42 MB; at 6 GB of input CPU 727 -> 438 s, shuffle 7.02 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 3.20 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 570 -> 50 MB; with hot keys, at 1 GB of input CPU 201 -> 237 s, shuffle 0.98 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 285 -> 71 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.boxes import Box
+from kerbline.operators.joins import narrowed_to
 from kerbline.plans.ingest.boundaries import read_boroughs
 from kerbline.plans.quality import feed_checks, layer_checks, table_checks
 from kerbline.plans.warehouse.staging import read_counts, read_roads
@@ -65,7 +66,8 @@ def borough_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts whose total of lorries or of motor vehicles disagrees with its components."""
-    return table_checks.inconsistent_totals(read_counts(spark, data_dir))
+    suspects = table_checks.suspect_keys(read_table(spark, data_dir, "traffic_counts_clean"))
+    return table_checks.inconsistent_totals(narrowed_to(read_counts(spark, data_dir), suspects))
 
 
 def count_point_position_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Checks on the raw and staged warehouse tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.projection import wgs84_to_grid
-from kerbline.functions.sql import struct
+from kerbline.functions.sql import Sql, struct
 from kerbline.operators.columns import union_all, with_computed
 from kerbline.operators.joins import join_ignoring_case
 from kerbline.operators.polygon_joins import with_holders
@@ -63,6 +64,20 @@ def borough_spellings(relations: Mapping[str, DataFrame], areas: DataFrame, cent
     return spellings.fillna(False)
 
 
+def suspect_keys(raw_counts: DataFrame) -> DataFrame:
+    """The keys of the raw counts whose totals do not add up. No other key can have `inconsistent_totals`."""
+    fails = " OR ".join(_fails_to_add_up(total, components) for total, components in TOTAL_COMPONENTS.items())
+    return raw_counts.where(fails).select(*COUNT_KEY).distinct()
+
+
+def _fails_to_add_up(total: str, components: Sequence[str]) -> Sql:
+    """An overflow counts as a failure instead of raising an error, since a later load may replace the row."""
+    summed = reduce("try_add({}, {})".format, components)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (total, *components))
+    close = f"try_subtract({total}, {summed}) BETWEEN {-ROUNDING_ALLOWANCE} AND {ROUNDING_ALLOWANCE}"
+    return f"({complete} AND ({close}) IS NOT TRUE)"
+
+
 def inconsistent_totals(counts: DataFrame) -> DataFrame:
     """The stated totals that differ from the sum of their components by more than rounding explains."""
     checks = (

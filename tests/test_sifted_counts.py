@@ -7,9 +7,11 @@ import pytest
 
 from kerbline.operators.joins import narrowed_to
 from kerbline.operators.latest import latest_rows
+from kerbline.plans.quality.queries import vehicle_total_check
 from kerbline.plans.spatial import monitoring
 from kerbline.plans.spatial.queries import count_point_nearest_road
 from kerbline.plans.warehouse.queries import build_models, stg_roads, stg_traffic_counts
+from kerbline.schemas import VEHICLE_COLUMNS
 from kerbline.statements import statement
 from tests.support import assert_matches_sql, assert_same_rows, count, day, physical_plan, road, settings, write_tables
 
@@ -106,3 +108,45 @@ def test_a_build_stages_reloads_ties_null_keys_and_empty_tables(spark, tmp_path,
     assert_matches_sql(build_models(spark, data_dir), data_dir, statement("build_models"))
     for view in (stg_traffic_counts, stg_roads):
         assert_same_rows(spark.table(view.__name__), view(spark, data_dir))
+
+
+def tallied(point, year=2024, **fields):
+    """A raw count whose vehicle columns are zero unless given."""
+    return count(point, year, **dict.fromkeys(VEHICLE_COLUMNS, 0) | fields)
+
+
+def test_only_suspect_counts_are_staged_to_check_their_totals(spark, tmp_path):
+    raw = [tallied(point, lgvs=4 if point < 5 else None if point % 2 else 3) for point in range(1000)]
+    result = vehicle_total_check(spark, write_tables(tmp_path, traffic_counts_clean=raw))
+    assert_same_rows(result, [(str(point), 2024, "all_motor_vehicles", 0, 4, -4) for point in range(5)])
+    assert 5 <= rows_shuffled_for_staging(result) < 30
+
+
+def test_totals_are_judged_by_the_staged_row_alone(spark, tmp_path, either_scale):
+    raw = [
+        *(tallied(point, loaded_at=day(2)) for point in range(1, 7)),
+        tallied(1, lgvs=9),
+        tallied(2, lgvs=9, loaded_at=day(3)),
+        tallied(3, lgvs=9, loaded_at=day(3), latitude=None),
+        tallied(4, lgvs=9, loaded_at=day(2)),
+        tallied(5, lgvs=-9, loaded_at=day(2)),
+        tallied(6, lgvs=2**63 - 1, cars_and_taxis=1),
+        *[tallied(None, None, all_hgvs=4)] * 2,
+        tallied(7, None, hgvs_2_rigid_axle=-4, lgvs=None),
+    ]
+    result = vehicle_total_check(spark, write_tables(tmp_path, traffic_counts_clean=raw))
+    assert_same_rows(
+        result.select("count_point_id", "year", "total_column", "difference"),
+        [
+            ("2", 2024, "all_motor_vehicles", -9),
+            ("4", 2024, "all_motor_vehicles", -9),
+            (None, None, "all_hgvs", 4),
+            (None, None, "all_motor_vehicles", -4),
+            ("7", None, "all_hgvs", 4),
+        ],
+    )
+
+
+@pytest.mark.parametrize("raw", [[], [tallied(1)]])
+def test_without_suspects_no_total_is_reported(spark, tmp_path, raw):
+    assert vehicle_total_check(spark, write_tables(tmp_path, traffic_counts_clean=raw)).isEmpty()
