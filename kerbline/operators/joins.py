@@ -100,11 +100,10 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows
 
 
-def split_by(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that `narrowed_to` keeps, and all others. They are read twice, so they must be the same each time."""
-    lookup = materialize(wanted)
+def split_by(rows: DataFrame, lookup: Materialized, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in the lookup and all others, told apart by a Bloom filter within the limit."""
     if can_sift(lookup.count, _broadcast_limit(lookup)):
-        return sift(rows, lookup, wanted.columns, _broadcast_limit(lookup))
+        return sift(rows, lookup, keys, _broadcast_limit(lookup))
     return rows, rows.limit(0)
 
 

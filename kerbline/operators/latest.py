@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import split_by
+from kerbline.operators.materialize import materialize
 
 # Gives the newest row per key: `latest_rows` or `latest_wide_rows`.
 Latest = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -35,9 +36,13 @@ def latest_wide_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`latest_rows` of a whole stored table, without shuffling the rows whose key occurs only once.
 
     The repeated keys are found at once, by a pass that shuffles only hashes; a collision merely sends a
-    few more rows through the window. The rows are read three times, so they must be the same each time.
+    few more rows through the window. If most keys repeat, setting the others aside is not worth a scan.
+    The rows are read up to three times, so they must be the same each time.
     """
-    hashed = rows.withColumn("_key", F.xxhash64(*keys))
-    repeated = hashed.groupBy("_key").count().where("count > 1").select("_key")
-    contested, alone = (part.drop("_key") for part in split_by(hashed, repeated))
+    hashed, observation = rows.withColumn("_key", F.xxhash64(*keys)), Observation()
+    sizes = hashed.groupBy("_key").count().observe(observation, F.expr("count_if(count = 1) AS single_keys"))
+    repeated = materialize(sizes.where("count > 1").select("_key"))
+    if repeated.count > observation.get["single_keys"]:
+        return latest_rows(rows, keys)
+    contested, alone = (part.drop("_key") for part in split_by(hashed, repeated, ["_key"]))
     return latest_rows(contested, keys).unionByName(alone)

@@ -88,6 +88,14 @@ def test_a_build_shuffles_only_the_rows_of_repeated_keys(spark, tmp_path):
         assert 10 <= rows_shuffled_for_staging(view) < 50
 
 
+def test_a_table_that_was_reloaded_whole_is_not_split(spark, tmp_path):
+    counts = [count(key, loaded_at=day(load)) for key in range(20) for load in (1, 2)]
+    build_models(spark, write_tables(tmp_path, traffic_counts_clean=counts))
+    view = spark.table("stg_traffic_counts")
+    assert physical_plan(view).count("FileScan") == 1
+    assert_same_rows(view.select("loaded_at"), [(day(2),)] * 20)
+
+
 @pytest.mark.parametrize("copies", [0, 1])
 def test_a_build_stages_reloads_ties_null_keys_and_empty_tables(spark, tmp_path, either_scale, copies):
     counts = [
